@@ -72,6 +72,11 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", seconds, _epoch())
 
 
+def epoch_seconds(time: Column) -> Column:
+    """The first whole second that is not before a time after 1970, counted from then."""
+    return (time - _epoch() + F.expr("INTERVAL '0.999999' SECOND")).cast("bigint")
+
+
 def latest_first(time: Column) -> Column:
     """A sort key that ascends as the time descends, for use inside a struct."""
     return _epoch() - time

@@ -1,8 +1,10 @@
-"""Sums, ratios and the rule that picks the current version of an amount."""
+"""Sums, ratios and the rules that pick the current one of several versions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ringvault.functions.clock import latest_first
+
 MONEY = "decimal(18,2)"
 
 
@@ -31,6 +33,12 @@ def record_size() -> Column:
     return F.col("bytes_sent") + F.col("bytes_received")
 
 
+def newest_row(time: str, *values: str) -> Column:
+    """Aggregate: a struct of the latest time and its values; on ties the smallest, nulls last."""
+    nulls_last = (part for value in values for part in (F.isnull(value), value))
+    return F.min(F.struct(latest_first(F.col(time)), *nulls_last, time))
+
+
 def newest_amount(time: str, amount: str) -> Column:
     """Aggregate: the amount at the latest time; on ties the lowest, nulls last."""
     return -F.max(F.struct(time, (-F.col(amount)).alias("negated")))["negated"]

@@ -1,19 +1,36 @@
-"""Strict readers for the text that source systems deliver.
+"""The forms of text that source systems deliver.
 
-Spark's casts accept much that the sources never mean (``1e3``, ``2016-1``, zone suffixes), so
-each reader first checks the shape. Anything else reads as null and never raises.
+Spark's casts accept much that the sources never mean (``1e3``, ``2016-1``, zone suffixes), so a
+text counts as readable only if it also has the right shape. Nothing here raises on bad text.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AMOUNT_TYPE = "decimal(10,2)"
 
-# Shapes of trimmed text. \z rather than $, which would let a trailing line break through.
-PERIOD_SHAPE = r"\A[0-9]{4}-(?:0[1-9]|1[0-2])\z"
-TIME_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
-AMOUNT_SHAPE = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
-ID_SHAPE = r"\A[0-9]+\z"
+@dataclass(frozen=True)
+class TextForm:
+    """Text that, once trimmed, has a ``shape`` and stands for a value of ``data_type``."""
+
+    shape: str
+    data_type: str
+
+    def readable(self, text: Column) -> Column:
+        """True if the text has this form and its value fits the type."""
+        # \z rather than $, which would let a trailing line break through.
+        return F.trim(text).rlike(rf"\A{self.shape}\z") & self.value(text).isNotNull()
+
+    def value(self, text: Column) -> Column:
+        """The value of readable text. Amounts round to cents, halves away from zero."""
+        return F.trim(text).try_cast(self.data_type)
+
+
+PERIOD = TextForm(r"\d{4}-(?:0[1-9]|1[0-2])", "string")
+TIME = TextForm(r"\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?", "timestamp_ntz")
+AMOUNT = TextForm(r"-?\d+(?:\.\d+)?", "decimal(10,2)")
+ID = TextForm(r"\d+", "bigint")
 
 
 def has_text(text: Column) -> Column:
@@ -24,28 +41,3 @@ def has_text(text: Column) -> Column:
 def normal_key(text: Column) -> Column:
     """A business key without the case and outer spaces that carry no meaning."""
     return F.upper(F.trim(text))
-
-
-def is_period(text: Column) -> Column:
-    """True for ``yyyy-MM`` with a real month; null for null."""
-    return F.trim(text).rlike(PERIOD_SHAPE)
-
-
-def read_time(text: Column) -> Column:
-    """A real date, alone or with a time of day, as a timestamp without zone."""
-    return _read(text, TIME_SHAPE, "timestamp_ntz")
-
-
-def read_amount(text: Column) -> Column:
-    """A plain decimal number, rounded to cents with halves away from zero."""
-    return _read(text, AMOUNT_SHAPE, AMOUNT_TYPE)
-
-
-def read_id(text: Column) -> Column:
-    """Digits, with or without leading zeros, as a bigint."""
-    return _read(text, ID_SHAPE, "bigint")
-
-
-def _read(text: Column, shape: str, data_type: str) -> Column:
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(shape), trimmed.try_cast(data_type))

@@ -24,3 +24,9 @@ def splittable_join(
     matches = [F.col("_hash") == F.col("_other_hash")]
     matches += [F.col(key).eqNullSafe(F.col(renamed)) for key, renamed in theirs.items()]
     return left.join(right, matches, how).drop("_hash", "_other_hash", *theirs.values())
+
+
+def marked(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: whether the row matches one of the distinct ``keys`` in all their columns."""
+    matched = splittable_join(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")
+    return matched.withColumn(flag, F.isnotnull(flag))

@@ -10,7 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ringvault.functions.clock import month_start
+from ringvault.functions.measures import or_zero
 from ringvault.operators.frames import union_all
+from ringvault.operators.joins import splittable_join
+
+# A chunk of 2^21 seconds is about 24 days.
+_CHUNK_BITS = 21
 
 
 def running_total(
@@ -23,15 +29,47 @@ def running_total(
 def carry_forward(
     rows: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str], value: str
 ) -> DataFrame:
-    """Fill a null ``value`` from the nearest earlier row of the group that has one.
-
-    Over a union of events and state changes this is an as-of join that never pairs rows.
-    """
+    """Fill a null ``value`` from the nearest earlier row of the group that has one."""
     last_of_chunk = F.max_by(value, F.when(F.isnotnull(value), F.struct(*order)))
     last_so_far = F.last(value, ignorenulls=True)
     return _accumulate(rows, keys, chunk, order, value, last_of_chunk, last_so_far)
 
 
+def value_as_of(
+    events: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, value: str
+) -> DataFrame:
+    """Give each event the ``value`` of its key's latest change that is not after it, or null.
+
+    This is an as-of join that never pairs rows. Each input has one row per key and time.
+    """
+    timeline = union_all(
+        [changes.withColumn("_is_event", F.lit(False)), events.withColumn("_is_event", F.lit(True))]
+    ).withColumn("_month", month_start(F.col(time)))
+    filled = carry_forward(timeline, keys, "_month", [time, "_is_event"], value)
+    return filled.where("_is_event").select(*events.columns, value)
+
+
+def total_before(
+    probes: DataFrame, points: DataFrame, keys: Sequence[str], second: str, value: str
+) -> DataFrame:
+    """Give each probe the sum of ``value`` over its key's points at an earlier ``second``.
+
+    The sum over a span is the difference of two probes. That stands in for a range join, whose
+    pairs would grow with the square of a key's rows.
+    """
+    asked = probes.select(*keys, second).distinct()
+    known = points.groupBy(*keys, second).agg(F.sum(value).alias(value))
+    timeline = union_all(
+        [asked.withColumn("_is_point", F.lit(False)), known.withColumn("_is_point", F.lit(True))]
+    ).withColumn("_chunk", F.shiftright(second, _CHUNK_BITS))
+    answers = (
+        running_total(timeline, keys, "_chunk", [second, "_is_point"], value)
+        .where(~F.col("_is_point"))
+        .select(*keys, second, or_zero(value).alias(value))
+    )
+    return splittable_join(probes, answers, [*keys, second])
+
+
 def _accumulate(
     rows: DataFrame,
     keys: Sequence[str],

@@ -10,7 +10,7 @@ from ringvault.functions.measures import money_total
 from ringvault.mart.report import MEASURES, REPORT_KEY
 from ringvault.mart.star import DIMENSION_IDS, FACT, read_fact
 from ringvault.operators.frames import union_all
-from ringvault.operators.joins import splittable_join
+from ringvault.operators.joins import marked, splittable_join
 from ringvault.plans import corrections, yearly
 from ringvault.plans.backfill import backfill, inventory
 from ringvault.results import result
@@ -85,7 +85,7 @@ def payment_late_rerun(spark: SparkSession, folder: str) -> DataFrame:
     before = _snapshot(warehouse, SAT_PAYMENT)
     corrections.load_late_rows(warehouse, staged, staging.delivery(PAYMENT, catalog.LATE_PAYMENTS))
 
-    rows = _marked(StoredVault(warehouse).history(SAT_PAYMENT), before, "was_stored")
+    rows = marked(StoredVault(warehouse).history(SAT_PAYMENT), before, "was_stored")
     columns = (*_content(SAT_PAYMENT), "effective_from", "load_date", "is_new")
     return result(rows.withColumn("is_new", ~F.col("was_stored")), *columns)
 
@@ -98,13 +98,13 @@ def mdm_refresh_load(spark: SparkSession, folder: str) -> DataFrame:
     load_vault(warehouse, [staging.delivery(MDM, catalog.MASTER_REFRESH)], ALL_YEARS)
 
     delivered = warehouse.read(layers.hashed_table(MDM)).select(before.columns).distinct()
-    rows = _marked(StoredVault(warehouse).history(SAT_MDM), before, "was_stored")
+    rows = marked(StoredVault(warehouse).history(SAT_MDM), before, "was_stored")
     status = (
         F.when(~F.col("was_stored"), "added")
         .when(F.col("is_delivered"), "kept")
         .otherwise("gone_from_source")
     )
-    rows = _marked(rows, delivered, "is_delivered").withColumn("status", status)
+    rows = marked(rows, delivered, "is_delivered").withColumn("status", status)
     return result(rows, *_content(SAT_MDM), "load_date", "status")
 
 
@@ -119,7 +119,7 @@ def sat_billing_delta(spark: SparkSession, folder: str) -> DataFrame:
     of_this_load = F.col("load_date") == load_date
     added = StoredVault(warehouse).history(SAT_BILLING).where(of_this_load)
     new_keys = warehouse.read(SAT_BILLING.parent.table).where(of_this_load).select(SAT_BILLING.pk)
-    rows = _marked(added, new_keys, "new_key")
+    rows = marked(added, new_keys, "new_key")
     return rows.select(*_content(SAT_BILLING), "effective_from", "new_key")
 
 
@@ -148,12 +148,6 @@ def _snapshot(warehouse: Warehouse, satellite: Satellite) -> DataFrame:
     return ScratchTable(warehouse.read(satellite.table).select(*identity), "snapshot").rows
 
 
-def _marked(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether the row matches one of the distinct ``keys``."""
-    matched = rows.join(keys.withColumn(flag, F.lit(True)), keys.columns, "left")
-    return matched.withColumn(flag, F.isnotnull(flag))
-
-
 def _payment_rows_per_user(warehouse: Warehouse) -> DataFrame:
     vault = StoredVault(warehouse)
     tables = {

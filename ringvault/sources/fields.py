@@ -2,7 +2,7 @@
 
 A column is treated in two steps. The typed layer *casts* it, and needs it to be ``castable``.
 The vault *normalises* it, and needs it to be ``usable``. A row is sound if every column is both.
-Predicates may give null, which counts as false.
+Predicates may give null, which counts as false. No step raises, whatever the value.
 """
 
 from abc import ABC, abstractmethod
@@ -77,10 +77,10 @@ class PeriodKey(Field):
     """A billing month, ``yyyy-MM``."""
 
     def usable(self, typed: Column) -> Column:
-        return text.is_period(typed)
+        return text.PERIOD.readable(typed)
 
     def normalise(self, typed: Column) -> Column:
-        return F.trim(typed)
+        return text.PERIOD.value(typed)
 
 
 class IdText(NumberKey):
@@ -89,22 +89,22 @@ class IdText(NumberKey):
     typed_type = "bigint"
 
     def castable(self, raw: Column) -> Column:
-        return raw.isNull() | self.cast(raw).isNotNull()
+        return raw.isNull() | text.ID.readable(raw)
 
     def cast(self, raw: Column) -> Column:
-        return text.read_id(raw)
+        return text.ID.value(raw)
 
 
 class AmountText(Field):
     """An amount of money that arrives as text and may be null."""
 
-    typed_type = text.AMOUNT_TYPE
+    typed_type = text.AMOUNT.data_type
 
     def castable(self, raw: Column) -> Column:
-        return raw.isNull() | self.cast(raw).isNotNull()
+        return raw.isNull() | text.AMOUNT.readable(raw)
 
     def cast(self, raw: Column) -> Column:
-        return text.read_amount(raw)
+        return text.AMOUNT.value(raw)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -137,16 +137,16 @@ class TimeText(Clock):
     typed_type = "timestamp_ntz"
 
     def cast(self, raw: Column) -> Column:
-        return text.read_time(raw).cast(self.typed_type)
+        return text.TIME.value(raw).cast(self.typed_type)
 
     def within(self, raw: Column, years: range) -> Column:
         # The leading digits turn away the rows of other years before anything is parsed.
         year = F.substring(F.trim(raw), 1, 4)
         wanted = year.between(f"{years.start:04}", f"{years.stop - 1:04}")
-        return wanted & self.cast(raw).isNotNull()
+        return wanted & text.TIME.readable(raw)
 
     def _flaw(self, raw: Column) -> Column:
-        return F.when(self.cast(raw).isNull(), UNREADABLE).otherwise(OUT_OF_RANGE)
+        return F.when(text.TIME.readable(raw), OUT_OF_RANGE).otherwise(UNREADABLE)
 
 
 class DateText(TimeText):

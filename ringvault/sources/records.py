@@ -3,11 +3,12 @@
 Each function is one aggregation, so copies collapse before the shuffle, however many there are.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringvault.functions.clock import latest_first
-from ringvault.functions.measures import newest_amount, record_size
+from ringvault.functions.measures import newest_amount, newest_row, record_size
 
 BILL_KEY = ("user_id", "billing_period", "service", "tariff")
 TICKET_KEY = ("user_id", "service", "start_time")
@@ -38,16 +39,8 @@ def traffic_records(traffic: DataFrame) -> DataFrame:
     return traffic.select(*RECORD_KEY).distinct().withColumn("size", record_size())
 
 
-def current_profiles(master: DataFrame, user: str = "user_id") -> DataFrame:
+def current_profiles(master: DataFrame, per: Sequence[str] = ("user_id",)) -> DataFrame:
     """Each user's latest master record; on ties the smallest values, an unknown flag last."""
-    preference = F.struct(
-        latest_first(F.col("registered_at")),
-        "legal_type",
-        "district",
-        "billing_mode",
-        F.isnull("is_vip"),
-        "is_vip",
-        "registered_at",
-    )
-    chosen = master.groupBy(user).agg(F.min(preference).alias("profile"))
-    return chosen.select(user, *(f"profile.{name}" for name in PROFILE))
+    attributes = [name for name in PROFILE if name != "registered_at"]
+    chosen = master.groupBy(*per).agg(newest_row("registered_at", *attributes).alias("profile"))
+    return chosen.select(*per, *(f"profile.{name}" for name in PROFILE))

@@ -67,6 +67,10 @@ class Source:
         """The raw rows that the vault takes, typed and with normal keys. Repeats stay."""
         return self.keyed(self.typed(raw, years))
 
+    def is_sound(self) -> Column:
+        """Whether the vault takes a raw row; never null."""
+        return _holds(_all(_passes(field, need_keys=True) for field in self.fields))
+
     def rejects(
         self, raw: DataFrame, years: range = ALL_YEARS, *, need_keys: bool = True
     ) -> DataFrame:
@@ -91,13 +95,15 @@ class Source:
         )
 
 
-def _fault(field: Field, need_keys: bool) -> Column:
+def _passes(field: Field, need_keys: bool) -> Column:
     raw = F.col(field.name)
-    passes = field.castable(raw)
-    if need_keys:
-        passes &= field.usable(field.cast(raw))
-    cause = F.struct(F.lit(field.name).alias("column_name"), field.defect(raw).alias("defect"))
-    return F.when(~_holds(passes), cause)
+    return field.castable(raw) & field.usable(field.cast(raw)) if need_keys else field.castable(raw)
+
+
+def _fault(field: Field, need_keys: bool) -> Column:
+    defect = field.defect(F.col(field.name))
+    cause = F.struct(F.lit(field.name).alias("column_name"), defect.alias("defect"))
+    return F.when(~_holds(_passes(field, need_keys)), cause)
 
 
 def _holds(condition: Column) -> Column:

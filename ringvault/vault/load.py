@@ -12,9 +12,10 @@ from ringvault.session import for_each, together
 from ringvault.sources.source import Source
 from ringvault.sources.staging import Delivery
 from ringvault.storage.warehouse import Warehouse
-from ringvault.vault import layers, writers
+from ringvault.vault import layers
 from ringvault.vault.model import SATELLITES, Satellite, tables_fed_by
 from ringvault.vault.progress import Progress
+from ringvault.vault.writers import VaultWriter
 
 
 class EarlierYearUnfinished(RuntimeError):
@@ -76,17 +77,17 @@ class VaultLoad:
 
     def write_keys(self) -> None:
         """Hubs before links, so that no stored row ever points at a key that is missing."""
-        feeds = {source: self._hashed_rows(source) for source in self._years}
-        writers.write_hubs(self._warehouse, feeds)
-        writers.write_links(self._warehouse, feeds)
+        writer = self._writer()
+        writer.write_hubs()
+        writer.write_links()
 
     def write_satellites(self, satellites: Iterable[Satellite] = SATELLITES) -> None:
         """Write those of ``satellites`` that this load feeds."""
+        writer = self._writer()
 
         def write(satellite: Satellite) -> None:
-            rows = self._hashed_rows(satellite.source)
             load_dates = [new_years_day(year) for year in self._years[satellite.source]]
-            writers.write_satellite(self._warehouse, satellite, rows, load_dates)
+            writer.write_satellite(satellite, load_dates)
 
         fed = [satellite for satellite in satellites if satellite.source in self._years]
         for_each(self._warehouse.spark, write, fed)
@@ -106,6 +107,10 @@ class VaultLoad:
         of_this_load = typed.where(in_years(F.col("batch_year"), years))
         layers.write_hashed(self._warehouse, source, of_this_load, years)
 
+    def _writer(self) -> VaultWriter:
+        feeds = {source: self._hashed_rows(source) for source in self._years}
+        return VaultWriter(self._warehouse, feeds)
+
     def _hashed_rows(self, source: Source) -> DataFrame:
         rows = self._warehouse.read(layers.hashed_table(source))
         return rows.where(in_years(F.year("load_date"), self._years[source]))

@@ -32,6 +32,10 @@ class Hub:
     def keys(self) -> tuple[str, ...]:
         return (self.key,)
 
+    @property
+    def parents(self) -> tuple[()]:
+        return ()
+
     @property
     def table(self) -> Table:
         columns = {self.pk: "string", self.key: self.key_type}
@@ -58,6 +62,10 @@ class Link:
     def keys(self) -> tuple[str, ...]:
         return tuple(hub.key for hub in self.hubs)
 
+    @property
+    def parents(self) -> tuple[Hub, ...]:
+        return self.hubs
+
     @property
     def hash_columns(self) -> dict[str, str]:
         return {owner.pk: "string" for owner in (self, *self.hubs)}
@@ -87,6 +95,10 @@ class Satellite:
     def pk(self) -> str:
         return self.parent.pk
 
+    @property
+    def parents(self) -> tuple[Hub | Link]:
+        return (self.parent,)
+
     @property
     def hashdiff(self) -> str:
         return f"{self.name}_hashdiff"
@@ -108,6 +120,8 @@ class Satellite:
         return Table(f"sat_{self.name}", columns | STAMP, "load_date")
 
 
+Entity = Hub | Link | Satellite
+
 HUB_USER = Hub("user", "user_id", "bigint")
 HUB_BILLING_PERIOD = Hub("billing_period", "billing_period")
 HUB_SERVICE = Hub("service", "service")
@@ -139,7 +153,8 @@ LINKS = (LINK_BILLING, LINK_ISSUE, LINK_MDM, LINK_PAYMENT, LINK_TRAFFIC)
 HUBS = tuple(dict.fromkeys(hub for link in LINKS for hub in link.hubs))
 LINK_SATELLITES = (SAT_BILLING, SAT_ISSUE, SAT_MDM, SAT_PAYMENT, SAT_TRAFFIC)
 SATELLITES = (*LINK_SATELLITES, SAT_USER, SAT_DEVICE)
-VAULT_TABLES = tuple(entity.table for entity in (*HUBS, *LINKS, *SATELLITES))
+ENTITIES = (*HUBS, *LINKS, *SATELLITES)
+VAULT_TABLES = tuple(entity.table for entity in ENTITIES)
 
 
 def link_of(source: Source) -> Link:

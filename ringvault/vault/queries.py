@@ -16,10 +16,11 @@ from ringvault.sources.catalog import BILLING, ISSUE, MASTER_REFRESH, MDM, PAYME
 from ringvault.sources.source import Source
 from ringvault.sources.staging import Staging
 from ringvault.storage.warehouse import Warehouse
-from ringvault.vault import compaction, erasure, layers, model, point_in_time, profiles, writers
+from ringvault.vault import compaction, erasure, layers, model, point_in_time, profiles
 from ringvault.vault.load import load_vault
 from ringvault.vault.model import Hub, Satellite
 from ringvault.vault.views import StoredVault, VirtualVault
+from ringvault.vault.writers import VaultWriter
 
 
 def ods_billing(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +78,7 @@ def hashed_traffic(spark: SparkSession, folder: str) -> DataFrame:
 def hub_user(spark: SparkSession, folder: str) -> DataFrame:
     """Every user of the five sources once, with the load and source that first saw them."""
     warehouse = Warehouse.in_scratch(spark)
-    writers.write_hubs(warehouse, _feeds(Staging(spark, folder), SOURCES), [model.HUB_USER])
+    _writer(warehouse, Staging(spark, folder), SOURCES).write_hubs([model.HUB_USER])
     stored = warehouse.read(model.HUB_USER.table)
     return result(stored, "user_id", "load_date", "record_source", "user_pk")
 
@@ -86,7 +87,7 @@ def hub_text_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The nine hubs with text keys, stacked: every key once, with the load that first saw it."""
     warehouse = Warehouse.in_scratch(spark)
     hubs = [hub for hub in model.HUBS if hub.key_type == "string"]
-    writers.write_hubs(warehouse, _feeds(Staging(spark, folder), SOURCES), hubs)
+    _writer(warehouse, Staging(spark, folder), SOURCES).write_hubs(hubs)
 
     def labelled(hub: Hub) -> DataFrame:
         rows = warehouse.read(hub.table).withColumn("hub", F.lit(hub.name))
@@ -99,9 +100,9 @@ def hub_text_keys(spark: SparkSession, folder: str) -> DataFrame:
 def vault_links(spark: SparkSession, folder: str) -> DataFrame:
     """The five links, stacked: every relation once, with the business keys of its hubs."""
     warehouse = Warehouse.in_scratch(spark)
-    feeds = _feeds(Staging(spark, folder), SOURCES)
-    writers.write_hubs(warehouse, feeds)
-    writers.write_links(warehouse, feeds)
+    writer = _writer(warehouse, Staging(spark, folder), SOURCES)
+    writer.write_hubs()
+    writer.write_links()
     vault = StoredVault(warehouse)
     stacked = union_all(
         vault.relations(link).withColumns({"link": F.lit(link.name), "link_pk": F.col(link.pk)})
@@ -206,8 +207,9 @@ def _hashed_layer(staging: Staging, source: Source, *details: str) -> DataFrame:
     return result(stored, *link.keys, *details, "load_date", *hashes)
 
 
-def _feeds(staging: Staging, sources: Sequence[Source]) -> writers.Feeds:
-    return {source: layers.hashed(source, staging.sound(source)) for source in sources}
+def _writer(warehouse: Warehouse, staging: Staging, sources: Sequence[Source]) -> VaultWriter:
+    feeds = {source: layers.hashed(source, staging.sound(source)) for source in sources}
+    return VaultWriter(warehouse, feeds)
 
 
 def _after_full_load(staging: Staging, satellite: Satellite) -> DataFrame:
@@ -219,10 +221,9 @@ def _after_full_load(staging: Staging, satellite: Satellite) -> DataFrame:
 def _with_hub_satellite(staging: Staging, satellite: Satellite) -> Warehouse:
     """A new warehouse that holds one hub satellite and its hub, loaded for all years."""
     warehouse, source = Warehouse.in_scratch(staging.spark), satellite.source
-    feeds = _feeds(staging, [source])
-    load_dates = [new_years_day(year) for year in source.load_years()]
-    writers.write_hubs(warehouse, feeds, [satellite.parent])
-    writers.write_satellite(warehouse, satellite, feeds[source], load_dates)
+    writer = _writer(warehouse, staging, [source])
+    writer.write_hubs([satellite.parent])
+    writer.write_satellite(satellite, [new_years_day(year) for year in source.load_years()])
     return warehouse
 
 

@@ -1,7 +1,10 @@
-"""Storing hashed rows in one hub, link or satellite. Each write can be repeated safely."""
+"""Storing hashed rows in hubs, links and satellites. Each write can be repeated safely."""
 
-from collections.abc import Mapping, Sequence
+from bisect import bisect
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,80 +16,98 @@ from ringvault.sources.source import Source
 from ringvault.storage.warehouse import Warehouse
 from ringvault.vault.model import HUBS, Hub, Link, Satellite, link_of
 
-Feeds = Mapping[Source, DataFrame]
 
+@dataclass(frozen=True)
+class VaultWriter:
+    """Writes ``feeds``, the hashed rows of each source, to the vault in ``warehouse``.
 
-def write_hubs(warehouse: Warehouse, feeds: Feeds, hubs: Sequence[Hub] = HUBS) -> None:
-    """Append the keys not yet stored to those of ``hubs`` that the sources feed.
-
-    All sources of a hub go through one write, so a key that several bring is stored once,
-    under its earliest load and, within that load, the first source by name.
+    Set ``trickle`` if the feeds are tiny beside the vault, as the batches of a stream are. Stored
+    rows are then first narrowed to the offered keys, which spares the vault a shuffle.
     """
 
-    def feeds_of(hub: Hub) -> Feeds:
-        return {source: rows for source, rows in feeds.items() if hub in link_of(source).hubs}
-
-    def write(hub: Hub) -> None:
-        _append_new_keys(warehouse, hub, _first_sightings(hub, feeds_of(hub)))
-
-    for_each(warehouse.spark, write, filter(feeds_of, hubs))
-
-
-def write_links(warehouse: Warehouse, feeds: Feeds) -> None:
-    """Append the relations not yet stored to each source's link."""
-
-    def write(source: Source) -> None:
-        link = link_of(source)
-        keys = feeds[source].groupBy(*link.keys).agg(F.min("load_date").alias("load_date"))
-        _append_new_keys(warehouse, link, keys.withColumn("record_source", F.lit(source.name)))
-
-    for_each(warehouse.spark, write, feeds)
-
-
-def write_satellite(
-    warehouse: Warehouse, satellite: Satellite, rows: DataFrame, load_dates: Sequence[date]
-) -> None:
-    """Store what the hashed ``rows`` of the ascending ``load_dates`` add to the satellite.
-
-    Where a payload can recur, a load stores the rows whose payload is not in the key's latest
-    earlier load. It is compared with earlier loads only and owns its slice, so a rerun comes
-    to the same rows. Where the payload holds its own time, every row is a fact of its own:
-    those not yet stored are appended, and none is ever removed.
-    """
-    offered = rows.select(*satellite.table.columns)
-    stored = warehouse.read(satellite.table)
-    if satellite.payload_can_recur:
-        history = stored.where(F.col("load_date") < load_dates[0])
-        changed = changed_rows(offered, [satellite.pk], [satellite.hashdiff], history)
-        warehouse.replace(satellite.table, changed, load_dates)
-    else:
-        identity = [satellite.pk, satellite.hashdiff]
-        known = stored.where(F.col("load_date").between(load_dates[0], load_dates[-1]))
-        new = offered.dropDuplicates(identity).join(known, identity, "left_anti")
-        warehouse.append(satellite.table, new)
-
-
-def _first_sightings(hub: Hub, feeds: Feeds) -> DataFrame:
-    # One date column per source keeps this a hash aggregation; a minimum of structs would sort.
-    sightings = union_all(
-        rows.select(hub.key, F.col("load_date").alias(source.name))
-        for source, rows in feeds.items()
-    )
-    stamps = [
-        F.when(
-            F.min(source.name).isNotNull(),
-            F.struct(
-                F.min(source.name).alias("load_date"), F.lit(source.name).alias("record_source")
-            ),
+    warehouse: Warehouse
+    feeds: Mapping[Source, DataFrame]
+    trickle: bool = False
+
+    def write_hubs(self, hubs: Iterable[Hub] = HUBS) -> None:
+        """Append the keys not yet stored to those of ``hubs`` that the sources feed.
+
+        All sources of a hub go through one write, so a key that several bring is stored once,
+        under its earliest load and, within that load, the first source by name.
+        """
+        for_each(self.warehouse.spark, self._write_hub, filter(self._sources_of, hubs))
+
+    def write_links(self) -> None:
+        """Append the relations not yet stored to each source's link."""
+        for_each(self.warehouse.spark, self._write_link, map(link_of, self.feeds))
+
+    def write_satellite(self, satellite: Satellite, load_dates: Sequence[date]) -> None:
+        """Store what the feed's loads, the ascending ``load_dates``, add to the satellite."""
+        offered = self.feeds[satellite.source].select(*satellite.table.columns)
+        if satellite.payload_can_recur:
+            self._replace_loads(satellite, offered, load_dates)
+        else:
+            self._append_events(satellite, offered, load_dates)
+
+    def _sources_of(self, hub: Hub) -> list[Source]:
+        feeding = (source for source in self.feeds if hub in link_of(source).hubs)
+        return sorted(feeding, key=lambda source: source.name)
+
+    def _write_hub(self, hub: Hub) -> None:
+        # One date column per source keeps this a hash aggregation; a minimum of structs would sort.
+        sources = self._sources_of(hub)
+        sightings = union_all(
+            self.feeds[source].select(hub.key, "load_date", F.col("load_date").alias(source.name))
+            for source in sources
         )
-        for source in feeds
-    ]
-    earliest = F.array_min(F.array(*stamps)).alias("stamp")
-    return sightings.groupBy(hub.key).agg(earliest).select(hub.key, "stamp.*")
-
-
-def _append_new_keys(warehouse: Warehouse, owner: Hub | Link, keys: DataFrame) -> None:
-    # Business keys are far narrower to read and shuffle than their hashes, so hash them last.
-    candidates = keys.withColumns(owner.hashes())
-    new = candidates.join(warehouse.read(owner.table), owner.pk, "left_anti")
-    warehouse.append(owner.table, new)
+        first_load = F.min("load_date")
+        first_source = F.coalesce(
+            *(F.when(F.min(source.name) == first_load, source.name) for source in sources)
+        )
+        stamp = (first_load.alias("load_date"), first_source.alias("record_source"))
+        self._append_keys(hub, sightings.groupBy(hub.key).agg(*stamp))
+
+    def _write_link(self, link: Link) -> None:
+        stamp = (F.min("load_date").alias("load_date"), F.lit(link.name).alias("record_source"))
+        self._append_keys(link, self.feeds[link.source].groupBy(*link.keys).agg(*stamp))
+
+    def _append_keys(self, owner: Hub | Link, keys: DataFrame) -> None:
+        # Business keys are far narrower to read and shuffle than their hashes, so hash them last.
+        candidates, stored = keys.withColumns(owner.hashes()), self.warehouse.read(owner.table)
+        self.warehouse.append(owner.table, self._absent(candidates, stored, [owner.pk]))
+
+    def _append_events(
+        self, satellite: Satellite, offered: DataFrame, load_dates: Sequence[date]
+    ) -> None:
+        """A payload that holds its own time is a fact of its own: add it once, never remove it."""
+        stored = _of_loads(self.warehouse.read(satellite.table), load_dates)
+        new = self._absent(offered.distinct(), stored, [satellite.pk, satellite.hashdiff])
+        self.warehouse.append(satellite.table, new)
+
+    def _replace_loads(
+        self, satellite: Satellite, offered: DataFrame, load_dates: Sequence[date]
+    ) -> None:
+        """Each load stores the rows whose payload is not in their key's latest earlier load.
+
+        A load is compared with earlier loads only and owns its slice, so a rerun comes to the
+        same rows. Stored loads that lie in between, such as a redelivery, keep their turn.
+        """
+        table = satellite.table
+        stored_loads = set(map(date.fromisoformat, self.warehouse.slices(table)))
+        other_loads = sorted(stored_loads.difference(load_dates))
+        for _, group in groupby(load_dates, key=lambda day: bisect(other_loads, day)):
+            loads = list(group)
+            history = self.warehouse.read(table).where(F.col("load_date") < loads[0])
+            changed = changed_rows(
+                _of_loads(offered, loads), [satellite.pk], [satellite.hashdiff], history
+            )
+            self.warehouse.replace(table, changed, loads)
+
+    def _absent(self, candidates: DataFrame, stored: DataFrame, identity: list[str]) -> DataFrame:
+        if self.trickle:
+            stored = stored.join(candidates, identity, "left_semi")
+        return candidates.join(stored, identity, "left_anti")
+
+
+def _of_loads(rows: DataFrame, load_dates: Sequence[date]) -> DataFrame:
+    return rows.where(F.col("load_date").between(load_dates[0], load_dates[-1]))
