@@ -3,8 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringvault.functions.clock import period_year
-from ringvault.functions.measures import MONEY, money_total, newest_amount, oldest_amount, ratio
+from ringvault.functions.clock import month_number, period_text, period_year
+from ringvault.functions.measures import (
+    MONEY,
+    money_total,
+    newest_amount,
+    oldest_amount,
+    or_zero,
+    ratio,
+)
 from ringvault.sources.records import BILL_KEY, current_bills
 
 
@@ -82,6 +89,61 @@ def tariff_moves(bills: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(bills: DataFrame) -> DataFrame:
+    """From each period's ``opening`` revenue, that of the month before, to its ``closing`` one.
+
+    The difference is split by what happened to each user: billed for the first time, again after
+    a gap, for more, for less, or no longer.
+    """
+    now, before, month = F.col("now"), F.col("before"), F.col("month")
+    billed_month = month_number(F.col("billing_period"))
+    is_first = month == F.min(month).over(Window.partitionBy("user_id"))
+    parts = {
+        "opening": before,
+        "new_users": F.when(F.col("is_first"), now),
+        "returning_users": F.when(~F.col("is_first") & before.isNull(), now),
+        "increases": F.when(now > before, now - before),
+        "decreases": F.when(now < before, now - before),
+        "lost_users": F.when(now.isNull(), -before),
+        "closing": now,
+    }
+    return (
+        current_bills(bills)
+        .withColumn("month", F.explode(F.array(billed_month, billed_month + 1)))
+        .groupBy("user_id", "month")
+        .agg(
+            F.sum(F.when(month == billed_month, or_zero("billing_sum"))).alias("now"),
+            F.sum(F.when(month > billed_month, or_zero("billing_sum"))).alias("before"),
+        )
+        .withColumn("is_first", is_first)
+        .where(month <= bills.agg(F.max(billed_month)).scalar())
+        .groupBy("month")
+        .agg(*(money_total(amount).alias(name) for name, amount in parts.items()))
+        .select(period_text(month).alias("billing_period"), *parts)
+    )
+
+
+def subscriptions(bills: DataFrame) -> DataFrame:
+    """Each unbroken stretch of months in which a user was billed for a service."""
+    by_period = Window.partitionBy("user_id", "service").orderBy("billing_period")
+    # Within a stretch the month and the row number rise together, so their difference names it.
+    stretch = month_number(F.col("billing_period")) - F.row_number().over(by_period)
+    return (
+        current_bills(bills)
+        .groupBy("user_id", "service", "billing_period")
+        .agg(F.sum("billing_sum").alias("billed"))
+        .withColumn("stretch", stretch)
+        .groupBy("user_id", "service", "stretch")
+        .agg(
+            F.min("billing_period").alias("first_period"),
+            F.max("billing_period").alias("last_period"),
+            F.count("*").alias("month_cnt"),
+            money_total("billed").alias("revenue"),
+        )
+        .drop("stretch")
+    )
+
+
 def cohort_retention(bills: DataFrame, master: DataFrame) -> DataFrame:
     """For the users first registered in each year: how many are billed in each period."""
     cohorts = master.groupBy("user_id").agg(

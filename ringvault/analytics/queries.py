@@ -33,6 +33,16 @@ def tariff_migrations(spark: SparkSession, folder: str) -> DataFrame:
     return billing.tariff_moves(*_sound(spark, folder, BILLING))
 
 
+def revenue_bridge_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in revenue, split into new, returning, changing and lost users."""
+    return billing.revenue_bridge(*_sound(spark, folder, BILLING))
+
+
+def service_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """When each user began and stopped being billed for each service, and what it brought in."""
+    return billing.subscriptions(*_sound(spark, folder, BILLING))
+
+
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each registration year's users that is billed in each period."""
     return billing.cohort_retention(*_sound(spark, folder, BILLING, MDM))
@@ -88,6 +98,11 @@ def issue_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
     return support.daily_backlog(*_sound(spark, folder, ISSUE))
 
 
+def issue_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each service's days scored by how many more users than usual complained, to find outages."""
+    return support.ticket_bursts(*_sound(spark, folder, ISSUE))
+
+
 def traffic_around_issues(spark: SparkSession, folder: str) -> DataFrame:
     """A user's traffic in the 30 days before each closed ticket, during it, and 30 days after."""
     return support.traffic_around_tickets(*_sound(spark, folder, ISSUE, TRAFFIC))

@@ -6,6 +6,7 @@ from ringvault.sources.sql import (
     CURRENT_PROFILES,
     POSTINGS,
     SOUND_BILLING,
+    SOUND_ISSUE,
     SOUND_MASTER,
     SOUND_PAYMENT,
     SOUND_ROWS,
@@ -67,6 +68,40 @@ TARIFF_MOVES = f"""
     WHERE from_tariff <> tariff
     GROUP BY ALL"""
 
+REVENUE_BRIDGE = f"""
+    WITH billed AS (
+        SELECT user_id, {_PERIOD_START} AS month, coalesce(sum(billing_sum), 0) AS now
+        FROM ({CURRENT_BILLS})
+        GROUP BY ALL
+    ), parts AS (
+        SELECT strftime(month, '%Y-%m') AS billing_period, sum(earlier) AS opening,
+            sum(now) FILTER (month = first_month) AS new_users,
+            sum(now) FILTER (month > first_month AND earlier IS NULL) AS returning_users,
+            sum(greatest(now - earlier, 0)) AS increases, sum(least(now - earlier, 0)) AS decreases,
+            -sum(earlier) FILTER (now IS NULL) AS lost_users, sum(now) AS closing
+        FROM billed
+        FULL JOIN (SELECT user_id, month + INTERVAL 1 MONTH AS month, now AS earlier FROM billed)
+            USING (user_id, month)
+        JOIN (SELECT user_id, min(month) AS first_month FROM billed GROUP BY ALL) USING (user_id)
+        WHERE month <= (SELECT max(month) FROM billed)
+        GROUP BY ALL
+    )
+    SELECT billing_period, coalesce(COLUMNS(* EXCLUDE (billing_period)), 0)::DECIMAL(18,2)
+    FROM parts"""
+
+SUBSCRIPTIONS = f"""
+    WITH bills AS (
+        SELECT *, {_PERIOD_START} AS month FROM ({CURRENT_BILLS})
+    ), starts AS (
+        SELECT user_id, service, month FROM bills
+        EXCEPT SELECT user_id, service, (month + INTERVAL 1 MONTH)::DATE FROM bills
+    )
+    SELECT user_id, service, min(billing_period) AS first_period,
+        max(billing_period) AS last_period, count(DISTINCT billing_period) AS month_cnt,
+        coalesce(sum(billing_sum), 0)::DECIMAL(18,2) AS revenue
+    FROM bills ASOF JOIN starts USING (user_id, service, month)
+    GROUP BY user_id, service, starts.month"""
+
 COHORT_RETENTION = f"""
     WITH cohorts AS (
         SELECT *, count(*) OVER (PARTITION BY registration_year) AS cohort_users
@@ -252,6 +287,23 @@ DAILY_BACKLOG = f"""
     FROM levels
     GROUP BY ALL"""
 
+TICKET_BURSTS = f"""
+    WITH days AS (
+        SELECT service, start_time::DATE AS ticket_date, count(DISTINCT user_id) AS user_cnt
+        FROM ({SOUND_ISSUE})
+        GROUP BY ALL
+    ), compared AS (
+        SELECT days.*,
+            sum(if(days.ticket_date - past.ticket_date > 28, 0, past.user_cnt))
+                / least(max(days.ticket_date - past.ticket_date), 28) AS usual_user_cnt
+        FROM days
+        LEFT JOIN days past ON past.service = days.service AND past.ticket_date < days.ticket_date
+        GROUP BY ALL
+    )
+    SELECT *, 2 * (sqrt(user_cnt) - sqrt(usual_user_cnt)) AS burst_score,
+        coalesce(burst_score > 3, false) AS is_outage
+    FROM compared"""
+
 TRAFFIC_AROUND_TICKETS = f"""
     SELECT tickets.*,
         coalesce(sum(size) FILTER (time_stamp < start_time), 0)::BIGINT AS bytes_before,

@@ -1,9 +1,10 @@
 """Support tickets: how fast they close, how they pile up, and what they do to traffic."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringvault.functions.clock import epoch_seconds, micros_between, month_text
+from ringvault.functions.measures import or_zero
 from ringvault.operators.ordered import total_before
 from ringvault.operators.quantiles import exact_quantiles
 from ringvault.operators.spans import open_per_day
@@ -40,6 +41,27 @@ def daily_backlog(issues: DataFrame) -> DataFrame:
     )
 
 
+def ticket_bursts(issues: DataFrame, days: int = 28, threshold: float = 3.0) -> DataFrame:
+    """Per service and day: the users who opened a ticket, against the mean of the ``days`` before.
+
+    Users rather than tickets are counted, so that one persistent caller is no outage. Twice the
+    root of a Poisson count varies by about 1 whatever its mean, which makes ``burst_score``
+    comparable between large and small services. A service's first day has no score.
+    """
+    day = F.unix_date("ticket_date")
+    service = Window.partitionBy("service").orderBy(day)
+    days_known = F.least(day - F.min(day).over(service), F.lit(days))
+    recent_users = or_zero(F.sum("user_cnt").over(service.rangeBetween(-days, -1)))
+    score = 2 * (F.sqrt("user_cnt") - F.sqrt("usual_user_cnt"))
+    return (
+        issues.groupBy("service", F.col("start_time").cast("date").alias("ticket_date"))
+        .agg(F.count_distinct("user_id").alias("user_cnt"))
+        .withColumn("usual_user_cnt", F.try_divide(recent_users, days_known))
+        .withColumn("burst_score", score)
+        .withColumn("is_outage", or_zero("burst_score") > threshold)
+    )
+
+
 def traffic_around_tickets(issues: DataFrame, traffic: DataFrame, days: int = 30) -> DataFrame:
     """The user's bytes in the ``days`` before each closed ticket, while it was open, and after."""
     ticket = (*TICKET_KEY, "end_time")

@@ -13,15 +13,13 @@ from ringvault.operators.components import component_roots
 from ringvault.operators.frames import union_all
 from ringvault.operators.joins import splittable_join
 from ringvault.sources.catalog import MDM, PAYMENT
-from ringvault.sources.records import current_profiles
+from ringvault.sources.records import ATTRIBUTES, current_profiles
 from ringvault.sources.source import Source
 from ringvault.sources.staging import Staging
 from ringvault.storage.scratch import ScratchTable
 from ringvault.vault.model import SAT_TRAFFIC
 from ringvault.vault.views import VirtualVault
 
-_ATTRIBUTES = ("legal_type", "district", "billing_mode", "is_vip", "phone")
-
 
 def overview(staging: Staging) -> DataFrame:
     """One row per user of any source: current profile, latest phone and lifetime totals."""
@@ -42,7 +40,7 @@ def overview(staging: Staging) -> DataFrame:
         union_all([current_profiles(staging.sound(MDM)), phones, devices, *yearly])
         .groupBy("user_id")
         .agg(
-            *(F.max(name).alias(name) for name in _ATTRIBUTES),
+            *(F.max(name).alias(name) for name in (*ATTRIBUTES, "phone")),
             *(total(name).cast(kind).alias(name) for name, kind in MEASURES.items()),
             total("device_cnt").alias("device_cnt"),
         )
@@ -83,7 +81,7 @@ def same_as_groups(payments: DataFrame, traffic: DataFrame) -> DataFrame:
             payments.unpivot("user_id", ["account", "phone"], "kind", "value"),
             traffic.unpivot("user_id", ["device_id"], "kind", "value"),
         ]
-    ).where(has_text(F.col("value")))
+    ).where(has_text("value"))
     holdings = ScratchTable(sightings.distinct(), "holdings").rows
     shared = (
         holdings.groupBy("kind", "value")

@@ -5,11 +5,13 @@ session time zone, where daylight saving can move them. Nothing here does.
 """
 
 from collections.abc import Collection
-from datetime import MAXYEAR, date
+from datetime import MAXYEAR, UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def years_from(first: int) -> range:
     """The year ``first`` and every year after it."""
@@ -19,6 +21,11 @@ def years_from(first: int) -> range:
 ALL_YEARS = years_from(0)
 
 
+def last_full_year() -> int:
+    """The latest year that is over."""
+    return datetime.now(UTC).year - 1
+
+
 def as_years(years: int | range) -> range:
     """Accept one year wherever consecutive years are expected."""
     if isinstance(years, int):
@@ -67,25 +74,21 @@ def month_number(period: Column) -> Column:
     return period_year(period) * 12 + F.substring(period, 6, 2).try_cast("int")
 
 
-def from_epoch_seconds(seconds: Column) -> Column:
-    """Whole seconds since 1970 as a UTC time."""
-    return F.timestamp_add("SECOND", seconds, _epoch())
+def period_text(month: Column) -> Column:
+    """The ``yyyy-MM`` period with the given ``month_number``."""
+    return F.format_string("%04d-%02d", F.floor((month - 1) / 12), F.pmod(month - 1, 12) + 1)
 
 
 def epoch_seconds(time: Column) -> Column:
     """The first whole second that is not before a time after 1970, counted from then."""
-    return (time - _epoch() + F.expr("INTERVAL '0.999999' SECOND")).cast("bigint")
+    return (time - F.expr(EPOCH) + F.expr("INTERVAL '0.999999' SECOND")).cast("bigint")
 
 
 def latest_first(time: Column) -> Column:
     """A sort key that ascends as the time descends, for use inside a struct."""
-    return _epoch() - time
+    return F.expr(EPOCH) - time
 
 
 def micros_between(start: Column, end: Column) -> Column:
     """Exact microseconds from ``start`` to ``end``."""
     return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("bigint")
-
-
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -9,12 +9,8 @@ def hash_of(*columns: str) -> Column:
 
     Each value is written as ``<length>:<text>`` and null as ``-``, so no separator inside a
     value can make two different rows read alike. The digest is SHA-256 cut to 128 bits: as
-    wide and as fast as MD5, but colliding keys cannot be crafted at will.
+    wide and about as fast as MD5, but colliding keys cannot be crafted at will.
     """
-    return F.substring(F.sha2(F.concat(*map(_framed, columns)), 256), 1, 32)
-
-
-def _framed(column: str) -> Column:
-    text = F.col(column).cast("string")
-    framed = F.concat(F.octet_length(text).cast("string"), F.lit(":"), text)
-    return F.coalesce(framed, F.lit("-"))
+    texts = (f"cast({column} AS string)" for column in columns)
+    framed = (f"coalesce(string(octet_length({text})) || ':' || {text}, '-')" for text in texts)
+    return F.expr(f"substring(sha2(concat({', '.join(framed)}), 256), 1, 32)")

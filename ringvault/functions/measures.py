@@ -1,6 +1,6 @@
 """Sums, ratios and the rules that pick the current one of several versions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from ringvault.functions.clock import latest_first
@@ -39,9 +39,10 @@ def newest_row(time: str, *values: str) -> Column:
     return F.min(F.struct(latest_first(F.col(time)), *nulls_last, time))
 
 
-def newest_amount(time: str, amount: str) -> Column:
-    """Aggregate: the amount at the latest time; on ties the lowest, nulls last."""
-    return -F.max(F.struct(time, (-F.col(amount)).alias("negated")))["negated"]
+def newest_amount(time: str, amount: str, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function: the amount at the latest time; ties lowest, nulls last."""
+    newest = F.max(F.struct(time, (-F.col(amount)).alias("negated")))
+    return -(newest.over(over) if over else newest)["negated"]
 
 
 def oldest_amount(time: str, amount: str) -> Column:

@@ -1,4 +1,4 @@
-"""The forms of text that source systems deliver.
+"""The forms of text that source systems deliver, as SQL expressions over a column or expression.
 
 Spark's casts accept much that the sources never mean (``1e3``, ``2016-1``, zone suffixes), so a
 text counts as readable only if it also has the right shape. Nothing here raises on bad text.
@@ -6,9 +6,6 @@ text counts as readable only if it also has the right shape. Nothing here raises
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 @dataclass(frozen=True)
 class TextForm:
@@ -17,14 +14,14 @@ class TextForm:
     shape: str
     data_type: str
 
-    def readable(self, text: Column) -> Column:
+    def readable(self, text: str) -> str:
         """True if the text has this form and its value fits the type."""
         # \z rather than $, which would let a trailing line break through.
-        return F.trim(text).rlike(rf"\A{self.shape}\z") & self.value(text).isNotNull()
+        return rf"(trim({text}) RLIKE r'\A{self.shape}\z' AND {self.value(text)} IS NOT NULL)"
 
-    def value(self, text: Column) -> Column:
+    def value(self, text: str) -> str:
         """The value of readable text. Amounts round to cents, halves away from zero."""
-        return F.trim(text).try_cast(self.data_type)
+        return f"try_cast(trim({text}) AS {self.data_type})"
 
 
 PERIOD = TextForm(r"\d{4}-(?:0[1-9]|1[0-2])", "string")
@@ -33,11 +30,16 @@ AMOUNT = TextForm(r"-?\d+(?:\.\d+)?", "decimal(10,2)")
 ID = TextForm(r"\d+", "bigint")
 
 
-def has_text(text: Column) -> Column:
+def has_text(text: str) -> str:
     """True if anything is left after trimming spaces; null for null."""
-    return F.trim(text) != ""
+    return f"(trim({text}) != '')"
+
+
+def lacks_text(text: str) -> str:
+    """True for null and for text that holds nothing but spaces."""
+    return f"({has_text(text)} IS NOT TRUE)"
 
 
-def normal_key(text: Column) -> Column:
+def normal_key(text: str) -> str:
     """A business key without the case and outer spaces that carry no meaning."""
-    return F.upper(F.trim(text))
+    return f"upper(trim({text}))"

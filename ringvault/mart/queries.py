@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ringvault.mart import legs, report, rollups, star
+from ringvault.mart.development import development
 from ringvault.sources.catalog import SOURCES
 from ringvault.sources.staging import Staging
 from ringvault.storage.scratch import ScratchTable
@@ -51,6 +52,11 @@ def report_leakage(spark: SparkSession, folder: str) -> DataFrame:
     return report.leakage(_vault(spark, folder))
 
 
+def report_development(spark: SparkSession, folder: str) -> DataFrame:
+    """Each billing year's bills and payments as known after each load year: when to restate."""
+    return development(_vault(spark, folder))
+
+
 def report_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Subtotals of the report for every combination of year, legal type, district and mode."""
     return rollups.subtotals(report_segments(spark, folder))

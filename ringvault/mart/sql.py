@@ -111,6 +111,31 @@ LEAKAGE = f"""
     WHERE billing_year >= 2012
     GROUP BY measure, billing_year"""
 
+DEVELOPMENT = f"""
+    WITH stored AS (
+        SELECT *, {_PERIOD_YEAR} AS billing_year, year(load_date)::INTEGER AS load_year
+        FROM (FROM ({vault.BILLING_HISTORY}) UNION ALL BY NAME FROM ({vault.PAYMENT_HISTORY}))
+    ), known AS (
+        SELECT stages.*, billing_sum, payment_sum
+        FROM (SELECT DISTINCT billing_year, load_year FROM stored) stages
+        JOIN stored
+            ON stored.billing_year = stages.billing_year AND stored.load_year <= stages.load_year
+        QUALIFY billing_pk IS NULL OR row_number() OVER (
+            PARTITION BY stages.load_year, billing_pk
+            ORDER BY effective_from DESC, billing_sum NULLS LAST) = 1
+    ), totals AS (
+        SELECT billing_year, load_year, coalesce(sum(billing_sum), 0)::DECIMAL(18,2) AS billed,
+            coalesce(sum(payment_sum), 0)::DECIMAL(18,2) AS paid
+        FROM known
+        GROUP BY ALL
+    )
+    SELECT billing_year, load_year,
+        (billed - lag(billed, 1, 0) OVER by_load)::DECIMAL(18,2) AS billing_change,
+        (paid - lag(paid, 1, 0) OVER by_load)::DECIMAL(18,2) AS payment_change,
+        billed AS billing_sum, paid AS payment_sum
+    FROM totals
+    WINDOW by_load AS (PARTITION BY billing_year ORDER BY load_year)"""
+
 SUBTOTALS = f"""
     SELECT billing_year, legal_type, district, billing_mode, count(*) AS fact_rows, {_SUMS},
         coalesce(sum(billing_sum) FILTER (is_vip), 0)::DECIMAL(18,2) AS vip_billing_sum

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringvault.functions.text import has_text
+from ringvault.functions.text import lacks_text
 from ringvault.models import anomalies, churn, routing, segments
 from ringvault.sources.catalog import ISSUE, MDM, TRAFFIC
 from ringvault.sources.staging import Staging
@@ -27,10 +27,9 @@ def issue_service_prediction(spark: SparkSession, folder: str, year: int = 2018)
     The model learns from the sound tickets of earlier years.
     """
     staging, path = Staging(spark, folder), scratch_folder(spark, "router")
-    lacks_service = F.isnull("service") | ~has_text(F.col("service"))
     texts = (
         staging.raw(ISSUE)
-        .where((F.year("start_time") >= year) | lacks_service)
+        .where((F.year("start_time") >= year) | F.expr(lacks_text("service")))
         .groupBy(*routing.TEXT)
         .agg(F.count("*").alias("row_count"))
     )

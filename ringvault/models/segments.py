@@ -52,7 +52,9 @@ def clustered(
     points = scaler.fit(vectors).transform(vectors)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)
+        # The block solver fails when there are fewer distinct points than segments.
+        k_means = KMeans(k=segments, seed=seed, tol=0.01, solver="row", predictionCol="segment")
+        return k_means.fit(points)
 
     models = for_each(rows.sparkSession, fit, range(attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)

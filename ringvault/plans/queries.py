@@ -1,11 +1,10 @@
 """Whole run plans, each taken from a folder of staged tables through a new warehouse."""
 
-from datetime import date
+from datetime import MAXYEAR
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringvault.functions.clock import ALL_YEARS
 from ringvault.functions.measures import money_total
 from ringvault.mart.report import MEASURES, REPORT_KEY
 from ringvault.mart.star import DIMENSION_IDS, FACT, read_fact
@@ -43,7 +42,7 @@ def warehouse_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_yearly_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the yearly schedule from the first year to the last; the fact as it was published."""
     warehouse = Warehouse.in_scratch(spark)
-    yearly.catch_up(warehouse, Staging(spark, folder).deliveries(*SOURCES))
+    yearly.catch_up(warehouse, Staging(spark, folder).deliveries(*SOURCES), MAXYEAR)
     return read_fact(warehouse).select(*REPORT_KEY, *MEASURES)
 
 
@@ -65,7 +64,7 @@ def vault_resume_after_stop(spark: SparkSession, folder: str, stop_year: int = 2
 
     reopened = Warehouse(spark, warehouse.root)
     load_vault(reopened, payments)
-    load_vault(reopened, payments, stop_year)
+    load_vault(reopened, payments, stop_year, rerun=True)
     return _payment_rows_per_user(reopened)
 
 
@@ -95,7 +94,7 @@ def mdm_refresh_load(spark: SparkSession, folder: str) -> DataFrame:
     staging, warehouse = Staging(spark, folder), Warehouse.in_scratch(spark)
     load_vault(warehouse, [staging.delivery(MDM)])
     before = _snapshot(warehouse, SAT_MDM)
-    load_vault(warehouse, [staging.delivery(MDM, catalog.MASTER_REFRESH)], ALL_YEARS)
+    load_vault(warehouse, [staging.delivery(MDM, catalog.MASTER_REFRESH)], rerun=True)
 
     delivered = warehouse.read(layers.hashed_table(MDM)).select(before.columns).distinct()
     rows = marked(StoredVault(warehouse).history(SAT_MDM), before, "was_stored")
@@ -112,7 +111,7 @@ def sat_billing_delta(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that the resent bills add to the billing satellite as one further load."""
     staging, warehouse = Staging(spark, folder), Warehouse.in_scratch(spark)
     load_vault(warehouse, [staging.delivery(BILLING)])
-    load_date = date(corrections.next_year_due(warehouse, BILLING) - 1, 12, 31)
+    load_date = corrections.next_load_date(warehouse, BILLING)
     resent = staging.delivery(BILLING, catalog.RESENT_BILLS)
     corrections.apply_redelivery(warehouse, resent, load_date)
 

@@ -1,13 +1,13 @@
 """Finding the doubled rows and broken references that failed or repeated loads could leave."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringvault.functions.measures import total
 from ringvault.operators.frames import union_all
-from ringvault.operators.joins import marked
+from ringvault.storage.scratch import stacked_jobs
 from ringvault.storage.warehouse import Warehouse
 from ringvault.vault.model import ENTITIES, Entity
 
@@ -18,20 +18,18 @@ def audit(warehouse: Warehouse, entities: Iterable[Entity] = ENTITIES) -> DataFr
     A link's parents are its hubs, and a satellite's is its link or hub. Only the vault's own
     tables are read. In a healthy vault the last two counts are 0.
     """
-    return union_all(_audit_table(warehouse, entity) for entity in entities)
+    return stacked_jobs(warehouse.spark, partial(_audit_table, warehouse), entities)
 
 
 def _audit_table(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    table, copies = entity.table, F.col("copies")
-    rows = warehouse.read(table).groupBy(*table.columns).agg(F.count("*").alias("copies"))
-    orphan = F.lit(False)
+    rows = attached = warehouse.read(entity.table)
     for parent in entity.parents:
-        found = f"in_{parent.table.name}"
-        rows = marked(rows, warehouse.read(parent.table).select(parent.pk).distinct(), found)
-        orphan |= ~F.col(found)
-    return rows.agg(
-        F.lit(table.name).alias("table_name"),
-        total(copies).alias("row_count"),
-        total(copies - 1).alias("duplicate_rows"),
-        total(F.when(orphan, copies)).alias("orphan_rows"),
+        attached = attached.join(warehouse.read(parent.table), parent.pk, "left_semi")
+    counted = {"stored": rows, "different": rows.distinct(), "attached": attached}
+    counts = union_all(part.agg(F.count("*").alias(name)) for name, part in counted.items())
+    return counts.selectExpr(
+        f"'{entity.table.name}' AS table_name",
+        "sum(stored) AS row_count",
+        "sum(stored) - sum(different) AS duplicate_rows",
+        "sum(stored) - sum(attached) AS orphan_rows",
     )

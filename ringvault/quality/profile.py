@@ -32,7 +32,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
         .agg(
             total(rows).alias("row_count"),
             total(F.when(value.isNull(), rows)).alias("null_count"),
-            total(F.when(~has_text(value), rows)).alias("blank_count"),
+            total(F.when(~F.expr(has_text("value")), rows)).alias("blank_count"),
             F.count(value).alias("distinct_count"),
             or_zero(F.max(F.when(value.isNotNull(), rows))).alias("top_count"),
         )

@@ -17,8 +17,14 @@ SETTINGS = {
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which hides a hot key from
     # the skew join unless outsized blocks are recorded exactly.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Recording the Python call site of every column expression doubles the time to plan a load.
+    # A yearly run uses some 400 generated classes, and every further year the same again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # The library ships no code to executors, so sessions need no class loaders of their own,
+    # each of which would compile all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column doubles the time to plan a report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

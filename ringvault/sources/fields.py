@@ -2,7 +2,10 @@
 
 A column is treated in two steps. The typed layer *casts* it, and needs it to be ``castable``.
 The vault *normalises* it, and needs it to be ``usable``. A row is sound if every column is both.
-Predicates may give null, which counts as false. No step raises, whatever the value.
+
+Every step is a SQL expression: each load plans all of them several times, and Spark takes in
+one string far faster than a tree of Python columns. Predicates may give null, which counts as
+false. No step raises, whatever the value.
 """
 
 from abc import ABC, abstractmethod
@@ -10,11 +13,8 @@ from calendar import leapdays
 from dataclasses import dataclass
 from datetime import MAXYEAR
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from ringvault.functions import text
-from ringvault.functions.clock import from_epoch_seconds, in_years, years_from
+from ringvault.functions.clock import EPOCH, years_from
 
 MISSING = "missing"
 UNREADABLE = "unreadable"
@@ -36,63 +36,66 @@ class Field:
     def typed_type(self) -> str:
         return self.raw_type
 
-    def castable(self, raw: Column) -> Column:
-        return F.lit(True)
+    def castable(self) -> str:
+        return "true"
 
-    def cast(self, raw: Column) -> Column:
-        return raw
+    def cast(self) -> str:
+        return self.name
 
-    def usable(self, typed: Column) -> Column:
-        return F.lit(True)
+    def usable(self, typed: str) -> str:
+        return "true"
 
-    def normalise(self, typed: Column) -> Column:
+    def normalise(self, typed: str) -> str:
         return typed
 
-    def defect(self, raw: Column) -> Column:
-        """Why a value that was turned down is of no use."""
-        return F.when(text.has_text(raw.cast("string")), self._flaw(raw)).otherwise(MISSING)
+    def sound(self) -> str:
+        return f"({self.castable()} AND {self.usable(self.cast())})"
 
-    def _flaw(self, raw: Column) -> Column:
-        return F.lit(UNREADABLE)
+    def defect(self) -> str:
+        """Why a raw value that was turned down is of no use."""
+        return f"if({text.lacks_text(f'string({self.name})')}, '{MISSING}', {self._flaw()})"
+
+    def _flaw(self) -> str:
+        return f"'{UNREADABLE}'"
 
 
 class NumberKey(Field):
     """A business key that arrives as a number."""
 
-    def usable(self, typed: Column) -> Column:
-        return typed.isNotNull()
+    def usable(self, typed: str) -> str:
+        return f"({typed} IS NOT NULL)"
 
 
 class TextKey(Field):
     """A business key whose case and outer spaces carry no meaning."""
 
-    def usable(self, typed: Column) -> Column:
+    def usable(self, typed: str) -> str:
         return text.has_text(typed)
 
-    def normalise(self, typed: Column) -> Column:
+    def normalise(self, typed: str) -> str:
         return text.normal_key(typed)
 
 
 class PeriodKey(Field):
     """A billing month, ``yyyy-MM``."""
 
-    def usable(self, typed: Column) -> Column:
+    def usable(self, typed: str) -> str:
         return text.PERIOD.readable(typed)
 
-    def normalise(self, typed: Column) -> Column:
+    def normalise(self, typed: str) -> str:
         return text.PERIOD.value(typed)
 
 
 class IdText(NumberKey):
     """A numeric business key that arrives as text."""
 
-    typed_type = "bigint"
+    typed_type = text.ID.data_type
 
-    def castable(self, raw: Column) -> Column:
-        return raw.isNull() | text.ID.readable(raw)
+    def castable(self) -> str:
+        return f"({self.name} IS NULL OR {text.ID.readable(self.name)})"
 
-    def cast(self, raw: Column) -> Column:
-        return text.ID.value(raw)
+    def cast(self) -> str:
+        return text.ID.value(self.name)
 
 
 class AmountText(Field):
@@ -100,11 +103,11 @@ class AmountText(Field):
 
     typed_type = text.AMOUNT.data_type
 
-    def castable(self, raw: Column) -> Column:
-        return raw.isNull() | text.AMOUNT.readable(raw)
+    def castable(self) -> str:
+        return f"({self.name} IS NULL OR {text.AMOUNT.readable(self.name)})"
 
-    def cast(self, raw: Column) -> Column:
-        return text.AMOUNT.value(raw)
+    def cast(self) -> str:
+        return text.AMOUNT.value(self.name)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -114,39 +117,40 @@ class Clock(Field, ABC):
     first_year: int
 
     @abstractmethod
-    def within(self, raw: Column, years: range) -> Column:
+    def within(self, years: range) -> str:
         """True if the raw value is a time in one of ``years``."""
 
-    def castable(self, raw: Column) -> Column:
-        return self.within(raw, years_from(self.first_year))
+    def castable(self) -> str:
+        return self.within(years_from(self.first_year))
 
-    def _flaw(self, raw: Column) -> Column:
-        return F.lit(OUT_OF_RANGE)
+    def _flaw(self) -> str:
+        return f"'{OUT_OF_RANGE}'"
 
 
 class Timestamp(Clock):
     """A time that arrives typed."""
 
-    def within(self, raw: Column, years: range) -> Column:
-        return in_years(F.year(raw), years)
+    def within(self, years: range) -> str:
+        start, stop = (f"TIMESTAMP_NTZ '{year:04}-01-01'" for year in (years.start, years.stop))
+        return f"({self.name} >= {start} AND {self.name} < {stop})"
 
 
 class TimeText(Clock):
     """A time that arrives as text."""
 
-    typed_type = "timestamp_ntz"
+    typed_type = text.TIME.data_type
 
-    def cast(self, raw: Column) -> Column:
-        return text.TIME.value(raw).cast(self.typed_type)
+    def cast(self) -> str:
+        return f"cast({text.TIME.value(self.name)} AS {self.typed_type})"
 
-    def within(self, raw: Column, years: range) -> Column:
-        # The leading digits turn away the rows of other years before anything is parsed.
-        year = F.substring(F.trim(raw), 1, 4)
-        wanted = year.between(f"{years.start:04}", f"{years.stop - 1:04}")
-        return wanted & text.TIME.readable(raw)
+    def within(self, years: range) -> str:
+        # Such text sorts by time, so the rows of other years are turned away without parsing.
+        trimmed = f"trim({self.name})"
+        wanted = f"{trimmed} >= '{years.start:04}-01' AND {trimmed} < '{years.stop - 1:04}-13'"
+        return f"({wanted} AND {text.TIME.readable(self.name)})"
 
-    def _flaw(self, raw: Column) -> Column:
-        return F.when(text.TIME.readable(raw), OUT_OF_RANGE).otherwise(UNREADABLE)
+    def _flaw(self) -> str:
+        return f"if({text.TIME.readable(self.name)}, '{OUT_OF_RANGE}', '{UNREADABLE}')"
 
 
 class DateText(TimeText):
@@ -161,15 +165,15 @@ class EpochMillis(Clock):
     typed_name = "time_stamp"
     typed_type = "timestamp_ntz"
 
-    def cast(self, raw: Column) -> Column:
+    def cast(self) -> str:
         # The clamp keeps a wild clock from overflowing, should Spark cast before it filters.
-        latest = F.lit(self._millis_before(MAXYEAR + 1) - 1)
-        clamped = F.least(F.greatest(raw, F.lit(0)), latest)
-        return from_epoch_seconds(F.call_function("div", clamped, F.lit(1000)))
+        millis = f"least(greatest({self.name}, 0), {self._millis_before(MAXYEAR + 1) - 1})"
+        return f"({EPOCH} + cast({millis} div 1000 AS INTERVAL SECOND))"
 
-    def within(self, raw: Column, years: range) -> Column:
+    def within(self, years: range) -> str:
         # Plain bounds on the raw number reach the Parquet reader and skip row groups.
-        return (raw >= self._millis_before(years.start)) & (raw < self._millis_before(years.stop))
+        start, stop = self._millis_before(years.start), self._millis_before(years.stop)
+        return f"({self.name} >= {start} AND {self.name} < {stop})"
 
     @staticmethod
     def _millis_before(year: int) -> int:

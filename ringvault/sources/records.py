@@ -13,7 +13,8 @@ from ringvault.functions.measures import newest_amount, newest_row, record_size
 BILL_KEY = ("user_id", "billing_period", "service", "tariff")
 TICKET_KEY = ("user_id", "service", "start_time")
 RECORD_KEY = ("user_id", "device_id", "time_stamp", "bytes_sent", "bytes_received")
-PROFILE = ("legal_type", "district", "billing_mode", "is_vip", "registered_at")
+ATTRIBUTES = ("legal_type", "district", "billing_mode", "is_vip")
+PROFILE = (*ATTRIBUTES, "registered_at")
 
 
 def current_bills(bills: DataFrame) -> DataFrame:
@@ -41,6 +42,5 @@ def traffic_records(traffic: DataFrame) -> DataFrame:
 
 def current_profiles(master: DataFrame, per: Sequence[str] = ("user_id",)) -> DataFrame:
     """Each user's latest master record; on ties the smallest values, an unknown flag last."""
-    attributes = [name for name in PROFILE if name != "registered_at"]
-    chosen = master.groupBy(*per).agg(newest_row("registered_at", *attributes).alias("profile"))
+    chosen = master.groupBy(*per).agg(newest_row("registered_at", *ATTRIBUTES).alias("profile"))
     return chosen.select(*per, *(f"profile.{name}" for name in PROFILE))

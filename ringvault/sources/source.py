@@ -1,14 +1,11 @@
 """A source system: how its raw rows become typed rows, sound rows or rejects."""
 
-import operator
-from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringvault.functions.clock import ALL_YEARS
+from ringvault.functions.clock import ALL_YEARS, years_from
 from ringvault.sources.fields import Clock, Field
 
 UNDATED = 0
@@ -49,18 +46,16 @@ class Source:
 
     def typed(self, raw: DataFrame, years: range = ALL_YEARS) -> DataFrame:
         """The castable raw rows dated in ``years``, cast. Keys stay as they came."""
-        clock = self.clock
-        dated = clock.within(F.col(clock.name), self.load_years(years))
-        others = (field.castable(F.col(field.name)) for field in self.fields if field != clock)
-        return raw.where(dated & _all(others)).select(
-            [field.cast(F.col(field.name)).alias(field.typed_name) for field in self.fields]
-        )
+        others = (field.castable() for field in self.fields if field != self.clock)
+        castable = " AND ".join([self._dated_in(years), *others])
+        casts = (f"{field.cast()} AS {field.typed_name}" for field in self.fields)
+        return raw.where(castable).selectExpr(*casts)
 
     def keyed(self, typed: DataFrame) -> DataFrame:
         """The typed rows that have all their business keys, with the keys in normal form."""
-        columns = {field: F.col(field.typed_name) for field in self.fields}
-        return typed.where(_all(field.usable(value) for field, value in columns.items())).select(
-            [field.normalise(value).alias(field.typed_name) for field, value in columns.items()]
+        usable = " AND ".join(field.usable(field.typed_name) for field in self.fields)
+        return typed.where(usable).selectExpr(
+            *(f"{field.normalise(field.typed_name)} AS {field.typed_name}" for field in self.fields)
         )
 
     def sound(self, raw: DataFrame, years: range = ALL_YEARS) -> DataFrame:
@@ -69,7 +64,7 @@ class Source:
 
     def is_sound(self) -> Column:
         """Whether the vault takes a raw row; never null."""
-        return _holds(_all(_passes(field, need_keys=True) for field in self.fields))
+        return F.expr(f"({' AND '.join(field.sound() for field in self.fields)}) IS TRUE")
 
     def rejects(
         self, raw: DataFrame, years: range = ALL_YEARS, *, need_keys: bool = True
@@ -80,35 +75,24 @@ class Source:
         ``batch_year`` is the row's year, or ``UNDATED``. Without ``need_keys`` only the
         demands of the typed layer count.
         """
-        time = F.col(self.clock.name)
-        dated = _holds(self.clock.castable(time))
-        fault = F.coalesce(*(_fault(field, need_keys) for field in self.fields))
+        checks = {field: field.sound() if need_keys else field.castable() for field in self.fields}
+        faults = " ".join(
+            f"WHEN {passes} IS NOT TRUE THEN array('{field.name}', {field.defect()})"
+            for field, passes in checks.items()
+        )
+        earlier, later = self._dated_in(range(years.start)), self._dated_in(years_from(years.stop))
+        year = f"if({self.clock.castable()}, year({self.clock.cast()}), {UNDATED})"
         return (
-            raw.where(self.clock.within(time, self.load_years(years)) | ~dated)
-            .withColumn("fault", fault)
-            .where(F.col("fault").isNotNull())
-            .select(
+            raw.where(f"({earlier} OR {later} OR {' AND '.join(checks.values())}) IS NOT TRUE")
+            .selectExpr("*", f"CASE {faults} END AS fault")
+            .selectExpr(
                 *self.raw_columns,
-                "fault.*",
-                F.when(dated, F.year(self.clock.cast(time))).otherwise(UNDATED).alias("batch_year"),
+                "fault[0] AS column_name",
+                "fault[1] AS defect",
+                f"{year} AS batch_year",
             )
         )
 
-
-def _passes(field: Field, need_keys: bool) -> Column:
-    raw = F.col(field.name)
-    return field.castable(raw) & field.usable(field.cast(raw)) if need_keys else field.castable(raw)
-
-
-def _fault(field: Field, need_keys: bool) -> Column:
-    defect = field.defect(F.col(field.name))
-    cause = F.struct(F.lit(field.name).alias("column_name"), defect.alias("defect"))
-    return F.when(~_holds(_passes(field, need_keys)), cause)
-
-
-def _holds(condition: Column) -> Column:
-    return F.coalesce(condition, F.lit(False))
-
-
-def _all(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions)
+    def _dated_in(self, years: range) -> str:
+        loaded = self.load_years(years)
+        return self.clock.within(loaded) if loaded else "false"

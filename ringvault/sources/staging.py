@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from ringvault.functions.clock import ALL_YEARS
+from ringvault.session import for_each
 from ringvault.sources.source import Source
 
 # Pairs of a delivered and a declared type between which Parquet reads without loss.
@@ -64,7 +65,7 @@ class Staging:
         return Delivery(source, table or source.table, self.raw(source, table))
 
     def deliveries(self, *sources: Source) -> list[Delivery]:
-        return [self.delivery(source) for source in sources]
+        return for_each(self.spark, self.delivery, sources)
 
     def _path(self, source: Source, table: str | None) -> str:
         return f"{self.folder}/{table or source.table}.parquet"

@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringvault.operators.frames import union_all
+from ringvault.session import Item, for_each
 from ringvault.storage.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -38,6 +41,19 @@ class ScratchTable:
         self.discard()
 
 
+def stacked_jobs(
+    spark: SparkSession, summarise: Callable[[Item], DataFrame], items: Iterable[Item]
+) -> DataFrame:
+    """The union of the items' summaries, each computed as a job of its own and side by side.
+
+    Adaptive execution plans a query anew after every stage, so one union of many plans with
+    many stages each would spend most of its time planning.
+    """
+    return union_all(
+        for_each(spark, lambda item: ScratchTable(summarise(item), "summary").rows, items)
+    )
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -53,7 +53,7 @@ class Warehouse:
         rows = self.spark.read.schema(table.schema).parquet(self.path(table))
         if slices is not None:
             rows = rows.where(F.col(table.sliced_by).isin(list(slices)))
-        return rows.select(*table.columns)
+        return rows.selectExpr(*table.columns)
 
     def slices(self, table: Table) -> list[str]:
         """The values of the slices ever written, as text and in text order."""

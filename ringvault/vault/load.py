@@ -3,11 +3,12 @@
 from collections.abc import Iterable
 from datetime import MAXYEAR
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringvault.functions.clock import as_years, in_years, new_years_day, years_from
+from ringvault.functions.clock import ALL_YEARS, as_years, in_years, last_full_year, new_years_day
 from ringvault.session import for_each, together
 from ringvault.sources.source import Source
 from ringvault.sources.staging import Delivery
@@ -23,15 +24,20 @@ class EarlierYearUnfinished(RuntimeError):
 
 
 def load_vault(
-    warehouse: Warehouse, deliveries: Iterable[Delivery], years: int | range | None = None
+    warehouse: Warehouse,
+    deliveries: Iterable[Delivery],
+    years: int | range = ALL_YEARS,
+    *,
+    rerun: bool = False,
 ) -> None:
-    """Load one year or consecutive years of the delivered sources.
+    """Load one year, consecutive years or all years of the delivered sources.
 
-    Without ``years``, each source carries on from its first unfinished year to the end of its
-    data, which is also how a stopped load is restarted. Any number of years takes one write
-    per table and leaves the same rows as loading them one after another.
+    Each source carries on from its first unfinished year, which is also how a stopped load is
+    restarted. With ``rerun``, finished years are loaded again, from what the deliveries now hold
+    for them. Any number of years takes one write per table and leaves the same rows as loading
+    them one after another.
     """
-    load = VaultLoad(warehouse, deliveries, years)
+    load = VaultLoad(warehouse, deliveries, years, rerun=rerun)
     load.begin()
     load.write_layers()
     load.write_keys()
@@ -39,11 +45,21 @@ def load_vault(
     load.finish()
 
 
+def next_year_due(warehouse: Warehouse, source: Source) -> int:
+    """The first year of the source that is not loaded."""
+    return Progress(warehouse, source.name).first_unfinished(source.clock.first_year)
+
+
 class VaultLoad:
     """The steps of one load, for schedulers that run them singly. Each can be repeated."""
 
     def __init__(
-        self, warehouse: Warehouse, deliveries: Iterable[Delivery], years: int | range | None = None
+        self,
+        warehouse: Warehouse,
+        deliveries: Iterable[Delivery],
+        years: int | range = ALL_YEARS,
+        *,
+        rerun: bool = False,
     ) -> None:
         self._warehouse = warehouse
         self._deliveries: dict[Source, Delivery] = {}
@@ -52,15 +68,16 @@ class VaultLoad:
             source = delivery.source
             if source in self._deliveries:
                 raise ValueError(f"two deliveries of {source.name}: join them with Delivery.plus")
-            wanted = years_from(self._next_year(source)) if years is None else as_years(years)
-            if source.load_years(wanted):
-                self._deliveries[source] = delivery
-                self._years[source] = source.load_years(wanted)
+            self._deliveries[source] = delivery
+            wanted = source.load_years(as_years(years))
+            first = wanted.start if rerun else max(wanted.start, next_year_due(warehouse, source))
+            if first < wanted.stop:
+                self._years[source] = range(first, wanted.stop)
 
     def begin(self) -> None:
         """Refuse to skip a year, since a satellite is compared with the loads before it."""
         for source, years in self._years.items():
-            if (due := self._next_year(source)) < years.start:
+            if (due := next_year_due(self._warehouse, source)) < years.start:
                 raise EarlierYearUnfinished(f"{source.name}: load {due} before {years.start}")
         for source, years in self._years.items():
             self._warehouse.recover(*tables_fed_by(source))
@@ -93,11 +110,16 @@ class VaultLoad:
         for_each(self._warehouse.spark, write, fed)
 
     def finish(self) -> None:
-        """Record the years as loaded; a load without a last year ends where its data does."""
-        slices = (self._warehouse.slices(layers.typed_table(source)) for source in self._years)
-        last_seen = max((int(year) for years in slices for year in years), default=0)
+        """Record the years as loaded.
+
+        A load without a last year ends with the last year that has rows and is over. Rows of the
+        current year, or from a clock that is far ahead, are stored but leave their year due.
+        """
+        slices = (self._warehouse.slices(layers.typed_table(source)) for source in self._deliveries)
+        with_rows = map(int, chain.from_iterable(slices))
+        last = max((year for year in with_rows if year <= last_full_year()), default=0)
         for source, years in self._years.items():
-            loaded = range(years.start, last_seen + 1) if MAXYEAR in years else years
+            loaded = range(years.start, last + 1) if MAXYEAR in years else years
             self._progress(source).mark_finished(loaded)
 
     def _type_and_hash(self, source: Source) -> None:
@@ -115,8 +137,5 @@ class VaultLoad:
         rows = self._warehouse.read(layers.hashed_table(source))
         return rows.where(in_years(F.year("load_date"), self._years[source]))
 
-    def _next_year(self, source: Source) -> int:
-        return self._progress(source).first_unfinished(source.clock.first_year)
-
     def _progress(self, source: Source) -> Progress:
         return Progress(self._warehouse, source.name)

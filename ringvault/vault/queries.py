@@ -175,6 +175,11 @@ def user_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
     return result(stored, "user_id", "snapshot_year", *point_in_time.POINTERS)
 
 
+def user_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The end-dated history of each user's master attributes, to join on any point in time."""
+    return profiles.profile_history(Staging(spark, folder).sound(MDM))
+
+
 def user_profile_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The profile table after merging the later master extract into the first."""
     staging, warehouse = Staging(spark, folder), Warehouse.in_scratch(spark)

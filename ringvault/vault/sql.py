@@ -198,6 +198,23 @@ POINT_IN_TIME = f"""
     FROM loads JOIN years ON year(load_date) <= snapshot_year
     GROUP BY ALL"""
 
+PROFILE_HISTORY = f"""
+    WITH registrations AS (
+        SELECT *, {_hash("legal_type, district, billing_mode, is_vip")} AS profile
+        FROM ({sources.SOUND_MASTER})
+        QUALIFY row_number() OVER (
+            PARTITION BY user_id, registered_at
+            ORDER BY legal_type, district, billing_mode, is_vip NULLS LAST) = 1
+    ), changes AS (
+        FROM registrations
+        QUALIFY profile IS DISTINCT FROM
+            lag(profile) OVER (PARTITION BY user_id ORDER BY registered_at)
+    )
+    SELECT user_id, row_number() OVER by_time AS version, legal_type, district, billing_mode,
+        is_vip, registered_at AS valid_from, lead(registered_at) OVER by_time AS valid_to
+    FROM changes
+    WINDOW by_time AS (PARTITION BY user_id ORDER BY registered_at)"""
+
 MERGED_PROFILES = f"""
     WITH earlier AS ({sources.CURRENT_PROFILES}), later AS ({sources.REFRESHED_PROFILES})
     SELECT *, 'unchanged' AS change FROM (FROM later INTERSECT FROM earlier)

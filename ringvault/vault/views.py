@@ -5,7 +5,7 @@ satellite rows straight from the staged tables, for questions that do not justif
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from ringvault.operators.changes import changed_rows
 from ringvault.sources.staging import Staging
 from ringvault.storage.warehouse import Warehouse
 from ringvault.vault.layers import stamped
-from ringvault.vault.model import HUB_USER, Hub, Link, Satellite
+from ringvault.vault.model import HUB_USER, STAMP, Hub, Link, Satellite
 
 
 class Vault(ABC):
@@ -65,18 +65,24 @@ class StoredVault(Vault):
         return (owner.pk,)
 
     def with_keys(self, rows: DataFrame, owner: Hub | Link, *hubs: Hub) -> DataFrame:
-        # No broadcast hints: Spark broadcasts the tables whose files are small, and splits
-        # the hot keys of the others.
         if isinstance(owner, Link):
-            rows = rows.join(self.warehouse.read(owner.table).select(*owner.hash_columns), owner.pk)
-        for hub in hubs:
-            rows = rows.join(self.warehouse.read(hub.table).select(hub.pk, hub.key), hub.pk)
-        return rows
+            keys = self._resolved(owner, hubs).drop(*STAMP)
+        elif hubs:
+            keys = self.warehouse.read(owner.table).drop(*STAMP)
+        else:
+            return rows
+        # No broadcast hints: Spark broadcasts the tables that it measures to be small, and
+        # splits the hot keys of the others.
+        return rows.join(keys, owner.pk)
 
     def relations(self, link: Link) -> DataFrame:
         """All rows of a link with the business keys of its hubs."""
+        return self._resolved(link, link.hubs)
+
+    def _resolved(self, link: Link, hubs: Iterable[Hub]) -> DataFrame:
+        """Hubs join the link before it meets a satellite, which is thus shuffled only once."""
         rows = self.warehouse.read(link.table)
-        for hub in link.hubs:
+        for hub in hubs:
             rows = self.with_keys(rows, hub, hub)
         return rows
 

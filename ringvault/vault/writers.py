@@ -57,32 +57,43 @@ class VaultWriter:
         # One date column per source keeps this a hash aggregation; a minimum of structs would sort.
         sources = self._sources_of(hub)
         sightings = union_all(
-            self.feeds[source].select(hub.key, "load_date", F.col("load_date").alias(source.name))
+            self.feeds[source].selectExpr(hub.key, "load_date", f"load_date AS {source.name}")
             for source in sources
         )
-        first_load = F.min("load_date")
-        first_source = F.coalesce(
-            *(F.when(F.min(source.name) == first_load, source.name) for source in sources)
+        first_source = " ".join(
+            f"WHEN min({source.name}) THEN '{source.name}'" for source in sources
         )
-        stamp = (first_load.alias("load_date"), first_source.alias("record_source"))
-        self._append_keys(hub, sightings.groupBy(hub.key).agg(*stamp))
+        stored = self._narrowed(self.warehouse.read(hub.table), sightings, [hub.key])
+        keys = (
+            union_all([sightings, stored.selectExpr(hub.key, "true AS is_stored")])
+            .groupBy(hub.key)
+            .agg(
+                F.expr("min(load_date) AS load_date"),
+                F.expr(f"CASE min(load_date) {first_source} END AS record_source"),
+                F.expr("count(is_stored) = 0 AS is_new"),
+            )
+        )
+        self.warehouse.append(hub.table, keys.where("is_new").withColumns(hub.hashes()))
 
     def _write_link(self, link: Link) -> None:
-        stamp = (F.min("load_date").alias("load_date"), F.lit(link.name).alias("record_source"))
-        self._append_keys(link, self.feeds[link.source].groupBy(*link.keys).agg(*stamp))
-
-    def _append_keys(self, owner: Hub | Link, keys: DataFrame) -> None:
         # Business keys are far narrower to read and shuffle than their hashes, so hash them last.
-        candidates, stored = keys.withColumns(owner.hashes()), self.warehouse.read(owner.table)
-        self.warehouse.append(owner.table, self._absent(candidates, stored, [owner.pk]))
+        relations = (
+            self.feeds[link.source]
+            .groupBy(*link.keys)
+            .agg(F.expr("min(load_date) AS load_date"))
+            .withColumns(link.hashes() | {"record_source": F.lit(link.name)})
+        )
+        new = self._absent(relations, self.warehouse.read(link.table), [link.pk])
+        self.warehouse.append(link.table, new)
 
     def _append_events(
         self, satellite: Satellite, offered: DataFrame, load_dates: Sequence[date]
     ) -> None:
         """A payload that holds its own time is a fact of its own: add it once, never remove it."""
+        identity, source = [satellite.pk, satellite.hashdiff], F.lit(satellite.source.name)
+        events = offered.dropDuplicates(identity).withColumn("record_source", source)
         stored = _of_loads(self.warehouse.read(satellite.table), load_dates)
-        new = self._absent(offered.distinct(), stored, [satellite.pk, satellite.hashdiff])
-        self.warehouse.append(satellite.table, new)
+        self.warehouse.append(satellite.table, self._absent(events, stored, identity))
 
     def _replace_loads(
         self, satellite: Satellite, offered: DataFrame, load_dates: Sequence[date]
@@ -103,11 +114,12 @@ class VaultWriter:
             )
             self.warehouse.replace(table, changed, loads)
 
-    def _absent(self, candidates: DataFrame, stored: DataFrame, identity: list[str]) -> DataFrame:
-        if self.trickle:
-            stored = stored.join(candidates, identity, "left_semi")
-        return candidates.join(stored, identity, "left_anti")
+    def _absent(self, offered: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+        return offered.join(self._narrowed(stored, offered, keys), keys, "left_anti")
+
+    def _narrowed(self, stored: DataFrame, offered: DataFrame, keys: list[str]) -> DataFrame:
+        return stored.join(offered, keys, "left_semi") if self.trickle else stored
 
 
 def _of_loads(rows: DataFrame, load_dates: Sequence[date]) -> DataFrame:
-    return rows.where(F.col("load_date").between(load_dates[0], load_dates[-1]))
+    return rows.where(f"load_date BETWEEN DATE '{load_dates[0]}' AND DATE '{load_dates[-1]}'")

@@ -1,4 +1,4 @@
-"""Holding a DataFrame to what DuckDB makes of the same staged tables."""
+"""Comparing results: with each other, and with what DuckDB makes of the same staged tables."""
 
 import math
 from collections.abc import Iterable
@@ -7,14 +7,9 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from ringvault.sources import catalog
-
-STAGED_TABLES = {
-    **{source.table: source for source in catalog.SOURCES},
-    catalog.RESENT_BILLS: catalog.BILLING,
-    catalog.LATE_PAYMENTS: catalog.PAYMENT,
-    catalog.MASTER_REFRESH: catalog.MDM,
-}
+from ringvault.session import for_each
+from ringvault.storage.warehouse import Table, Warehouse
+from tests.samples import STAGED_TABLES
 
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
@@ -34,6 +29,20 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def contents(warehouse: Warehouse, tables: Iterable[Table]) -> dict[str, list[tuple]]:
+    """The stored rows of each table."""
+
+    def read(table: Table) -> tuple[str, list[tuple]]:
+        return table.name, rows_of(warehouse.read(table))
+
+    return dict(for_each(warehouse.spark, read, tables))
+
+
+def data_files(warehouse: Warehouse, slices: str = "*") -> set[Path]:
+    """The files of the slices that match a pattern. A slice that is written again gets new ones."""
+    return set(Path(warehouse.root).glob(f"[!_]*/{slices}/*.parquet"))
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sort by all values but floats, which may differ in their last digits; nulls first."""
     return sorted(
