@@ -4,16 +4,20 @@ A change-only history skips a row if its payload occurs in the latest earlier lo
 anything for its key. Each load thus depends on the one before, which suggests one job per load.
 But a payload's fate depends only on its *pattern*, the set of loads that offer it, and on the
 other patterns of its key. A key has at most 2^loads patterns however many rows or payloads it
-has, so the loads are replayed on the patterns alone and the verdict is joined back.
+has, so the loads are replayed on the patterns alone.
+
+Ordinary keys get their patterns from windows, which takes a single shuffle. Hot keys get them
+from aggregations and joins, which takes several, but never brings a key's rows into one task.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringvault.operators.frames import union_all
 from ringvault.operators.joins import splittable_join
+from ringvault.operators.skew import hot_key_condition, sampled
 
 _REPLAY_STATE = (
     "struct<held array<array<date>>, skips array<struct<loads array<date>, load_date date>>>"
@@ -25,43 +29,73 @@ def changed_rows(
     keys: Sequence[str],
     payload: Sequence[str],
     history: DataFrame | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """The distinct ``offered`` rows that their loads store, taken in order of ``load_date``.
 
     ``history`` holds the rows stored by loads earlier than all offered ones. Null equals null.
+    Callers that can draw ``sampled`` rows more cheaply than from ``offered`` may pass them.
     """
-    unchanged = _unchanged(_patterns(offered, keys, payload, history), keys)
-    identity = [*keys, *payload, "load_date"]
-    return splittable_join(offered.distinct(), unchanged, identity, "left_anti")
+    stored = offered.limit(0) if history is None else history
+    sightings = union_all([offered, stored.selectExpr(*keys, *payload, "load_date AS stored_on")])
+    hot = hot_key_condition(sampled(sightings) if sample is None else sample, keys)
+    if hot is None:
+        return _changed_by_windows(sightings, keys, payload)
+    ordinary = _changed_by_windows(sightings.where(~hot), keys, payload)
+    return ordinary.unionByName(_changed_by_joins(sightings.where(hot), keys, payload))
 
 
-def _patterns(
-    offered: DataFrame, keys: Sequence[str], payload: Sequence[str], history: DataFrame | None
+def _changed_by_windows(
+    sightings: DataFrame, keys: Sequence[str], payload: Sequence[str]
 ) -> DataFrame:
-    """Per key and payload, ``loads``: those that offer it and the last one that stored it."""
-    sightings = offered.select(*keys, *payload, "load_date")
-    loads = F.collect_set("load_date")
-    if history is not None:
-        stored = history.select(*keys, *payload, F.col("load_date").alias("stored_on"))
-        sightings = union_all([sightings, stored])
-        loads = F.array_compact(F.array_append(loads, F.max("stored_on")))
-    return sightings.groupBy(*keys, *payload).agg(F.sort_array(loads).alias("loads"))
-
-
-def _unchanged(patterns: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key, payload and ``load_date`` of every offer that is skipped."""
+    same_payload = Window.partitionBy(*keys, *payload)
+    by_payload = Window.partitionBy(*keys).orderBy(*payload)
+    same_key = by_payload.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    loads = _pattern(
+        F.collect_set("load_date").over(same_payload), F.max("stored_on").over(same_payload)
+    )
+    # Only a key's first row replays its loads; the next window hands the outcome to the others.
+    patterns = F.when(F.row_number().over(by_payload) == 1, F.collect_set("loads").over(same_key))
+    skips = F.when(F.exists("patterns", _recurs), _replay(F.col("patterns")))
+    skipped = F.array_contains(F.first(skips).over(same_key), F.struct("loads", "load_date"))
+    return (
+        sightings.repartition(*keys)
+        .distinct()
+        .withColumn("loads", loads)
+        .withColumn("patterns", patterns)
+        .withColumn("skipped", skipped)
+        .where("stored_on IS NULL AND skipped IS NOT TRUE")
+        .drop("stored_on", "loads", "patterns", "skipped")
+    )
 
-    def recurs(loads: Column) -> Column:
-        return F.size(loads) > 1
 
+def _changed_by_joins(
+    sightings: DataFrame, keys: Sequence[str], payload: Sequence[str]
+) -> DataFrame:
+    payloads = sightings.groupBy(*keys, *payload).agg(
+        _pattern(F.collect_set("load_date"), F.max("stored_on")).alias("loads")
+    )
     skips = (
-        patterns.groupBy(*keys)
+        payloads.groupBy(*keys)
         .agg(F.collect_set("loads").alias("patterns"))
-        .where(F.exists("patterns", recurs))
         .select(*keys, F.inline(_replay(F.col("patterns"))))
     )
-    recurring = patterns.where(recurs(F.col("loads")))
-    return splittable_join(recurring, skips, [*keys, "loads"]).drop("loads")
+    skipped = splittable_join(payloads.where(_recurs(F.col("loads"))), skips, [*keys, "loads"])
+    offered = sightings.where(F.isnull("stored_on")).drop("stored_on").distinct()
+    return splittable_join(offered, skipped, [*keys, *payload, "load_date"], "left_anti")
+
+
+def _pattern(offered_on: Column, last_stored_on: Column) -> Column:
+    """The loads that offer a payload, after the last one that stored it if there is one."""
+    return F.sort_array(
+        F.when(last_stored_on.isNull(), offered_on).otherwise(
+            F.concat(offered_on, F.array(last_stored_on))
+        )
+    )
+
+
+def _recurs(pattern: Column) -> Column:
+    return F.size(pattern) > 1
 
 
 def _replay(patterns: Column) -> Column:

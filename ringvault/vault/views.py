@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ringvault.functions.clock import ALL_YEARS, in_years
 from ringvault.operators.changes import changed_rows
+from ringvault.operators.skew import sampled
 from ringvault.sources.staging import Staging
 from ringvault.storage.warehouse import Warehouse
 from ringvault.vault.layers import stamped
@@ -94,11 +95,12 @@ class VirtualVault(Vault):
     staging: Staging
 
     def satellite(self, satellite: Satellite, load_years: Collection[int] = ALL_YEARS) -> DataFrame:
+        raw = self.staging.raw(satellite.source)
         if satellite.payload_can_recur:
-            offered = self._offered(satellite, ALL_YEARS)
-            rows = changed_rows(offered, satellite.parent.keys, satellite.payload)
+            offered, sample = _offered(satellite, raw), _offered(satellite, sampled(raw))
+            rows = changed_rows(offered, satellite.parent.keys, satellite.payload, sample=sample)
         else:
-            rows = self._offered(satellite, range(min(load_years), max(load_years) + 1)).distinct()
+            rows = _offered(satellite, raw, range(min(load_years), max(load_years) + 1)).distinct()
         return rows.where(in_years(F.year("load_date"), load_years))
 
     def identity(self, owner: Hub | Link) -> tuple[str, ...]:
@@ -107,8 +109,7 @@ class VirtualVault(Vault):
     def with_keys(self, rows: DataFrame, owner: Hub | Link, *hubs: Hub) -> DataFrame:
         return rows
 
-    def _offered(self, satellite: Satellite, years: range) -> DataFrame:
-        rows = stamped(satellite.source, self.staging.sound(satellite.source, years))
-        return rows.select(
-            *satellite.parent.keys, *satellite.payload, "effective_from", "load_date"
-        )
+
+def _offered(satellite: Satellite, raw: DataFrame, years: range = ALL_YEARS) -> DataFrame:
+    rows = stamped(satellite.source, satellite.source.sound(raw, years))
+    return rows.select(*satellite.parent.keys, *satellite.payload, "effective_from", "load_date")

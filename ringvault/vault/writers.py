@@ -108,12 +108,18 @@ class VaultWriter:
         other_loads = sorted(stored_loads.difference(load_dates))
         for _, group in groupby(load_dates, key=lambda day: bisect(other_loads, day)):
             loads = list(group)
-            history = self.warehouse.read(table).where(F.col("load_date") < loads[0])
+            history = self._history_before(satellite, loads[0])
             changed = changed_rows(
                 _of_loads(offered, loads), [satellite.pk], [satellite.hashdiff], history
             )
             self.warehouse.replace(table, changed, loads)
 
+    def _history_before(self, satellite: Satellite, load_date: date) -> DataFrame:
+        stored = self.warehouse.read(satellite.table).where(f"load_date < DATE '{load_date}'")
+        history = stored.selectExpr(satellite.pk, satellite.hashdiff, "load_date")
+        # A hub satellite repeats each payload for every sighting; a link satellite hardly does.
+        return history.distinct() if isinstance(satellite.parent, Hub) else history
+
     def _absent(self, offered: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
         return offered.join(self._narrowed(stored, offered, keys), keys, "left_anti")
 

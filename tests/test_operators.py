@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ringvault.operators import skew
 from ringvault.operators.changes import changed_rows
 from ringvault.operators.components import component_roots
 from ringvault.operators.joins import marked, splittable_join
@@ -35,6 +36,12 @@ def frame(spark):
     return build
 
 
+@pytest.fixture(params=[1, 100, 10**9], ids=["all keys hot", "one key hot", "no key hot"])
+def hot_key_rows(request, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", request.param)
+
+
 def skewed_key(draw, keys=6):
     return max(0, draw.randrange(-keys, keys))
 
@@ -53,26 +60,31 @@ def load_one_by_one(offered):
     return stored
 
 
-@pytest.mark.parametrize(
-    ("offers", "stored"),
-    [
-        ("A A", "A -"),
-        ("A B A", "A B A"),
-        ("AB A", "AB -"),
-        ("A AB AB", "A B A"),
-        ("A - A", "A - -"),
-        ("AB A B C B", "AB - - C B"),
-    ],
-)
-def test_a_load_is_compared_with_all_of_the_latest_load_that_stored_anything(frame, offers, stored):
-    def rows(loads):
-        dated = enumerate(loads.split(), 2013)
-        return [(1, date(year, 1, 1), value) for year, load in dated for value in load.strip("-")]
+@pytest.mark.usefixtures("hot_key_rows")
+def test_a_load_is_compared_with_all_of_the_latest_load_that_stored_anything(frame):
+    # The payloads that successive loads offer for a key, and those that they store.
+    cases = {
+        "A A": "A -",
+        "A B A": "A B A",
+        "AB A": "AB -",
+        "A AB AB": "A B A",
+        "A - A": "A - -",
+        "AB A B C B": "AB - - C B",
+    }
+
+    def rows(histories):
+        return [
+            (key, date(year, 1, 1), value)
+            for key, loads in enumerate(histories)
+            for year, load in enumerate(loads.split(), 2013)
+            for value in load.strip("-")
+        ]
 
-    offered = frame(rows(offers), "key load_date value")
-    assert rows_of(changed_rows(offered, ["key"], ["value"])) == rows(stored)
+    offered = frame(rows(cases), "key load_date value")
+    assert rows_of(changed_rows(offered, ["key"], ["value"])) == rows(cases.values())
 
 
+@pytest.mark.usefixtures("hot_key_rows")
 @pytest.mark.parametrize("loads_stored_before", [0, 30])
 def test_changes_of_many_loads_in_one_pass(frame, draw, loads_stored_before):
     loads = [date(2013 + year, 1, 1) for year in range(70)]
