@@ -1,6 +1,7 @@
 """The command line: one command for each job that a scheduler or an operator starts."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -19,15 +20,17 @@ from ringvault.quality import queries as quality_queries
 from ringvault.quality.audit import audit
 from ringvault.quality.reconciliation import reconcile
 from ringvault.session import build_session
-from ringvault.sources.catalog import BILLING, PAYMENT, SOURCES
+from ringvault.sources.catalog import BILLING, LATER_DELIVERIES, PAYMENT, SOURCES
 from ringvault.sources.staging import Delivery, Staging
 from ringvault.storage.warehouse import Warehouse
 from ringvault.streaming.bills import LATEST_BILLS, SETTLEMENTS
 from ringvault.streaming.traffic import DAILY_TOTALS, TRAFFIC_VAULT
-from ringvault.vault import compaction, erasure
+from ringvault.vault import compaction, erasure, layers
 from ringvault.vault import queries as vault_queries
 from ringvault.vault.load import load_vault, next_year_due
 from ringvault.vault.model import SAT_DEVICE, SAT_USER
+from ringvault.vault.point_in_time import USER_POINT_IN_TIME
+from ringvault.vault.profiles import USER_PROFILE
 
 _QUERY_MODULES = (
     vault_queries,
@@ -60,6 +63,8 @@ Command = Callable[[SparkSession, Namespace], int | None]
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ringvault").setLevel(logging.INFO)
     return args.command(SparkSession.getActiveSession() or build_session(), args) or 0
 
 
@@ -102,8 +107,18 @@ def _redeliver(spark: SparkSession, args: Namespace) -> None:
 
 
 def _erase(spark: SparkSession, args: Namespace) -> None:
-    """Remove users from every vault table that is keyed by user."""
-    _show(erasure.erase_users(Warehouse(spark, args.warehouse), spark.read.parquet(args.users)))
+    """Remove users from the vault, its layers and the tables derived from them."""
+    kinds = (layers.quarantine_table, layers.typed_table, layers.hashed_table)
+    others = [
+        *(table(source) for table in kinds for source in SOURCES),
+        *(layers.quarantine_table(source, name) for name, source in LATER_DELIVERIES.items()),
+        *(table for job in _STREAMS.values() for table in job.all_tables),
+        USER_PROFILE,
+        USER_POINT_IN_TIME,
+    ]
+    warehouse = Warehouse(spark, args.warehouse)
+    written = [table for table in others if warehouse.holds(table)]
+    _show(erasure.erase_users(warehouse, spark.read.parquet(args.users), written))
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:

@@ -17,6 +17,8 @@ SETTINGS = {
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which hides a hot key from
     # the skew join unless outsized blocks are recorded exactly.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Rows are hashed after their shuffle, so even a small partition is worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A yearly run uses some 400 generated classes, and every further year the same again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # The library ships no code to executors, so sessions need no class loaders of their own,

@@ -90,3 +90,4 @@ SOURCES = (BILLING, ISSUE, MDM, PAYMENT, TRAFFIC)
 RESENT_BILLS = "stg_billing_resent"
 LATE_PAYMENTS = "stg_payment_late"
 MASTER_REFRESH = "mdm_user_refresh"
+LATER_DELIVERIES = {RESENT_BILLS: BILLING, LATE_PAYMENTS: PAYMENT, MASTER_REFRESH: MDM}

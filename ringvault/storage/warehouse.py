@@ -1,10 +1,11 @@
 """A folder of Parquet tables, and the three ways in which jobs write them."""
 
 import json
+import logging
 import secrets
 import uuid
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from ringvault.storage.files import Files
 from ringvault.storage.scratch import scratch_folder
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -45,9 +48,13 @@ class Warehouse:
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
+    def holds(self, table: Table) -> bool:
+        """Whether the table was ever written."""
+        return self.files.exists(self.path(table))
+
     def read(self, table: Table, slices: Iterable | None = None) -> DataFrame:
         """The stored rows, of all slices or the given ones. An unwritten table is empty."""
-        if not self.files.exists(self.path(table)):
+        if not self.holds(table):
             nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         rows = self.spark.read.schema(table.schema).parquet(self.path(table))
@@ -100,19 +107,24 @@ class Warehouse:
             self.files.remove(f"{self.root}/{folder}")
             raise
         slices = None if slices is None else [str(value) for value in slices]
-        note = {"table": asdict(table), "folder": folder, "slices": slices}
+        note = {"columns": table.columns, "folder": folder, "slices": slices}
         self.files.write_text(self._note_path(table.name), json.dumps(note) + "\n")
         self._finish_rewrite(table, folder, slices)
         self.files.remove(f"{self.root}/{folder}")
 
     def recover(self, *tables: Table) -> None:
-        """Finish the rewrites of these tables that a stopped job left. Writers call this first."""
+        """Finish the rewrites of these tables that a stopped job left. Writers call this first.
+
+        The stopped job's saved rows stay under ``_rewritten`` until an operator removes them.
+        """
         for table in tables:
             path = self._note_path(table.name)
             text = self.files.read_text(path) if self.files.exists(path) else ""
             if text.endswith("\n"):
                 note = json.loads(text)
-                self._finish_rewrite(Table(**note["table"]), note["folder"], note["slices"])
+                _log.warning("finishing an interrupted rewrite of %s", self.path(table))
+                as_saved = Table(table.name, note["columns"], table.sliced_by)
+                self._finish_rewrite(as_saved, note["folder"], note["slices"])
 
     def _finish_rewrite(self, table: Table, folder: str, slices: list[str] | None) -> None:
         saved = self.spark.read.schema(table.schema).parquet(f"{self.root}/{folder}/{table.name}")

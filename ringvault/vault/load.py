@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 
 from ringvault.functions.clock import ALL_YEARS, as_years, in_years, last_full_year, new_years_day
 from ringvault.session import for_each, together
+from ringvault.sources.catalog import SOURCES
 from ringvault.sources.source import Source
 from ringvault.sources.staging import Delivery
 from ringvault.storage.warehouse import Warehouse
 from ringvault.vault import layers
 from ringvault.vault.model import SATELLITES, Satellite, tables_fed_by
-from ringvault.vault.progress import Progress
+from ringvault.vault.progress import Progress, State
 from ringvault.vault.writers import VaultWriter
 
 
-class EarlierYearUnfinished(RuntimeError):
-    """A year was asked for while an earlier year of the same source is not loaded."""
+class UnfinishedLoad(RuntimeError):
+    """A job was asked for that depends on a year which is not, or only partly, loaded."""
 
 
 def load_vault(
@@ -50,6 +51,14 @@ def next_year_due(warehouse: Warehouse, source: Source) -> int:
     return Progress(warehouse, source.name).first_unfinished(source.clock.first_year)
 
 
+def require_finished_loads(warehouse: Warehouse, up_to: int = MAXYEAR) -> None:
+    """Raise if the load of a year ``up_to`` the given one is running or has stopped midway."""
+    for source in SOURCES:
+        started = Progress(warehouse, source.name).years(State.STARTED)
+        if started and min(started) <= up_to:
+            raise UnfinishedLoad(f"{source.name}: finish the load of {min(started)} first")
+
+
 class VaultLoad:
     """The steps of one load, for schedulers that run them singly. Each can be repeated."""
 
@@ -78,10 +87,10 @@ class VaultLoad:
         """Refuse to skip a year, since a satellite is compared with the loads before it."""
         for source, years in self._years.items():
             if (due := next_year_due(self._warehouse, source)) < years.start:
-                raise EarlierYearUnfinished(f"{source.name}: load {due} before {years.start}")
+                raise UnfinishedLoad(f"{source.name}: load {due} before {years.start}")
         for source, years in self._years.items():
             self._warehouse.recover(*tables_fed_by(source))
-            self._progress(source).mark_started(years)
+            self._progress(source).mark(years, State.STARTED)
 
     def write_layers(self) -> None:
         """Replace the years' slices of the quarantine, the typed table and the hashed table."""
@@ -119,8 +128,9 @@ class VaultLoad:
         with_rows = map(int, chain.from_iterable(slices))
         last = max((year for year in with_rows if year <= last_full_year()), default=0)
         for source, years in self._years.items():
-            loaded = range(years.start, last + 1) if MAXYEAR in years else years
-            self._progress(source).mark_finished(loaded)
+            due = max(years.start, last + 1) if MAXYEAR in years else years.stop
+            self._progress(source).mark(range(years.start, due), State.FINISHED)
+            self._progress(source).mark(range(due, years.stop), State.DUE)
 
     def _type_and_hash(self, source: Source) -> None:
         years = self._years[source]

@@ -1,43 +1,46 @@
 """Which years a job has finished, kept beside the tables where any process finds it."""
 
+import logging
+from enum import StrEnum, auto
 from itertools import count
 
 from ringvault.storage.warehouse import Warehouse
 
-_STARTED = "started"
-_FINISHED = "finished"
+_log = logging.getLogger(__name__)
+
+
+class State(StrEnum):
+    DUE = auto()
+    STARTED = auto()
+    FINISHED = auto()
 
 
 class Progress:
-    """A numbered list of empty marker files, each naming years that were started or finished.
+    """A numbered list of empty marker files, each naming some years and their new state.
 
-    Markers are only ever added, so a stop cannot damage the list. A year counts as finished
-    if the last marker that names it says so; starting a rerun takes that back.
+    Markers are only ever added, so a stop cannot damage the list. A year is in the state of the
+    last marker that names it, and due if none does.
     """
 
     def __init__(self, warehouse: Warehouse, job: str) -> None:
         self._files = warehouse.files
+        self._job = job
         self._folder = f"{warehouse.root}/_progress/{job}"
 
-    def mark_started(self, years: range) -> None:
-        self._mark(_STARTED, years)
-
-    def mark_finished(self, years: range) -> None:
-        self._mark(_FINISHED, years)
+    def mark(self, years: range, state: State) -> None:
+        if years:
+            number = len(self._files.names(self._folder)) + 1
+            self._files.write_text(f"{self._folder}/{number:08}_{state}_{years[0]}_{years[-1]}")
+            _log.info("%s: years %d to %d %s", self._job, years[0], years[-1], state)
 
-    def finished_years(self) -> set[int]:
-        finished: set[int] = set()
+    def years(self, state: State) -> set[int]:
+        """The years that were last marked with ``state``."""
+        states: dict[int, str] = {}
         for marker in self._files.names(self._folder):
-            _, state, first, last = marker.split("_")
-            years = range(int(first), int(last) + 1)
-            finished = finished.union(years) if state == _FINISHED else finished.difference(years)
-        return finished
+            _, marked, first, last = marker.split("_")
+            states |= dict.fromkeys(range(int(first), int(last) + 1), marked)
+        return {year for year, marked in states.items() if marked == state}
 
     def first_unfinished(self, first_year: int) -> int:
-        finished = self.finished_years()
+        finished = self.years(State.FINISHED)
         return next(year for year in count(first_year) if year not in finished)
-
-    def _mark(self, state: str, years: range) -> None:
-        if years:
-            number = len(self._files.names(self._folder)) + 1
-            self._files.write_text(f"{self._folder}/{number:08}_{state}_{years[0]}_{years[-1]}")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ringvault.operators.changes import changed_rows
 from ringvault.operators.frames import union_all
+from ringvault.operators.joins import splittable_join
+from ringvault.operators.skew import sampled
 from ringvault.session import for_each
 from ringvault.sources.source import Source
 from ringvault.storage.warehouse import Warehouse
@@ -108,23 +110,29 @@ class VaultWriter:
         other_loads = sorted(stored_loads.difference(load_dates))
         for _, group in groupby(load_dates, key=lambda day: bisect(other_loads, day)):
             loads = list(group)
-            history = self._history_before(satellite, loads[0])
-            changed = changed_rows(
-                _of_loads(offered, loads), [satellite.pk], [satellite.hashdiff], history
-            )
+            history = self.warehouse.read(table).where(f"load_date < DATE '{loads[0]}'")
+            changed = _changes(satellite, _of_loads(offered, loads), history)
             self.warehouse.replace(table, changed, loads)
 
-    def _history_before(self, satellite: Satellite, load_date: date) -> DataFrame:
-        stored = self.warehouse.read(satellite.table).where(f"load_date < DATE '{load_date}'")
-        history = stored.selectExpr(satellite.pk, satellite.hashdiff, "load_date")
-        # A hub satellite repeats each payload for every sighting; a link satellite hardly does.
-        return history.distinct() if isinstance(satellite.parent, Hub) else history
-
     def _absent(self, offered: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
         return offered.join(self._narrowed(stored, offered, keys), keys, "left_anti")
 
     def _narrowed(self, stored: DataFrame, offered: DataFrame, keys: list[str]) -> DataFrame:
-        return stored.join(offered, keys, "left_semi") if self.trickle else stored
+        if not self.trickle:
+            return stored
+        return stored.join(offered.select(*keys).distinct(), keys, "left_semi")
+
+
+def _changes(satellite: Satellite, offered: DataFrame, history: DataFrame) -> DataFrame:
+    key, payload = [satellite.pk], [satellite.hashdiff]
+    sample = sampled(offered.unionByName(history))
+    # Most of a history is of no account: that of a hub repeats each payload for every sighting,
+    # and that of a link is about periods which no later load mentions again.
+    if isinstance(satellite.parent, Hub):
+        history = history.select(*key, *payload, "load_date").distinct()
+    else:
+        history = splittable_join(history, offered.select(*key).distinct(), key, "left_semi")
+    return changed_rows(offered, key, payload, history, sample)
 
 
 def _of_loads(rows: DataFrame, load_dates: Sequence[date]) -> DataFrame:

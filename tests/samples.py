@@ -10,12 +10,7 @@ import pyarrow.parquet as pq
 from ringvault.sources import catalog
 from ringvault.sources.source import Source
 
-STAGED_TABLES = {
-    **{source.table: source for source in catalog.SOURCES},
-    catalog.RESENT_BILLS: catalog.BILLING,
-    catalog.LATE_PAYMENTS: catalog.PAYMENT,
-    catalog.MASTER_REFRESH: catalog.MDM,
-}
+STAGED_TABLES = {source.table: source for source in catalog.SOURCES} | catalog.LATER_DELIVERIES
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

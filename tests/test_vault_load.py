@@ -8,7 +8,7 @@ from ringvault.sources.catalog import BILLING, ISSUE, MDM, PAYMENT, RESENT_BILLS
 from ringvault.sources.staging import Staging
 from ringvault.storage.warehouse import Warehouse
 from ringvault.vault import layers
-from ringvault.vault.load import EarlierYearUnfinished, load_vault, next_year_due
+from ringvault.vault.load import UnfinishedLoad, load_vault, next_year_due
 from ringvault.vault.model import HUB_USER, SAT_ISSUE, SAT_MDM, tables_fed_by
 from tests.compare import contents, data_files, rows_of
 from tests.samples import bill, profile, ticket
@@ -62,7 +62,7 @@ def test_a_restart_finishes_a_stopped_load(spark, warehouse, payments, loaded_in
 def test_a_year_waits_for_the_one_before(warehouse, stage):
     registrations = [profile(f"{year}-06-01") for year in (2010, 2011, 2012)]
     master = stage(mdm_user=registrations).deliveries(MDM)
-    with pytest.raises(EarlierYearUnfinished, match="load 2010 before 2011"):
+    with pytest.raises(UnfinishedLoad, match="load 2010 before 2011"):
         load_vault(warehouse, master, 2011)
 
     load_vault(warehouse, master, 2010)
@@ -70,7 +70,7 @@ def test_a_year_waits_for_the_one_before(warehouse, stage):
     with stop_at(warehouse, "link_mdm"):
         load_vault(warehouse, master, 2011)
     assert warehouse.read(SAT_MDM.table).count() == 1
-    with pytest.raises(EarlierYearUnfinished, match="load 2011 before 2012"):
+    with pytest.raises(UnfinishedLoad, match="load 2011 before 2012"):
         load_vault(warehouse, master, 2012)
 
     load_vault(warehouse, master)

@@ -16,7 +16,8 @@ from ringvault.sources.catalog import BILLING, LATE_PAYMENTS, MDM, PAYMENT, RESE
 from ringvault.storage.warehouse import Warehouse
 from ringvault.vault import compaction, model
 from ringvault.vault.erasure import erase_users
-from ringvault.vault.load import EarlierYearUnfinished, load_vault
+from ringvault.vault.load import UnfinishedLoad, load_vault
+from ringvault.vault.profiles import fill_profiles
 from ringvault.vault.views import StoredVault, VirtualVault
 from tests.compare import contents, data_files, rows_of
 from tests.samples import bill, moment, payment, profile, record, ticket
@@ -39,7 +40,12 @@ TABLES = {
     ],
     "stg_payment": [payment("2013-02-05", "7"), payment("2014-02-05", "5", user_id=2)],
     "stg_traffic": [record("2013-01-10"), record("2013-01-11"), record("2014-01-10", user_id=2)],
-    "stg_issue": [ticket(), ticket(end="2013-01-16")],
+    "stg_issue": [
+        ticket(),
+        ticket(end="2013-01-16"),
+        ticket(user_id=" 01", service=""),
+        ticket(user_id="guest"),
+    ],
     "stg_payment_late": [payment("2014-04-01", "4", pay_doc_num=2), payment("2013-02-05", "7")],
     "stg_billing_resent": [bill("2014-03-01", "12"), bill("2014-04-01", "10")],
 }
@@ -95,6 +101,13 @@ def test_publishing_again_after_a_stop_changes_nothing_and_leaves_nothing_behind
     assert set(shared.iterdir()) == leftovers
 
 
+def test_a_half_loaded_vault_is_not_published(built, staging):
+    with stop_at(built, "typed_billing"):
+        load_vault(built, staging.deliveries(BILLING), 2014, rerun=True)
+    with pytest.raises(UnfinishedLoad, match="billing: finish the load of 2014"):
+        star.publish(built, 2013)
+
+
 def test_a_year_can_be_published_as_it_was_known_at_its_end(built):
     star.publish(built, 2013, as_of=2013)
     assert report(built) == [(2013, "NORTH", 7, 10, 2, 6), *REPORT[1:]]
@@ -109,7 +122,7 @@ def test_a_yearly_run_carries_on_from_a_backfill(built, stage):
         ],
     ).deliveries(*SOURCES)
     files, members = data_files(built), rows_of(star.read_dimensions(built))
-    with pytest.raises(EarlierYearUnfinished):
+    with pytest.raises(UnfinishedLoad):
         yearly.run_year(built, deliveries, 2016)
     with pytest.raises(ValueError, match="missing: billing"):
         yearly.run_year(built, deliveries[1:], 2015)
@@ -183,6 +196,23 @@ def test_a_stopped_erasure_leaves_no_orphans_and_a_restart_finishes_it(spark, bu
     assert contents(built, shared) == before
 
 
+def test_the_erase_command_also_clears_layers_and_keeps_compacted_counts(
+    spark, built, staging, tmp_path, capsys
+):
+    compaction.compact(built, model.SAT_USER)
+    fill_profiles(built, staging.sound(MDM))
+    spark.range(1, 2).toDF("user_id").write.parquet(str(tmp_path / "users"))
+    cli.main(["erase", f"--warehouse={built.root}", str(tmp_path / "users")])
+
+    assert set(capsys.readouterr().out.splitlines()) >= {
+        "typed_billing\t4\t2\t2",
+        "hashed_issue\t2\t2\t0",
+        "quarantine_stg_issue\t2\t1\t1",
+        "user_profile\t2\t1\t1",
+    }
+    assert rows_of(built.read(compaction.compact_table(model.SAT_USER)), "rows_merged") == [(1,)]
+
+
 def test_compaction_survives_a_stop_and_later_loads_find_the_same_changes(built, stage):
     satellite = model.SAT_DEVICE
     with stop_at(built, "sat_device"):
