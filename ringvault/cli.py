@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -21,13 +22,13 @@ from ringvault.quality.audit import audit
 from ringvault.quality.reconciliation import reconcile
 from ringvault.session import build_session
 from ringvault.sources.catalog import BILLING, LATER_DELIVERIES, PAYMENT, SOURCES
-from ringvault.sources.staging import Delivery, Staging
+from ringvault.sources.staging import Delivery, SchemaMismatch, Staging
 from ringvault.storage.warehouse import Warehouse
 from ringvault.streaming.bills import LATEST_BILLS, SETTLEMENTS
 from ringvault.streaming.traffic import DAILY_TOTALS, TRAFFIC_VAULT
 from ringvault.vault import compaction, erasure, layers
 from ringvault.vault import queries as vault_queries
-from ringvault.vault.load import load_vault, next_year_due
+from ringvault.vault.load import UnfinishedLoad, load_vault, next_year_due
 from ringvault.vault.model import SAT_DEVICE, SAT_USER
 from ringvault.vault.point_in_time import USER_POINT_IN_TIME
 from ringvault.vault.profiles import USER_PROFILE
@@ -65,7 +66,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ringvault").setLevel(logging.INFO)
-    return args.command(SparkSession.getActiveSession() or build_session(), args) or 0
+    try:
+        return args.command(SparkSession.getActiveSession() or build_session(), args) or 0
+    except (SchemaMismatch, UnfinishedLoad) as refusal:
+        print(f"refused: {refusal}", file=sys.stderr)
+        return 1
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:

@@ -38,7 +38,7 @@ def segment_users(vault: Vault, segments: int = 5) -> DataFrame:
 
 
 def clustered(
-    rows: DataFrame, features: Sequence[str], segments: int, attempts: int = 8
+    rows: DataFrame, features: Sequence[str], segments: int, attempts: int = 4
 ) -> DataFrame:
     """Add ``segment``, by k-means on the standardised features.
 

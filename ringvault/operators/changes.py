@@ -56,14 +56,14 @@ def _changed_by_windows(
     )
     # Only a key's first row replays its loads; the next window hands the outcome to the others.
     patterns = F.when(F.row_number().over(by_payload) == 1, F.collect_set("loads").over(same_key))
-    skips = F.when(F.exists("patterns", _recurs), _replay(F.col("patterns")))
-    skipped = F.array_contains(F.first(skips).over(same_key), F.struct("loads", "load_date"))
+    outcome = F.when(F.exists("patterns", _recurs), _replay(F.col("patterns")))
+    skips = F.first(outcome, ignorenulls=True).over(same_key)
     return (
         sightings.repartition(*keys)
         .distinct()
         .withColumn("loads", loads)
         .withColumn("patterns", patterns)
-        .withColumn("skipped", skipped)
+        .withColumn("skipped", F.array_contains(skips, F.struct("loads", "load_date")))
         .where("stored_on IS NULL AND skipped IS NOT TRUE")
         .drop("stored_on", "loads", "patterns", "skipped")
     )

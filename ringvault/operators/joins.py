@@ -17,6 +17,9 @@ def splittable_join(
     join shuffles of its own. Null keys match each other. Spark still broadcasts ``other`` where
     it has measured it to be small.
     """
+    our_types, their_types = dict(rows.dtypes), dict(other.dtypes)
+    if unlike := [key for key in keys if our_types[key] != their_types[key]]:
+        raise TypeError(f"keys of different types hash differently: {', '.join(unlike)}")
     key_hash = F.xxhash64(*keys)
     theirs = {key: f"_other_{key}" for key in keys}
     left = rows.withColumn("_hash", key_hash)

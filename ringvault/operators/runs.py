@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringvault.functions.clock import month_start
+from ringvault.operators.joins import splittable_join
 
 
 def value_runs(points: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
@@ -20,7 +21,7 @@ def value_runs(points: DataFrame, keys: Sequence[str], time: str, value: str) ->
     version = F.col("first_version") + F.col("piece")
     own, ending = ~F.col("ends_run"), F.col("ends_run")
     return (
-        pieces.join(_first_versions(pieces, keys, value), [*keys, "month"])
+        splittable_join(pieces, _first_versions(pieces, keys, value), [*keys, "month"])
         # A piece speaks twice: as a part of its run, and as a bound on the end of the run before.
         .withColumn("ends_run", F.explode(F.array(F.lit(False), F.lit(True))))
         .groupBy(*keys, (version - ending.cast("int")).alias("version"))

@@ -14,7 +14,7 @@ from tests.samples import write_staging
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = SETTINGS | {
-        "spark.master": "local[4]",
+        "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         # Tiny jobs end before an optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -1,5 +1,7 @@
 """Every query with an exact result equals its definition in plain SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ringvault.analytics import queries as analytics
@@ -93,18 +95,35 @@ WHOLE_RUNS = {
 }
 
 
-def cases(definitions, *marks):
+def cases(definitions, data, *marks):
     return [
-        pytest.param(query, sql, id=query.__name__, marks=marks)
+        pytest.param((query, sql, data), id=f"{query.__name__}-{data}", marks=marks)
         for query, sql in definitions.items()
     ]
 
 
-@pytest.mark.parametrize(("query", "sql"), cases(QUERIES) + cases(WHOLE_RUNS, pytest.mark.slow))
-def test_on_awkward_rows(spark, awkward, query, sql):
-    assert assert_matches_sql(query(spark, awkward), sql, awkward) > 0
+CASES = [
+    *cases(WHOLE_RUNS, "awkward", pytest.mark.slow),
+    *cases(QUERIES, "awkward"),
+    *cases(QUERIES, "sample"),
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward, sample):
+    """Starts all selected cases, a few at a time: one tiny job alone leaves most cores idle."""
+    folders = {"awkward": awkward, "sample": sample}
+
+    def compare(query, sql, data):
+        return assert_matches_sql(query(spark, folders[data]), sql, folders[data])
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    selected = [test.callspec.params["case"] for test in tests]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "sql"), cases(QUERIES))
-def test_on_sample_data(spark, sample, query, sql):
-    assert_matches_sql(query(spark, sample), sql, sample)
+@pytest.mark.parametrize("case", CASES)
+def test_query_equals_its_definition(comparisons, case):
+    assert comparisons[case].result() > 0

@@ -108,6 +108,11 @@ def test_joins_match_null_keys(frame):
     assert rows_of(found) == [(None, 1, True), (1, None, False), (1, 1, False)]
 
 
+def test_joins_refuse_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="id"):
+        splittable_join(spark.range(1), spark.range(1).selectExpr("int(id)"), ["id"])
+
+
 def test_value_as_of(frame, draw):
     events = {(skewed_key(draw), some_time(draw)) for _ in range(300)}
     changes = {(skewed_key(draw), some_time(draw)): draw.randrange(99) for _ in range(15)}

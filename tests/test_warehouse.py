@@ -101,11 +101,11 @@ def test_publishing_again_after_a_stop_changes_nothing_and_leaves_nothing_behind
     assert set(shared.iterdir()) == leftovers
 
 
-def test_a_half_loaded_vault_is_not_published(built, staging):
+def test_a_half_loaded_vault_is_not_published(built, staging, capsys):
     with stop_at(built, "typed_billing"):
         load_vault(built, staging.deliveries(BILLING), 2014, rerun=True)
-    with pytest.raises(UnfinishedLoad, match="billing: finish the load of 2014"):
-        star.publish(built, 2013)
+    assert cli.main(["publish", f"--warehouse={built.root}", "--years=2013"]) == 1
+    assert "refused: billing: finish the load of 2014" in capsys.readouterr().err
 
 
 def test_a_year_can_be_published_as_it_was_known_at_its_end(built):
