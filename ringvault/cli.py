@@ -21,17 +21,14 @@ from ringvault.quality import queries as quality_queries
 from ringvault.quality.audit import audit
 from ringvault.quality.reconciliation import reconcile
 from ringvault.session import build_session
-from ringvault.sources.catalog import BILLING, LATER_DELIVERIES, PAYMENT, SOURCES
+from ringvault.sources.catalog import BILLING, PAYMENT, SOURCES
 from ringvault.sources.staging import Delivery, SchemaMismatch, Staging
 from ringvault.storage.warehouse import Warehouse
-from ringvault.streaming.bills import LATEST_BILLS, SETTLEMENTS
-from ringvault.streaming.traffic import DAILY_TOTALS, TRAFFIC_VAULT
-from ringvault.vault import compaction, erasure, layers
+from ringvault.tables import STREAMS, register_views, user_tables_outside_vault
+from ringvault.vault import compaction, erasure
 from ringvault.vault import queries as vault_queries
 from ringvault.vault.load import UnfinishedLoad, load_vault, next_year_due
 from ringvault.vault.model import SAT_DEVICE, SAT_USER
-from ringvault.vault.point_in_time import USER_POINT_IN_TIME
-from ringvault.vault.profiles import USER_PROFILE
 
 _QUERY_MODULES = (
     vault_queries,
@@ -49,7 +46,7 @@ QUERIES = {
 }
 
 _SOURCES = {source.name: source for source in SOURCES}
-_STREAMS = {job.name: job for job in (TRAFFIC_VAULT, DAILY_TOTALS, LATEST_BILLS, SETTLEMENTS)}
+_STREAMS = {job.name: job for job in STREAMS}
 _HUB_SATELLITES = {satellite.name: satellite for satellite in (SAT_DEVICE, SAT_USER)}
 _FOLDERS = {
     "warehouse": "folder of the warehouse's tables",
@@ -113,17 +110,8 @@ def _redeliver(spark: SparkSession, args: Namespace) -> None:
 
 def _erase(spark: SparkSession, args: Namespace) -> None:
     """Remove users from the vault, its layers and the tables derived from them."""
-    kinds = (layers.quarantine_table, layers.typed_table, layers.hashed_table)
-    others = [
-        *(table(source) for table in kinds for source in SOURCES),
-        *(layers.quarantine_table(source, name) for name, source in LATER_DELIVERIES.items()),
-        *(table for job in _STREAMS.values() for table in job.all_tables),
-        USER_PROFILE,
-        USER_POINT_IN_TIME,
-    ]
-    warehouse = Warehouse(spark, args.warehouse)
-    written = [table for table in others if warehouse.holds(table)]
-    _show(erasure.erase_users(warehouse, spark.read.parquet(args.users), written))
+    warehouse, users = Warehouse(spark, args.warehouse), spark.read.parquet(args.users)
+    _show(erasure.erase_users(warehouse, users, user_tables_outside_vault(warehouse)))
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -166,6 +154,12 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     QUERIES[args.name](spark, args.staging).write.parquet(args.output)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL query on the warehouse's tables and save its result."""
+    register_views(Warehouse(spark, args.warehouse))
+    spark.sql(args.statement).write.parquet(args.output)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ringvault", description="Load and report a telecom warehouse.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -210,6 +204,7 @@ def _parser() -> ArgumentParser:
     add(_status, "warehouse")
     add(_check, "warehouse")
     add(_query, "staging", "output").add_argument("name", choices=sorted(QUERIES), metavar="NAME")
+    add(_sql, "warehouse", "output").add_argument("statement")
     return parser
 
 

@@ -16,7 +16,7 @@ def development(vault: Vault) -> DataFrame:
     A year that was published at its end is out of date by the changes of all later load years.
     """
     changes = union_all(
-        vault.with_keys(rows, link, model.HUB_BILLING_PERIOD)
+        vault.with_link(rows, link, model.HUB_BILLING_PERIOD)
         for link, rows in (
             (model.LINK_BILLING, _bill_changes(vault)),
             (model.LINK_PAYMENT, vault.satellite(model.SAT_PAYMENT)),

@@ -69,7 +69,7 @@ def _by_user_and_period_year(
 ) -> GroupedData:
     """Bills and payments for a year arrive in any load, so their period decides."""
     return (
-        vault.with_keys(rows, link, model.HUB_BILLING_PERIOD)
+        vault.with_link(rows, link, model.HUB_BILLING_PERIOD)
         .withColumn("billing_year", period_year(F.col("billing_period")))
         .where(in_years(F.col("billing_year"), years))
         .groupBy(vault.user, "billing_year")
@@ -79,4 +79,4 @@ def _by_user_and_period_year(
 def _by_user_and_load_year(vault: Vault, rows: DataFrame, link: Link) -> GroupedData:
     """Traffic and tickets are always loaded under the year in which they happened."""
     year = F.year("load_date").alias("billing_year")
-    return vault.with_keys(rows, link).groupBy(vault.user, year)
+    return vault.with_link(rows, link).groupBy(vault.user, year)

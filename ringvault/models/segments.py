@@ -33,7 +33,7 @@ def segment_users(vault: Vault, segments: int = 5) -> DataFrame:
         .agg(F.count("bill_cnt").alias("billed_years"), *logarithms)
         .where(F.col("billed_years") > 0)
     )
-    users = vault.with_keys(totals, HUB_USER, HUB_USER).select("user_id", *FEATURES)
+    users = vault.with_hub(totals, HUB_USER).select("user_id", *FEATURES)
     return clustered(ScratchTable(users, "user-totals").rows, list(FEATURES), segments)
 
 

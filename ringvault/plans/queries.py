@@ -152,7 +152,7 @@ def _payment_rows_per_user(warehouse: Warehouse) -> DataFrame:
     tables = {
         "link_rows": warehouse.read(LINK_PAYMENT.table),
         "phone_rows": vault.satellite(SAT_USER),
-        "payment_rows": vault.with_keys(vault.satellite(SAT_PAYMENT), LINK_PAYMENT),
+        "payment_rows": vault.with_link(vault.satellite(SAT_PAYMENT), LINK_PAYMENT),
     }
     counts = (
         union_all(rows.withColumn(name, F.lit(True)) for name, rows in tables.items())
@@ -162,5 +162,5 @@ def _payment_rows_per_user(warehouse: Warehouse) -> DataFrame:
             money_total("payment_sum").alias("payment_sum"),
         )
     )
-    named = vault.with_keys(counts, HUB_USER, HUB_USER)
+    named = vault.with_hub(counts, HUB_USER)
     return named.select("user_id", "load_year", *tables, "payment_sum")

@@ -69,6 +69,7 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. Callers leave out what is stored, so a rerun completes a partial append."""
+        _log.info("appending to %s", self.path(table))
         # Under an attempt number of its own, the commit cannot sweep up the task files that a
         # killed job left behind, which would store their rows twice.
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
@@ -80,6 +81,7 @@ class Warehouse:
         A named slice that gets no rows is emptied. The rows must come from other tables, so
         that running the job again repairs a stop midway; otherwise use ``rewrite``.
         """
+        _log.info("replacing rows of %s", self.path(table))
         writer = _writer(table, rows).mode("overwrite")
         if slices is None:
             writer.option("partitionOverwriteMode", "static").parquet(self.path(table))

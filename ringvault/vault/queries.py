@@ -154,7 +154,7 @@ def sat_device_compaction(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = _with_hub_satellite(Staging(spark, folder), model.SAT_DEVICE)
     compaction.compact(warehouse, model.SAT_DEVICE)
     stored = warehouse.read(compaction.compact_table(model.SAT_DEVICE))
-    named = StoredVault(warehouse).with_keys(stored, model.HUB_DEVICE, model.HUB_DEVICE)
+    named = StoredVault(warehouse).with_hub(stored, model.HUB_DEVICE)
     summary = ("effective_from", "last_seen", "rows_merged")
     return result(named, "device_id", "device_ip_addr", "load_date", *summary)
 

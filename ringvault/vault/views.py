@@ -32,10 +32,14 @@ class Vault(ABC):
         """The columns that tell the keys of a hub or link apart."""
 
     @abstractmethod
-    def with_keys(self, rows: DataFrame, owner: Hub | Link, *hubs: Hub) -> DataFrame:
-        """Give rows that carry the identity of ``owner`` the business keys of ``hubs``.
+    def with_hub(self, rows: DataFrame, hub: Hub) -> DataFrame:
+        """Give rows that carry the identity of ``hub`` its business key."""
 
-        Rows of a link also get the identity of each of its hubs, ``user`` among them.
+    @abstractmethod
+    def with_link(self, rows: DataFrame, link: Link, *hubs: Hub) -> DataFrame:
+        """Give rows that carry the identity of ``link`` that of all its hubs, such as ``user``.
+
+        They also get the business keys of ``hubs``.
         """
 
     @property
@@ -45,14 +49,19 @@ class Vault(ABC):
 
     def history(self, satellite: Satellite) -> DataFrame:
         """All rows of a satellite with the business keys of its parent."""
-        parent = satellite.parent
-        hubs = parent.hubs if isinstance(parent, Link) else (parent,)
-        return self.with_keys(self.satellite(satellite), parent, *hubs)
+        rows, parent = self.satellite(satellite), satellite.parent
+        if isinstance(parent, Hub):
+            return self.with_hub(rows, parent)
+        return self.with_link(rows, parent, *parent.hubs)
 
 
 @dataclass(frozen=True)
 class StoredVault(Vault):
-    """The vault in a warehouse; with ``as_of``, as it stood after that year's loads."""
+    """The vault in a warehouse; with ``as_of``, as it stood after that year's loads.
+
+    No join has a broadcast hint: Spark broadcasts the tables that it measures to be small, and
+    splits the hot keys of the others.
+    """
 
     warehouse: Warehouse
     as_of: int | None = None
@@ -65,16 +74,11 @@ class StoredVault(Vault):
     def identity(self, owner: Hub | Link) -> tuple[str, ...]:
         return (owner.pk,)
 
-    def with_keys(self, rows: DataFrame, owner: Hub | Link, *hubs: Hub) -> DataFrame:
-        if isinstance(owner, Link):
-            keys = self._resolved(owner, hubs).drop(*STAMP)
-        elif hubs:
-            keys = self.warehouse.read(owner.table).drop(*STAMP)
-        else:
-            return rows
-        # No broadcast hints: Spark broadcasts the tables that it measures to be small, and
-        # splits the hot keys of the others.
-        return rows.join(keys, owner.pk)
+    def with_hub(self, rows: DataFrame, hub: Hub) -> DataFrame:
+        return rows.join(self.warehouse.read(hub.table).drop(*STAMP), hub.pk)
+
+    def with_link(self, rows: DataFrame, link: Link, *hubs: Hub) -> DataFrame:
+        return rows.join(self._resolved(link, hubs).drop(*STAMP), link.pk)
 
     def relations(self, link: Link) -> DataFrame:
         """All rows of a link with the business keys of its hubs."""
@@ -84,7 +88,7 @@ class StoredVault(Vault):
         """Hubs join the link before it meets a satellite, which is thus shuffled only once."""
         rows = self.warehouse.read(link.table)
         for hub in hubs:
-            rows = self.with_keys(rows, hub, hub)
+            rows = self.with_hub(rows, hub)
         return rows
 
 
@@ -106,7 +110,10 @@ class VirtualVault(Vault):
     def identity(self, owner: Hub | Link) -> tuple[str, ...]:
         return owner.keys
 
-    def with_keys(self, rows: DataFrame, owner: Hub | Link, *hubs: Hub) -> DataFrame:
+    def with_hub(self, rows: DataFrame, hub: Hub) -> DataFrame:
+        return rows
+
+    def with_link(self, rows: DataFrame, link: Link, *hubs: Hub) -> DataFrame:
         return rows
 
 

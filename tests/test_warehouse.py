@@ -14,6 +14,7 @@ from ringvault.plans import corrections, yearly
 from ringvault.quality.audit import audit
 from ringvault.sources.catalog import BILLING, LATE_PAYMENTS, MDM, PAYMENT, RESENT_BILLS, SOURCES
 from ringvault.storage.warehouse import Warehouse
+from ringvault.tables import MART_TABLES
 from ringvault.vault import compaction, model
 from ringvault.vault.erasure import erase_users
 from ringvault.vault.load import UnfinishedLoad, load_vault
@@ -54,7 +55,6 @@ REPORT = [
     (2014, "EAST", 0, 20, 0, 3),
     (2014, "WEST", 0, 20, 0, 3),
 ]
-MART_TABLES = [star.FACT, *(dimension.table for dimension in star.DIMENSIONS)]
 
 
 @pytest.fixture(scope="module")
@@ -252,3 +252,10 @@ def test_the_query_command_saves_a_result(spark, staging, tmp_path):
     output = tmp_path / "result"
     cli.main(["query", "users_without_master", f"--staging={staging.folder}", f"--output={output}"])
     assert rows_of(spark.read.parquet(str(output)), "user_id", "reason") == [(3, "absent")]
+
+
+def test_the_sql_command_sees_the_stored_tables(spark, built, tmp_path):
+    output = tmp_path / "result"
+    statement = "SELECT district, billing_sum FROM fact JOIN dim_district USING (district_id)"
+    cli.main(["sql", statement, f"--warehouse={built.root}", f"--output={output}"])
+    assert rows_of(spark.read.parquet(str(output))) == [("EAST", 20), ("NORTH", 12), ("WEST", 20)]
