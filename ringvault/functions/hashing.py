@@ -3,9 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Hashes do not compress and make up most of the vault, so they are kept as bytes, not as text.
+HASH_TYPE = "binary"
+
 
 def hash_of(*columns: str) -> Column:
-    """32 hex digits that are equal exactly for equal values, null being a value.
+    """16 bytes that are equal exactly for equal values, null being a value.
 
     Each value is written as ``<length>:<text>`` and null as ``-``, so no separator inside a
     value can make two different rows read alike. The digest is SHA-256 cut to 128 bits: as
@@ -13,4 +16,4 @@ def hash_of(*columns: str) -> Column:
     """
     texts = (f"cast({column} AS string)" for column in columns)
     framed = (f"coalesce(string(octet_length({text})) || ':' || {text}, '-')" for text in texts)
-    return F.expr(f"substring(sha2(concat({', '.join(framed)}), 256), 1, 32)")
+    return F.expr(f"substring(unhex(sha2(concat({', '.join(framed)}), 256)), 1, 16)")

@@ -1,14 +1,18 @@
 """The common shape of query results."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringvault.functions.hashing import HASH_TYPE
+
 
 def result(rows: DataFrame, *columns: str) -> DataFrame:
-    """The given columns in order. Load dates are stored as dates and shown as their midnight."""
-    return rows.select(
-        [
-            F.col(name).cast("timestamp_ntz") if name.endswith("load_date") else name
-            for name in columns
-        ]
-    )
+    """The given columns in order, with hashes as hex digits and load dates as their midnight."""
+    types = dict(rows.dtypes)
+
+    def shown(name: str) -> Column:
+        if types[name] == HASH_TYPE:
+            return F.hex(name)
+        return F.col(name).cast("timestamp_ntz") if name.endswith("load_date") else F.col(name)
+
+    return rows.select([shown(name).alias(name) for name in columns])

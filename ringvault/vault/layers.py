@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringvault.functions.clock import ALL_YEARS, as_years, new_years_day, year_start
-from ringvault.functions.hashing import hash_of
+from ringvault.functions.hashing import HASH_TYPE, hash_of
 from ringvault.session import together
 from ringvault.sources.source import UNDATED, Source
 from ringvault.sources.staging import Delivery
@@ -32,7 +32,7 @@ def hashed_table(source: Source) -> Table:
     columns = {
         **source.typed_columns,
         **link_of(source).hash_columns,
-        **{satellite.hashdiff: "string" for satellite in satellites_of(source)},
+        **{satellite.hashdiff: HASH_TYPE for satellite in satellites_of(source)},
         "effective_from": source.typed_columns[source.dated_by],
     }
     return Table(f"hashed_{source.name}", columns | STAMP, "load_date")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 
-from ringvault.functions.hashing import hash_of
+from ringvault.functions.hashing import HASH_TYPE, hash_of
 from ringvault.sources.catalog import BILLING, ISSUE, MDM, PAYMENT, TRAFFIC
 from ringvault.sources.source import Source
 from ringvault.storage.warehouse import Table
@@ -38,7 +38,7 @@ class Hub:
 
     @property
     def table(self) -> Table:
-        columns = {self.pk: "string", self.key: self.key_type}
+        columns = {self.pk: HASH_TYPE, self.key: self.key_type}
         return Table(f"hub_{self.name}", columns | STAMP, "load_date")
 
     def hashes(self) -> dict[str, Column]:
@@ -68,7 +68,7 @@ class Link:
 
     @property
     def hash_columns(self) -> dict[str, str]:
-        return {owner.pk: "string" for owner in (self, *self.hubs)}
+        return {owner.pk: HASH_TYPE for owner in (self, *self.hubs)}
 
     @property
     def table(self) -> Table:
@@ -112,8 +112,8 @@ class Satellite:
     def table(self) -> Table:
         types = self.source.typed_columns
         columns = {
-            self.pk: "string",
-            self.hashdiff: "string",
+            self.pk: HASH_TYPE,
+            self.hashdiff: HASH_TYPE,
             **{name: types[name] for name in self.payload},
             "effective_from": types[self.source.dated_by],
         }

@@ -19,7 +19,7 @@ def _hash(columns: str) -> str:
         f"coalesce(strlen({name}::VARCHAR) || ':' || {name}::VARCHAR, '-')"
         for name in columns.split(", ")
     )
-    return f"left(sha256(concat({', '.join(framed)})), 32)"
+    return f"upper(left(sha256(concat({', '.join(framed)})), 32))"
 
 
 def _load_date(year: str) -> str:

@@ -60,7 +60,7 @@ def test_hashes_tell_apart_values_that_would_join_to_the_same_text(spark):
     pairs = pa.Table.from_pylist([{"x": x, "y": y} for x in parts for y in parts])
     hashes = rows_of(spark.createDataFrame(pairs).select(hash_of("x", "y").alias("hash")))
     assert len(set(hashes)) == len(parts) ** 2
-    assert {len(value) for (value,) in hashes} == {32}
+    assert {len(value) for (value,) in hashes} == {16}
 
 
 def test_the_last_millisecond_of_a_year_stays_in_that_year(stage):
