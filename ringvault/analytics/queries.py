@@ -58,6 +58,11 @@ def receivables_ageing(spark: SparkSession, folder: str) -> DataFrame:
     return receivables.open_charges(*_sound(spark, folder, BILLING, PAYMENT))
 
 
+def settlement_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days after each period its charges were paid in full, for cash planning."""
+    return receivables.days_to_settle(*_sound(spark, folder, BILLING, PAYMENT))
+
+
 def duplicate_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Payment documents posted more than once, and the money counted in excess."""
     return receivables.double_postings(*_sound(spark, folder, PAYMENT))

@@ -163,6 +163,23 @@ OPEN_CHARGES = f"""
     FROM charges JOIN credits USING (user_id, turn)
     WHERE charge > credit"""
 
+DAYS_TO_SETTLE = f"""
+    WITH paid AS (
+        SELECT user_id, billing_period, pay_date,
+            sum(payment_sum) OVER (PARTITION BY user_id, billing_period ORDER BY pay_date) AS so_far
+        FROM ({POSTINGS})
+    ), charges AS (
+        SELECT billing_period,
+            min(pay_date) FILTER (so_far >= billed) - last_day({_PERIOD_START}) AS days
+        FROM ({_PERIOD_TOTALS}) LEFT JOIN paid USING (user_id, billing_period)
+        WHERE billed > 0
+        GROUP BY user_id, billing_period
+    )
+    SELECT billing_period, count(*) AS charge_cnt, count(days) AS settled_cnt,
+        quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.9) AS p90_days
+    FROM charges
+    GROUP BY ALL"""
+
 DOUBLE_POSTINGS = f"""
     SELECT user_id, pay_doc_type, pay_doc_num, count(*) AS posting_cnt,
         min(pay_date) AS first_date, max(pay_date) AS last_date,

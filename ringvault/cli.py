@@ -24,11 +24,11 @@ from ringvault.session import build_session
 from ringvault.sources.catalog import BILLING, PAYMENT, SOURCES
 from ringvault.sources.staging import Delivery, SchemaMismatch, Staging
 from ringvault.storage.warehouse import Warehouse
-from ringvault.tables import STREAMS, register_views, user_tables_outside_vault
+from ringvault.tables import STREAMS, TABLES, register_views, user_tables_outside_vault
 from ringvault.vault import compaction, erasure
 from ringvault.vault import queries as vault_queries
 from ringvault.vault.load import UnfinishedLoad, load_vault, next_year_due
-from ringvault.vault.model import SAT_DEVICE, SAT_USER
+from ringvault.vault.model import HUB_SATELLITES
 
 _QUERY_MODULES = (
     vault_queries,
@@ -47,7 +47,7 @@ QUERIES = {
 
 _SOURCES = {source.name: source for source in SOURCES}
 _STREAMS = {job.name: job for job in STREAMS}
-_HUB_SATELLITES = {satellite.name: satellite for satellite in (SAT_DEVICE, SAT_USER)}
+_HUB_SATELLITES = {satellite.name: satellite for satellite in HUB_SATELLITES}
 _FOLDERS = {
     "warehouse": "folder of the warehouse's tables",
     "staging": "folder that holds each staged table as <table>.parquet",
@@ -119,6 +119,11 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     compaction.compact(Warehouse(spark, args.warehouse), _HUB_SATELLITES[args.satellite])
 
 
+def _defragment(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a table, such as one that a stream appends to."""
+    Warehouse(spark, args.warehouse).defragment(TABLES[args.table])
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Absorb arriving files; without --every, stop when those now present are done."""
     _STREAMS[args.job].start(
@@ -195,6 +200,7 @@ def _parser() -> ArgumentParser:
 
     add(_erase, "warehouse").add_argument("users", help="Parquet table with a user_id column")
     add(_compact, "warehouse").add_argument("satellite", choices=_HUB_SATELLITES)
+    add(_defragment, "warehouse").add_argument("table", choices=TABLES, metavar="TABLE")
 
     stream = add(_stream, "warehouse", "inbox")
     stream.add_argument("job", choices=_STREAMS)

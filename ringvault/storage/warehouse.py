@@ -69,6 +69,7 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. Callers leave out what is stored, so a rerun completes a partial append."""
+        self.recover(table)
         _log.info("appending to %s", self.path(table))
         # Under an attempt number of its own, the commit cannot sweep up the task files that a
         # killed job left behind, which would store their rows twice.
@@ -81,20 +82,8 @@ class Warehouse:
         A named slice that gets no rows is emptied. The rows must come from other tables, so
         that running the job again repairs a stop midway; otherwise use ``rewrite``.
         """
-        _log.info("replacing rows of %s", self.path(table))
-        writer = _writer(table, rows).mode("overwrite")
-        if slices is None:
-            writer.option("partitionOverwriteMode", "static").parquet(self.path(table))
-            return
-        written_before = {str(value) for value in slices}.intersection(self.slices(table))
-        folders = [f"{self.path(table)}/{table.sliced_by}={value}" for value in written_before]
-        old_files = {folder: self.files.any_file(folder) for folder in folders}
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
-        # A dynamic overwrite passes over slices without new rows: their old files are still there.
-        for folder, old_file in old_files.items():
-            if old_file and self.files.exists(old_file):
-                nothing = rows.select(*table.columns).drop(table.sliced_by).limit(0)
-                nothing.write.mode("overwrite").parquet(folder)
+        self.recover(table)
+        self._overwrite(table, rows, slices)
 
     def rewrite(self, table: Table, rows: DataFrame, slices: Iterable | None = None) -> None:
         """``replace`` for rows that are computed from the table itself.
@@ -114,10 +103,20 @@ class Warehouse:
         self._finish_rewrite(table, folder, slices)
         self.files.remove(f"{self.root}/{folder}")
 
+    def defragment(self, table: Table) -> None:
+        """Merge the small files that many appends leave. The rows stay as they are."""
+        self.recover(table)
+        if table.sliced_by:
+            evened = self.read(table).hint("rebalance", table.sliced_by)
+            self.rewrite(table, evened, self.slices(table))
+        else:
+            self.rewrite(table, self.read(table).hint("rebalance"))
+
     def recover(self, *tables: Table) -> None:
-        """Finish the rewrites of these tables that a stopped job left. Writers call this first.
+        """Finish the rewrites of these tables that a stopped job left.
 
-        The stopped job's saved rows stay under ``_rewritten`` until an operator removes them.
+        A job calls this before it reads a table in order to write. The stopped job's saved rows
+        stay under ``_rewritten`` until an operator removes them.
         """
         for table in tables:
             path = self._note_path(table.name)
@@ -128,9 +127,25 @@ class Warehouse:
                 as_saved = Table(table.name, note["columns"], table.sliced_by)
                 self._finish_rewrite(as_saved, note["folder"], note["slices"])
 
+    def _overwrite(self, table: Table, rows: DataFrame, slices: Iterable | None) -> None:
+        _log.info("replacing rows of %s", self.path(table))
+        writer = _writer(table, rows).mode("overwrite")
+        if slices is None:
+            writer.option("partitionOverwriteMode", "static").parquet(self.path(table))
+            return
+        written_before = {str(value) for value in slices}.intersection(self.slices(table))
+        folders = [f"{self.path(table)}/{table.sliced_by}={value}" for value in written_before]
+        old_files = {folder: self.files.any_file(folder) for folder in folders}
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
+        # A dynamic overwrite passes over slices without new rows: their old files are still there.
+        for folder, old_file in old_files.items():
+            if old_file and self.files.exists(old_file):
+                nothing = rows.select(*table.columns).drop(table.sliced_by).limit(0)
+                nothing.write.mode("overwrite").parquet(folder)
+
     def _finish_rewrite(self, table: Table, folder: str, slices: list[str] | None) -> None:
         saved = self.spark.read.schema(table.schema).parquet(f"{self.root}/{folder}/{table.name}")
-        self.replace(table, saved, slices)
+        self._overwrite(table, saved, slices)
         self.files.write_text(self._note_path(table.name))
 
     def _note_path(self, table_name: str) -> str:

@@ -152,7 +152,8 @@ SAT_DEVICE = Satellite(TRAFFIC, HUB_DEVICE, ("device_ip_addr",))
 LINKS = (LINK_BILLING, LINK_ISSUE, LINK_MDM, LINK_PAYMENT, LINK_TRAFFIC)
 HUBS = tuple(dict.fromkeys(hub for link in LINKS for hub in link.hubs))
 LINK_SATELLITES = (SAT_BILLING, SAT_ISSUE, SAT_MDM, SAT_PAYMENT, SAT_TRAFFIC)
-SATELLITES = (*LINK_SATELLITES, SAT_USER, SAT_DEVICE)
+HUB_SATELLITES = (SAT_USER, SAT_DEVICE)
+SATELLITES = (*LINK_SATELLITES, *HUB_SATELLITES)
 ENTITIES = (*HUBS, *LINKS, *SATELLITES)
 VAULT_TABLES = tuple(entity.table for entity in ENTITIES)
 

@@ -25,6 +25,6 @@ def stop_at(warehouse: Warehouse, table_name: str):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(warehouse, "append", guarded(warehouse.append))
-        patch.setattr(warehouse, "replace", guarded(warehouse.replace))
+        patch.setattr(warehouse, "_overwrite", guarded(warehouse._overwrite))
         with pytest.raises(Exception, match=f"stopped at {table_name}"):
             yield

@@ -70,6 +70,7 @@ QUERIES = {
     analytics.cohort_retention: analytics_sql.COHORT_RETENTION,
     analytics.user_monthly_balance: analytics_sql.MONTHLY_BALANCE,
     analytics.receivables_ageing: analytics_sql.OPEN_CHARGES,
+    analytics.settlement_delays: analytics_sql.DAYS_TO_SETTLE,
     analytics.duplicate_payments: analytics_sql.DOUBLE_POSTINGS,
     analytics.late_arrival_profile: analytics_sql.ARRIVAL_LAGS,
     analytics.device_address_intervals: analytics_sql.ADDRESS_INTERVALS,

@@ -12,7 +12,7 @@ from ringvault.mart.development import development
 from ringvault.mart.report import MEASURES, leakage, user_year_report
 from ringvault.plans import corrections, yearly
 from ringvault.quality.audit import audit
-from ringvault.sources.catalog import BILLING, LATE_PAYMENTS, MDM, PAYMENT, RESENT_BILLS, SOURCES
+from ringvault.sources.catalog import BILLING, LATE_PAYMENTS, MDM, RESENT_BILLS, SOURCES
 from ringvault.storage.warehouse import Warehouse
 from ringvault.tables import MART_TABLES
 from ringvault.vault import compaction, model
@@ -47,7 +47,7 @@ TABLES = {
         ticket(user_id=" 01", service=""),
         ticket(user_id="guest"),
     ],
-    "stg_payment_late": [payment("2014-04-01", "4", pay_doc_num=2), payment("2013-02-05", "7")],
+    "stg_payment_late": [payment("2014-04-01", "4", pay_doc_num=2), payment("2013-02-05", "7")] * 2,
     "stg_billing_resent": [bill("2014-03-01", "12"), bill("2014-04-01", "10")],
 }
 REPORT = [
@@ -74,6 +74,11 @@ def built(spark, backfilled, tmp_path):
     return Warehouse(spark, shutil.copytree(backfilled, tmp_path / "copy"))
 
 
+def run(warehouse, *arguments, staging=None):
+    folders = [f"--staging={staging.folder}"] if staging else []
+    return cli.main([*arguments, *folders, f"--warehouse={warehouse.root}"])
+
+
 def report(warehouse):
     return rows_of(star.read_fact(warehouse), "billing_year", "district", *MEASURES)
 
@@ -104,15 +109,22 @@ def test_publishing_again_after_a_stop_changes_nothing_and_leaves_nothing_behind
 def test_a_half_loaded_vault_is_not_published(built, staging, capsys):
     with stop_at(built, "typed_billing"):
         load_vault(built, staging.deliveries(BILLING), 2014, rerun=True)
-    assert cli.main(["publish", f"--warehouse={built.root}", "--years=2013"]) == 1
+    assert run(built, "publish", "--years=2013") == 1
     assert "refused: billing: finish the load of 2014" in capsys.readouterr().err
 
 
 def test_a_year_can_be_published_as_it_was_known_at_its_end(built):
-    star.publish(built, 2013, as_of=2013)
+    run(built, "publish", "--years=2013", "--as-of=2013")
     assert report(built) == [(2013, "NORTH", 7, 10, 2, 6), *REPORT[1:]]
 
 
+def test_running_a_loaded_year_only_publishes_it(built, stage):
+    vault_files = data_files(built, "load_date=*")
+    run(built, "run-year", "2014", staging=stage())
+    assert report(built) == REPORT
+    assert data_files(built, "load_date=*") == vault_files
+
+
 def test_a_yearly_run_carries_on_from_a_backfill(built, stage):
     deliveries = stage(
         mdm_user=[profile("2015-01-01", user_id=3, district="centre")],
@@ -140,14 +152,14 @@ def test_a_yearly_run_carries_on_from_a_backfill(built, stage):
 
 def test_catching_up_with_nothing_new_writes_nothing(built, staging):
     files = data_files(built)
-    yearly.catch_up(built, staging.deliveries(*SOURCES))
+    run(built, "catch-up", staging=staging)
     assert data_files(built) == files
 
 
-def test_a_late_payment_restates_the_year_it_pays_for(built, staging):
+def test_a_late_payment_restates_the_year_it_pays_for(built, staging, capsys):
     other_year = data_files(built, "report_year=2014")
-    late = staging.delivery(PAYMENT, LATE_PAYMENTS)
-    assert corrections.restate(built, staging.delivery(PAYMENT), late.plus(late)) == [2013]
+    run(built, "restate", "payment", LATE_PAYMENTS, staging=staging)
+    assert capsys.readouterr().out == "restated: 2013\n"
     assert report(built) == [(2013, "NORTH", 11, 12, 2, 6), *REPORT[1:]]
     assert data_files(built, "report_year=2014") == other_year
 
@@ -157,13 +169,12 @@ def test_a_redelivery_is_one_more_load_that_later_years_are_compared_with(built,
         return rows_of(built.read(model.SAT_BILLING.table), "load_date", "billing_sum")
 
     expected = [*history(), (date(2014, 7, 1), 10)]
-    resent = staging.delivery(BILLING, RESENT_BILLS)
     for _ in range(2):
-        corrections.apply_redelivery(built, resent, date(2014, 7, 1))
+        run(built, "redeliver", "billing", RESENT_BILLS, "2014-07-01", staging=staging)
         assert history() == expected
 
     bills = [*TABLES["stg_billing"], bill("2015-01-01", "10"), bill("2015-01-02", "12")]
-    load_vault(built, stage(stg_billing=bills).deliveries(BILLING), rerun=True)
+    run(built, "load", "billing", "--years=2013-2015", "--rerun", staging=stage(stg_billing=bills))
     assert history() == [*expected, (date(2015, 1, 1), 12)]
 
 
@@ -202,7 +213,7 @@ def test_the_erase_command_also_clears_layers_and_keeps_compacted_counts(
     compaction.compact(built, model.SAT_USER)
     fill_profiles(built, staging.sound(MDM))
     spark.range(1, 2).toDF("user_id").write.parquet(str(tmp_path / "users"))
-    cli.main(["erase", f"--warehouse={built.root}", str(tmp_path / "users")])
+    run(built, "erase", str(tmp_path / "users"))
 
     assert set(capsys.readouterr().out.splitlines()) >= {
         "typed_billing\t4\t2\t2",
@@ -219,7 +230,8 @@ def test_compaction_survives_a_stop_and_later_loads_find_the_same_changes(built,
         compaction.compact(built, satellite)
     sightings = [record("2015-01-01"), record("2015-01-02", device_ip_addr="192.0.2.9")]
     load_vault(built, stage(stg_traffic=sightings).deliveries(satellite.source), 2015)
-    compaction.compact(built, satellite)
+    run(built, "compact", "device")
+    run(built, "defragment", "sat_device")
 
     compact = built.read(compaction.compact_table(satellite))
     assert rows_of(compact, "device_ip_addr", "effective_from", "last_seen", "rows_merged") == [
@@ -229,13 +241,12 @@ def test_compaction_survives_a_stop_and_later_loads_find_the_same_changes(built,
 
 
 def test_the_check_command_passes_a_healthy_vault_and_names_the_faults_of_another(built, capsys):
-    check = ["check", f"--warehouse={built.root}"]
-    assert cli.main(check) == 0
+    assert run(built, "check") == 0
 
     for entity in (model.HUB_TARIFF, model.SAT_PAYMENT):
         built.replace(entity.table, built.read(entity.table).limit(0), ["2013-01-01"])
     built.append(model.SAT_ISSUE.table, built.read(model.SAT_ISSUE.table))
-    assert cli.main(check) == 1
+    assert run(built, "check") == 1
     findings = capsys.readouterr().out
     assert len(findings.splitlines()) == 3
     assert "'link_billing', 'row_count': 3, 'duplicate_rows': 0, 'orphan_rows': 3" in findings
@@ -244,7 +255,7 @@ def test_the_check_command_passes_a_healthy_vault_and_names_the_faults_of_anothe
 
 
 def test_the_status_command_shows_what_is_due_and_stored(built, capsys):
-    cli.main(["status", f"--warehouse={built.root}"])
+    run(built, "status")
     assert {"billing: 2015 is due", "fact\t2014\t2"} <= set(capsys.readouterr().out.splitlines())
 
 
@@ -257,5 +268,5 @@ def test_the_query_command_saves_a_result(spark, staging, tmp_path):
 def test_the_sql_command_sees_the_stored_tables(spark, built, tmp_path):
     output = tmp_path / "result"
     statement = "SELECT district, billing_sum FROM fact JOIN dim_district USING (district_id)"
-    cli.main(["sql", statement, f"--warehouse={built.root}", f"--output={output}"])
+    run(built, "sql", statement, f"--output={output}")
     assert rows_of(spark.read.parquet(str(output))) == [("EAST", 20), ("NORTH", 12), ("WEST", 20)]
