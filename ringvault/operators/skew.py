@@ -20,7 +20,7 @@ def hot_key_condition(sample: DataFrame, keys: Sequence[str]) -> Column | None:
 
     It names the heaviest keys, up to ``MOST_HOT_KEYS``, so no key that it leaves out holds more
     than about that fraction of the rows. It is meant to choose between two plans with the same
-    result: a key that the sample misjudges costs time and nothing else.
+    result: a key that the sample gets wrong costs time and nothing else.
     """
     heaviest = (
         sample.groupBy(F.xxhash64(*keys).alias("key_hash"))

@@ -26,6 +26,7 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column doubles the time to plan a report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage.
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringvault.functions.clock import ALL_YEARS, as_years, new_years_day, year_start
+from ringvault.functions.clock import ALL_YEARS, as_years, in_years, new_years_day, year_start
 from ringvault.functions.hashing import HASH_TYPE, hash_of
 from ringvault.session import together
 from ringvault.sources.source import UNDATED, Source
@@ -73,10 +73,9 @@ def write_typed(warehouse: Warehouse, delivery: Delivery, years: range = ALL_YEA
     warehouse.replace(typed_table(source), rows, years)
 
 
-def write_hashed(
-    warehouse: Warehouse, source: Source, typed: DataFrame, years: range = ALL_YEARS
-) -> None:
-    """Replace the hashed slices of ``years``, given the typed rows of those years."""
+def write_hashed(warehouse: Warehouse, source: Source, years: range = ALL_YEARS) -> None:
+    """Replace the hashed slices of ``years`` with the sound rows of their typed slices."""
+    typed = warehouse.read(typed_table(source)).where(in_years(F.col("batch_year"), years))
     load_dates = map(new_years_day, source.load_years(years))
     warehouse.replace(hashed_table(source), hashed(source, source.keyed(typed)), load_dates)
 

@@ -135,9 +135,7 @@ class VaultLoad:
     def _type_and_hash(self, source: Source) -> None:
         years = self._years[source]
         layers.write_typed(self._warehouse, self._deliveries[source], years)
-        typed = self._warehouse.read(layers.typed_table(source))
-        of_this_load = typed.where(in_years(F.col("batch_year"), years))
-        layers.write_hashed(self._warehouse, source, of_this_load, years)
+        layers.write_hashed(self._warehouse, source, years)
 
     def _writer(self) -> VaultWriter:
         feeds = {source: self._hashed_rows(source) for source in self._years}

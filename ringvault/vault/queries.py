@@ -204,7 +204,8 @@ def _typed_layer(staging: Staging, source: Source) -> DataFrame:
 
 def _hashed_layer(staging: Staging, source: Source, *details: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(staging.spark)
-    layers.write_hashed(warehouse, source, source.typed(staging.delivery(source).rows))
+    layers.write_typed(warehouse, staging.delivery(source))
+    layers.write_hashed(warehouse, source)
     link = model.link_of(source)
     hashes = [hub.pk for hub in link.hubs] + [link.pk]
     hashes += [satellite.hashdiff for satellite in model.satellites_of(source)]

@@ -1,4 +1,4 @@
-"""Models are judged on data they have not seen, and must cope with having nothing to learn."""
+"""Models are scored on data they have not seen, and must cope with having nothing to learn."""
 
 import random
 from datetime import date, timedelta
@@ -9,7 +9,8 @@ import pytest
 
 from ringvault.mart.sql import BILLING_LEG, ISSUE_LEG, TRAFFIC_LEG
 from ringvault.models import queries
-from ringvault.sources.sql import SOUND_BILLING, SOUND_ISSUE
+from ringvault.sources.sql import SOUND_BILLING, SOUND_ISSUE, TRAFFIC_RECORDS
+from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, rows_of, run_sql
 from tests.samples import bill, profile, record, ticket
 
@@ -35,6 +36,19 @@ USER_FEATURES = f"""
 UNSEEN_TICKETS = f"""
     SELECT title, description, service FROM ({SOUND_ISSUE}) WHERE year(start_time) >= 2018"""
 
+TEXTS_TO_ROUTE = """
+    SELECT title, description, count(*) AS row_count
+    FROM stg_issue
+    WHERE year(start_time) >= 2018 OR coalesce(trim(service, ' '), '') = ''
+    GROUP BY ALL"""
+
+TRAFFIC_DAYS = f"""
+    SELECT user_id, time_stamp::DATE AS traffic_date, count(*) AS record_cnt,
+        count(*) FILTER (metered IS NOT TRUE) AS faulty_cnt,
+        coalesce(sum(size) FILTER (metered), 0)::BIGINT AS traffic_amount
+    FROM (SELECT *, bytes_sent >= 0 AND bytes_received >= 0 AS metered FROM ({TRAFFIC_RECORDS}))
+    GROUP BY ALL"""
+
 BEFORE_2018 = {
     "stg_billing": "trim(created_at) < '2018'",
     "stg_payment": "trim(pay_date) < '2018'",
@@ -81,6 +95,20 @@ def test_churn_scores_know_nothing_of_later_years(spark, sample, tmp_path):
     assert rows_of(blind) == rows_of(queries.churn_scores(spark, sample))
 
 
+def test_churn_is_learnt_from_a_planted_sign_among_odd_rows(spark, stage):
+    # Of each year's new users, those with an odd id complain and are gone a year later.
+    tables = awkward_tables()
+    for year, users in ((2015, range(100, 140)), (2017, range(200, 210))):
+        for user in users:
+            billed_years = [year] if user % 2 else range(year, 2018)
+            tables["stg_billing"] += [bill(f"{each}-11-01", user_id=user) for each in billed_years]
+            tables["stg_issue"] += [ticket(f"{year}-12-01", user_id=str(user))] * (user % 2)
+
+    scores = dict(rows_of(queries.churn_scores(spark, stage(**tables).folder)))
+    assert all(0 <= score <= 1 for score in scores.values())
+    assert [scores[user] > 0.5 for user in range(200, 210)] == [False, True] * 5
+
+
 def test_without_past_years_all_churn_scores_are_equal(spark, stage):
     bills = [bill("2017-10-01"), bill("2017-12-31", user_id=2), bill("2017-09-30", user_id=3)]
     scores = queries.churn_scores(spark, stage(stg_billing=bills).folder)
@@ -163,3 +191,17 @@ def test_planted_anomalies_are_found_among_users_of_very_different_size(spark, s
 )
 def test_empty_tables_give_no_rows(spark, empty, query):
     assert query(spark, empty).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("query", "answer", "sql"),
+    [
+        (queries.user_segments, "segment", USER_FEATURES),
+        (queries.issue_service_prediction, "predicted_service", TEXTS_TO_ROUTE),
+        (queries.traffic_anomaly_scores, "anomaly_score", TRAFFIC_DAYS),
+    ],
+    ids=["segments", "routing", "anomalies"],
+)
+def test_every_odd_row_gets_an_answer(spark, awkward, query, answer, sql):
+    answered = query(spark, awkward).dropna(subset=answer)
+    assert assert_matches_sql(answered.drop(answer, "usual_amount", "finding"), sql, awkward)
