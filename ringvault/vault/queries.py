@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ringvault.functions.clock import new_years_day
 from ringvault.operators.frames import union_all
 from ringvault.results import result
+from ringvault.session import for_each
 from ringvault.sources.catalog import BILLING, ISSUE, MASTER_REFRESH, MDM, PAYMENT, SOURCES, TRAFFIC
 from ringvault.sources.source import Source
 from ringvault.sources.staging import Staging
@@ -78,7 +79,9 @@ def hashed_traffic(spark: SparkSession, folder: str) -> DataFrame:
 def hub_user(spark: SparkSession, folder: str) -> DataFrame:
     """Every user of the five sources once, with the load and source that first saw them."""
     warehouse = Warehouse.in_scratch(spark)
-    _writer(warehouse, Staging(spark, folder), SOURCES).write_hubs([model.HUB_USER])
+    deliveries = Staging(spark, folder).deliveries(*SOURCES)
+    feeds = {each.source: layers.hashed(each.source, each.sound()) for each in deliveries}
+    VaultWriter(warehouse, feeds).write_hubs([model.HUB_USER])
     stored = warehouse.read(model.HUB_USER.table)
     return result(stored, "user_id", "load_date", "record_source", "user_pk")
 
@@ -214,8 +217,14 @@ def _hashed_layer(staging: Staging, source: Source, *details: str) -> DataFrame:
 
 
 def _writer(warehouse: Warehouse, staging: Staging, sources: Sequence[Source]) -> VaultWriter:
-    feeds = {source: layers.hashed(source, staging.sound(source)) for source in sources}
-    return VaultWriter(warehouse, feeds)
+    """A writer fed from the typed layer, so that several writes share one parse of the text."""
+
+    def feed(source: Source) -> tuple[Source, DataFrame]:
+        layers.write_typed(warehouse, staging.delivery(source))
+        typed = warehouse.read(layers.typed_table(source))
+        return source, layers.hashed(source, source.keyed(typed))
+
+    return VaultWriter(warehouse, dict(for_each(warehouse.spark, feed, sources)))
 
 
 def _after_full_load(staging: Staging, satellite: Satellite) -> DataFrame:
