@@ -5,22 +5,61 @@ The folder holds ``documents``, ``labels`` (``doc_id``, ``quality``, ``toxic``),
 texts or spans, the report gives digests of them, so that two runs can be compared cheaply.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringvault.llm.chat import format_conversations, read_turns, text_parts, trained_texts
+from ringvault.llm.decontamination import find_leaks
 from ringvault.llm.exact_dedup import exact_groups
+from ringvault.llm.importance import importance_resample
 from ringvault.llm.mixing import Mix, mix_sources, repeating_weights
-from ringvault.llm.rows import whole_text
+from ringvault.llm.near_dedup import near_duplicate_groups
+from ringvault.llm.noisy_or import NoisyOr
+from ringvault.llm.pii import find_personal_data
+from ringvault.llm.pii_kinds import KINDS
+from ringvault.llm.rows import lookup_join, whole_text
+from ringvault.llm.secret_scan import PATTERNS, scan_secrets
 from ringvault.llm.sharding import shuffle_into_shards
+from ringvault.llm.spans import listing, of_kinds
+from ringvault.llm.toxicity import fit_toxicity, score_toxicity
 
 SHARDS = 24
+QUALITY_SHARE = 0.8
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def held_out() -> Column:
+    """The quarter of all ids whose toxicity labels are kept back to measure the model."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> NoisyOr:
+    labels = read_table(spark, folder, "labels").where(~held_out())
+    return fit_toxicity(read_table(spark, folder, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity and offending sentences, and whether its label was held out."""
+    scored = score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", "offending")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the certain ones."""
+    found = find_personal_data(read_table(spark, folder, "documents"))
+    return _span_report(found, [kind.name for kind in KINDS if kind.certain])
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of secrets, with counts and a digest of those found by patterns."""
+    return _span_report(scan_secrets(read_table(spark, folder, "documents")), list(PATTERNS))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the id that stays of its group of equal texts."""
     groups = exact_groups(read_table(spark, folder, "documents"))
@@ -61,6 +100,24 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
     )
 
 
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to those labelled as good, and whether the sample keeps it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    good = read_table(spark, folder, "labels").where(F.col("quality") == 1).select("doc_id")
+    target = lookup_join(docs, good, ["doc_id"], "left_semi")
+    return importance_resample(docs, target, QUALITY_SHARE).withColumnRenamed("selected", "kept")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of texts that share 80% of their 4-word shingles."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=4)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the benchmark items found in it."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot, with the size and checksum of the text that arrived there.
 
@@ -89,3 +146,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     ledger = training_mix(read_table(spark, folder, "documents")).ledger()
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return ledger.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+    spans = F.col("spans")
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(spans, kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listing(of_kinds(spans, *base_kinds)), 256).alias("base_sha256"),
+        listing(spans).alias("spans"),
+    )

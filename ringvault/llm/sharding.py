@@ -65,7 +65,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write a new folder with one ``shard=N`` each. Its files, by name, hold the slots in order."""
+    """Write a new folder with a ``shard=N`` for each shard, every file in it ordered by slot."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
