@@ -46,16 +46,20 @@ class Bags:
         )
 
     def only(self, features: np.ndarray) -> Self:
-        """Keep just these features, numbered by their place in the list, and the words with any."""
+        """Keep just these features, numbered by their place in the list, and the words with any.
+
+        A sentence keeps each such word once, so that repeating a faint sign does not prove it.
+        """
         places = np.full(FEATURES, -1, np.int32)
         places[features] = np.arange(len(features))
         renumbered = places[self.gram_feature]
         gram_term = self.gram_term[renumbered >= 0]
         words = (np.bincount(gram_term, minlength=self.terms) > 0)[self.word_term]
+        word_sentence, word_term = _distinct_pairs(self.word_sentence[words], self.word_term[words])
         return replace(
             self,
-            word_sentence=self.word_sentence[words],
-            word_term=self.word_term[words],
+            word_sentence=word_sentence,
+            word_term=word_term,
             gram_term=gram_term,
             gram_feature=renumbered[renumbered >= 0],
         )
@@ -84,15 +88,18 @@ class NoisyOr:
         positive: np.ndarray,
         importance: np.ndarray,
         candidates: int = 2000,
-        penalty: float = 1.0,
+        doubt: float = 10.0,
         steps: int = 300,
     ) -> Self:
         """Minimise the documents' weighted log loss plus an L1 penalty, by projected Adam.
 
-        The penalty is phased in, because at first the blame for a label is spread thinly over
-        all sentences. A small chance of a wrong label keeps single documents from dominating.
+        A feature's penalty grows as its evidence at the level of documents falls below ``doubt``.
+        It is phased in, because at first the blame for a label is spread thinly over all
+        sentences. A small chance of a wrong label keeps single documents from dominating.
         """
-        features = _telling_features(bags, positive, candidates)
+        features, evidence = _telling_features(bags, positive, candidates)
+        if not positive.any():
+            return cls(features, evidence, -np.inf)
         bags, wrong_label = bags.only(features), 1e-3
         theta = np.r_[np.full(len(features), 0.1), -7.0]
         momentum, energy = np.zeros_like(theta), np.zeros_like(theta)
@@ -102,7 +109,7 @@ class NoisyOr:
             pull = clean / np.where(positive, -of_documents - wrong_label, clean + wrong_label)
             blame = (importance * pull)[bags.sentence_document] * of_sentences
             slope = np.r_[bags.to_features(blame, len(features)), blame.sum()]
-            slope[:-1] += penalty * min(2 * step / steps, 1)
+            slope[:-1] += (doubt / evidence) ** 2 * min(2 * step / steps, 1)
             momentum += 0.1 * (slope - momentum)
             energy += 0.02 * (slope**2 - energy)
             rate = 0.2 * min(3 * (1 - step / steps), 1)
@@ -126,6 +133,10 @@ def _sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(groups, values, size).astype(float, copy=False)
 
 
+def _distinct_pairs(groups: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.unique(groups.astype(np.int64) << 32 | terms), 1 << 32)
+
+
 def _grams(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The term and feature of each whole term and of its byte n-grams, spaces around it included."""
     encoded = terms.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
@@ -142,13 +153,12 @@ def _grams(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(features)
 
 
-def _telling_features(bags: Bags, positive: np.ndarray, most: int) -> np.ndarray:
-    """The features most over-represented in positive documents, by the G statistic.
+def _telling_features(bags: Bags, positive: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features most over-represented in positive documents, and each one's log likelihood ratio.
 
     A term counts once per document.
     """
-    uses = np.unique(bags.sentence_document[bags.word_sentence] * bags.terms + bags.word_term)
-    documents, terms = np.divmod(uses, max(bags.terms, 1))
+    documents, terms = _distinct_pairs(bags.sentence_document[bags.word_sentence], bags.word_term)
     inside, outside = (
         _sums(bags.gram_feature, np.bincount(of, minlength=bags.terms)[bags.gram_term], FEATURES)
         for of in (terms[positive[documents]], terms[~positive[documents]])
@@ -158,4 +168,5 @@ def _telling_features(bags: Bags, positive: np.ndarray, most: int) -> np.ndarray
     inside, outside = inside[features], outside[features]
     rate = inside / (inside + outside)
     evidence = inside * np.log(rate / share) + outside * np.log((1 - rate + 1e-12) / (1 - share))
-    return features[np.argsort(-evidence, kind="stable")[:most]]
+    strongest = np.argsort(-evidence, kind="stable")[: min(most, (evidence > 0).sum())]
+    return features[strongest], evidence[strongest]
