@@ -41,8 +41,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule | None = No
 
     A leak is an item's best window: ``similarity``, ``item_id``, ``start`` (in words from 0) and
     ``length``. Words are runs of letters and digits in lower case, so neither case, punctuation
-    nor layout hides an item. A window may run past the end of its text. A copy is always found,
-    and an edited one if its fingerprint stays within the radius.
+    nor layout hides an item. A window may run past the end of its text; what it lacks then counts
+    as shingles of no item. A copy is always found, and an edited one if its fingerprint stays
+    within the radius.
 
     Null and empty texts are clean, and repeated rows share one verdict. Items with the same words
     count as the one with the smallest id, and items shorter than a shingle match nothing. Other
@@ -212,12 +213,13 @@ def _verified(
     windows = candidates.join(passages.drop("runs"), ["text_key", "passage"])
     found = _with_shingles(windows, offset, offset + F.col("length"), rule)
     found = found.groupBy(*candidate, "shingle").agg(F.count("*").alias("in_window"))
-    found = lookup_join(found, shingles.select("shingle", "weight").distinct(), ["shingle"], "left")
+    found = lookup_join(found, shingles.select("shingle", "weight").distinct(), ["shingle"])
     in_items = shingles.select("item", "shingle", "in_item", "item_weight")
     found = lookup_join(found, in_items, ["item", "shingle"], "left")
 
-    weight = F.coalesce("weight", F.lit(1.0))
+    weight = F.col("weight")
+    unknown = F.col("length") - rule.shingle_words + 1 - F.sum("in_window")
     common = F.sum(weight * F.least("in_window", F.coalesce("in_item", F.lit(0))))
-    union = F.sum(weight * F.col("in_window")) + F.max("item_weight") - common
+    union = unknown + F.sum(weight * F.col("in_window")) + F.max("item_weight") - common
     scored = found.groupBy(*candidate).agg(F.round(common / union, 9).alias("similarity"))
     return scored.where(F.col("similarity") >= rule.similarity)
