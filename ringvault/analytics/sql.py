@@ -168,11 +168,17 @@ DAYS_TO_SETTLE = f"""
         SELECT user_id, billing_period, pay_date,
             sum(payment_sum) OVER (PARTITION BY user_id, billing_period ORDER BY pay_date) AS so_far
         FROM ({POSTINGS})
-    ), charges AS (
-        SELECT billing_period,
-            min(pay_date) FILTER (so_far >= billed) - last_day({_PERIOD_START}) AS days
+    ), compared AS (
+        SELECT user_id, billing_period, pay_date,
+            max(pay_date) FILTER (coalesce(so_far, 0) < billed)
+                OVER (PARTITION BY user_id, billing_period) AS last_short
         FROM ({_PERIOD_TOTALS}) LEFT JOIN paid USING (user_id, billing_period)
         WHERE billed > 0
+    ), charges AS (
+        SELECT billing_period,
+            min(pay_date) FILTER (last_short IS NULL OR pay_date > last_short)
+                - last_day({_PERIOD_START}) AS days
+        FROM compared
         GROUP BY user_id, billing_period
     )
     SELECT billing_period, count(*) AS charge_cnt, count(days) AS settled_cnt,

@@ -3,6 +3,9 @@
 from datetime import date, timedelta
 
 from ringvault.analytics import queries
+from ringvault.analytics.receivables import settlements
+from ringvault.sources.catalog import BILLING, PAYMENT
+from ringvault.sources.staging import Staging
 from tests.compare import rows_of
 from tests.samples import bill, payment, profile, record, ticket
 
@@ -39,6 +42,23 @@ def test_a_charge_is_settled_by_the_payment_that_completes_it(spark, stage):
     assert rows_of(queries.settlement_delays(spark, staging.folder)) == [("2013-01", 2, 1, 4, 4)]
 
 
+def test_a_refund_reopens_a_charge_until_it_is_paid_again(spark, stage):
+    def refunded(**keys):
+        return [payment("2013-02-05", **keys), payment("2013-02-10", "-10", **keys)]
+
+    again = payment("2013-02-20", user_id=2)
+    staging = stage(
+        stg_billing=[bill(), bill(user_id=2)], stg_payment=[*refunded(), *refunded(user_id=2), again]
+    )
+    assert rows_of(queries.settlement_delays(spark, staging.folder)) == [("2013-01", 2, 1, 20, 20)]
+
+
+def test_as_many_charges_have_a_delay_as_are_settled(spark, sample):
+    states = settlements(*map(Staging(spark, sample).sound, (BILLING, PAYMENT)))
+    counts = rows_of(queries.settlement_delays(spark, sample), "settled_cnt")
+    assert sum(n for (n,) in counts) == states.where("billed > 0 AND status = 'settled'").count()
+
+
 def test_the_revenue_bridge_leads_from_each_month_to_the_next(spark, stage):
     bills = [*monthly_bills("10", None, "7"), *monthly_bills("5", "8", "6", user_id=2)]
     assert rows_of(queries.revenue_bridge_monthly(spark, stage(stg_billing=bills).folder)) == [
