@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringvault.functions.measures import or_zero, total
@@ -12,6 +12,8 @@ from ringvault.sources.source import Source
 from ringvault.storage.warehouse import Warehouse
 from ringvault.vault.layers import quarantine_table
 
+MERGE_GROUPS = 32
+
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per column: rows, nulls, blanks, distinct values and the rows of the commonest value.
@@ -39,23 +41,32 @@ def column_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def hot_keys(rows: DataFrame, key: str, share: float = 0.01) -> DataFrame:
-    """Every value of ``key`` with at least ``share`` of the rows, and none with under half that.
+def hot_keys(rows: DataFrame, *keys: str, share: float = 0.01) -> DataFrame:
+    """Per ``key_kind``, each value with at least ``share`` of the rows, and none with under half.
 
-    Each task keeps a frequent-items sketch, so no keys are shuffled. A sketch of k counters is
-    never off by more than 4/k of the rows, which is here an eighth of ``share``.
+    Each task keeps a frequent-items sketch of each key, so one scan does and no keys are shuffled.
+    The sketches are merged in ``MERGE_GROUPS`` groups first, which bounds what the last task gets.
+    A sketch of k counters is never off by more than 4/k of the rows, here an eighth of ``share``.
     """
-    counters, candidates = round(32 / share), round(2 / share)
-    frequent = F.call_function("approx_top_k", F.col(key), F.lit(candidates), F.lit(counters))
+    counters, candidates = F.lit(round(32 / share)), F.lit(round(2 / share))
+
+    def sketches(step: str) -> list[Column]:
+        return [F.call_function(step, F.col(key), counters).alias(key) for key in keys]
+
+    merged = (
+        rows.select([F.col(key).cast("string") for key in keys])
+        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(F.count("*").alias("source_rows"), *sketches("approx_top_k_accumulate"))
+        # Unlike a global aggregate, this gives no row, and so no blank sketch, for no input.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("source_rows").alias("source_rows"), *sketches("approx_top_k_combine"))
+    )
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), candidates)
     return (
-        rows.agg(F.count("*").alias("source_rows"), frequent.alias("frequent"))
-        .select("source_rows", F.inline("frequent"))
-        .where(F.col("count") >= 0.75 * share * F.col("source_rows"))
-        .select(
-            F.col("item").cast("string").alias("key_value"),
-            "source_rows",
-            F.col("count").alias("estimated_rows"),
-        )
+        merged.unpivot("source_rows", list(keys), "key_kind", "sketch")
+        .select("key_kind", "source_rows", F.inline(frequent).alias("key_value", "estimated_rows"))
+        .where(F.col("estimated_rows") >= 0.75 * share * F.col("source_rows"))
+        .select("key_kind", "key_value", "source_rows", "estimated_rows")
     )
 
 

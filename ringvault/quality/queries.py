@@ -8,18 +8,14 @@ from ringvault.quality import profile
 from ringvault.quality.reconciliation import reconcile
 from ringvault.session import for_each
 from ringvault.sources.catalog import ISSUE, PAYMENT, SOURCES, TRAFFIC
+from ringvault.sources.source import Source
 from ringvault.sources.staging import Staging
 from ringvault.storage.warehouse import Warehouse
 from ringvault.vault.layers import write_quarantine
 from ringvault.vault.load import load_vault
 from ringvault.vault.model import HUB_ACCOUNT, HUB_DEVICE, HUB_USER
 
-_SKEW_PRONE_KEYS = (
-    (TRAFFIC, HUB_USER),
-    (TRAFFIC, HUB_DEVICE),
-    (ISSUE, HUB_USER),
-    (PAYMENT, HUB_ACCOUNT),
-)
+_SKEW_PRONE_KEYS = {TRAFFIC: (HUB_USER, HUB_DEVICE), ISSUE: (HUB_USER,), PAYMENT: (HUB_ACCOUNT,)}
 
 
 def source_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,14 +37,12 @@ def source_profile(spark: SparkSession, folder: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The users, devices and accounts that hold 1% or more of a source's sound rows."""
     staging = Staging(spark, folder)
-    return union_all(
-        _labelled(
-            profile.hot_keys(staging.sound(source), hub.key),
-            "key_kind",
-            f"{source.name}_{hub.name}",
-        )
-        for source, hub in _SKEW_PRONE_KEYS
-    )
+
+    def of(source: Source) -> DataFrame:
+        keys = {f"{source.name}_{hub.name}": F.col(hub.key) for hub in _SKEW_PRONE_KEYS[source]}
+        return profile.hot_keys(staging.sound(source).withColumns(keys), *keys)
+
+    return union_all(map(of, _SKEW_PRONE_KEYS))
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

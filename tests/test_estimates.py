@@ -84,5 +84,5 @@ def test_all_hot_keys_and_no_cold_ones_are_found(spark, folder):
 def test_a_hot_key_is_found_among_far_more_keys_than_the_sketch_has_counters(spark):
     number = F.col("id")
     key = F.when(number % 100 == 0, -1).when(number % 250 == 1, -2).otherwise(number)
-    rows = spark.range(0, 500_000, 1, 5).select(key.alias("key"))
-    assert rows_of(hot_keys(rows, "key")) == [("-1", 500_000, pytest.approx(5_000, abs=625))]
+    rows = spark.range(0, 500_000, 1, 70).select(key.alias("key"))
+    assert rows_of(hot_keys(rows, "key")) == [("key", "-1", 500_000, pytest.approx(5_000, abs=625))]
