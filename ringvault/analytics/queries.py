@@ -1,14 +1,13 @@
-"""Analyses run from a folder of staged tables."""
+"""Analyses run from a folder of staged tables, or from that of a loaded warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ringvault.analytics import billing, receivables, sketches, support, usage, users
 from ringvault.sources.catalog import BILLING, ISSUE, MDM, PAYMENT, TRAFFIC
 from ringvault.sources.source import Source
-from ringvault.sources.staging import Staging
 from ringvault.storage.warehouse import Warehouse
 from ringvault.vault.model import SAT_BILLING
-from ringvault.vault.views import VirtualVault
+from ringvault.vault.views import open_vault
 
 
 def bill_corrections(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,9 +17,8 @@ def bill_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 def bill_reverts_missed(spark: SparkSession, folder: str) -> DataFrame:
     """Bills that the report values wrongly because the satellite skipped their newest amount."""
-    staging = Staging(spark, folder)
-    history = VirtualVault(staging).history(SAT_BILLING)
-    return billing.missed_reverts(staging.sound(BILLING), history)
+    vault = open_vault(spark, folder)
+    return billing.missed_reverts(vault.sound(BILLING), vault.history(SAT_BILLING))
 
 
 def tariff_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,14 +113,14 @@ def traffic_around_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_overview(spark: SparkSession, folder: str) -> DataFrame:
     """One row per user across all sources: current profile, latest phone and lifetime totals."""
-    return users.overview(Staging(spark, folder))
+    return users.overview(open_vault(spark, folder))
 
 
 def users_without_master(spark: SparkSession, folder: str) -> DataFrame:
     """Active users whom the report drops because they have no usable master record."""
-    staging = Staging(spark, folder)
-    activity = {source: staging.sound(source) for source in (BILLING, PAYMENT, ISSUE, TRAFFIC)}
-    return users.without_master(activity, staging.raw(MDM))
+    vault = open_vault(spark, folder)
+    activity = {source: vault.sound(source) for source in (BILLING, PAYMENT, ISSUE, TRAFFIC)}
+    return users.without_master(activity, vault.sound(MDM), vault.rejects(MDM))
 
 
 def user_same_as_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,4 +141,4 @@ def approx_traffic_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sound(spark: SparkSession, folder: str, *sources: Source) -> list[DataFrame]:
-    return [Staging(spark, folder).sound(source) for source in sources]
+    return list(map(open_vault(spark, folder).sound, sources))

@@ -15,29 +15,28 @@ from ringvault.operators.joins import splittable_join
 from ringvault.sources.catalog import MDM, PAYMENT
 from ringvault.sources.records import ATTRIBUTES, current_profiles
 from ringvault.sources.source import Source
-from ringvault.sources.staging import Staging
 from ringvault.storage.scratch import ScratchTable
-from ringvault.vault.model import SAT_TRAFFIC
-from ringvault.vault.views import VirtualVault
+from ringvault.vault.model import HUB_USER, LINK_TRAFFIC, SAT_TRAFFIC
+from ringvault.vault.views import Vault
 
 
-def overview(staging: Staging) -> DataFrame:
+def overview(vault: Vault) -> DataFrame:
     """One row per user of any source: current profile, latest phone and lifetime totals."""
-    vault = VirtualVault(staging)
     devices = (
         vault.satellite(SAT_TRAFFIC)
-        .groupBy("user_id", "device_id")
+        .groupBy(*vault.identity(LINK_TRAFFIC))
         .agg(F.sum(record_size()).alias("traffic_amount"), F.lit(1).alias("device_cnt"))
     )
     phones = (
-        staging.sound(PAYMENT)
+        vault.sound(PAYMENT)
         .where(F.col("phone") != "")
         .groupBy("user_id")
         .agg(F.max(F.struct("pay_date", "phone"))["phone"].alias("phone"))
     )
     yearly = [leg(vault) for leg in (legs.billing_leg, legs.payment_leg, legs.issue_leg)]
+    totals = vault.with_hub(union_all([vault.with_link(devices, LINK_TRAFFIC), *yearly]), HUB_USER)
     return (
-        union_all([current_profiles(staging.sound(MDM)), phones, devices, *yearly])
+        union_all([current_profiles(vault.sound(MDM)), phones, totals])
         .groupBy("user_id")
         .agg(
             *(F.max(name).alias(name) for name in (*ATTRIBUTES, "phone")),
@@ -47,7 +46,9 @@ def overview(staging: Staging) -> DataFrame:
     )
 
 
-def without_master(activity: Mapping[Source, DataFrame], raw_master: DataFrame) -> DataFrame:
+def without_master(
+    activity: Mapping[Source, DataFrame], master: DataFrame, rejected_master: DataFrame
+) -> DataFrame:
     """Users with sound rows of ``activity`` whose master record is ``absent`` or ``unsound``."""
     rows = union_all(
         sound.select(
@@ -61,7 +62,8 @@ def without_master(activity: Mapping[Source, DataFrame], raw_master: DataFrame)
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     )
-    listed = raw_master.groupBy("user_id").agg(F.bool_or(MDM.is_sound()).alias("registered"))
+    records = union_all([master.select("user_id"), rejected_master.select("user_id", "defect")])
+    listed = records.groupBy("user_id").agg(F.bool_or(F.isnull("defect")).alias("registered"))
     reason = F.when(F.isnull("registered"), "absent").when(~F.col("registered"), "unsound")
     return (
         active.join(listed, "user_id", "left")

@@ -22,9 +22,10 @@ from ringvault.quality.audit import audit
 from ringvault.quality.reconciliation import reconcile
 from ringvault.session import build_session
 from ringvault.sources.catalog import BILLING, PAYMENT, SOURCES
-from ringvault.sources.staging import Delivery, SchemaMismatch, Staging
+from ringvault.sources.layout import SchemaMismatch
+from ringvault.sources.staging import Delivery, Staging
 from ringvault.storage.warehouse import Warehouse
-from ringvault.tables import STREAMS, TABLES, register_views, user_tables_outside_vault
+from ringvault.tables import CHANGE_LOGS, STREAMS, TABLES, register_views, user_tables_outside_vault
 from ringvault.vault import compaction, erasure
 from ringvault.vault import queries as vault_queries
 from ringvault.vault.load import UnfinishedLoad, load_vault, next_year_due
@@ -44,6 +45,13 @@ QUERIES = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+# The queries that can read a loaded warehouse in place of the staged tables.
+WAREHOUSE_QUERIES = {
+    name
+    for name, query in QUERIES.items()
+    if query.__module__ in (mart_queries.__name__, analytics_queries.__name__)
+    and query is not mart_queries.report_mart_load
+}
 
 _SOURCES = {source.name: source for source in SOURCES}
 _STREAMS = {job.name: job for job in STREAMS}
@@ -72,7 +80,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load all years of all sources and publish every report year."""
-    backfill.backfill(Warehouse(spark, args.warehouse), _all_deliveries(spark, args))
+    warehouse = Warehouse(spark, args.warehouse)
+    backfill.backfill(warehouse, _all_deliveries(spark, args), args.last_year)
 
 
 def _run_year(spark: SparkSession, args: Namespace) -> None:
@@ -82,7 +91,7 @@ def _run_year(spark: SparkSession, args: Namespace) -> None:
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Run, one after another, the delivered years that are not yet published."""
-    yearly.catch_up(Warehouse(spark, args.warehouse), _all_deliveries(spark, args))
+    yearly.catch_up(Warehouse(spark, args.warehouse), _all_deliveries(spark, args), args.last_year)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -115,8 +124,12 @@ def _erase(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Shrink a hub satellite to one row per key, payload and load."""
-    compaction.compact(Warehouse(spark, args.warehouse), _HUB_SATELLITES[args.satellite])
+    """Shrink a hub satellite, or the result of a paused stream, to the rows that still matter."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.history in CHANGE_LOGS:
+        CHANGE_LOGS[args.history].compact(warehouse)
+    else:
+        compaction.compact(warehouse, _HUB_SATELLITES[args.history])
 
 
 def _defragment(spark: SparkSession, args: Namespace) -> None:
@@ -154,9 +167,12 @@ def _check(spark: SparkSession, args: Namespace) -> int:
     return 1 if findings else 0
 
 
-def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run one query on the staged tables and save its result."""
-    QUERIES[args.name](spark, args.staging).write.parquet(args.output)
+def _query(spark: SparkSession, args: Namespace) -> int | None:
+    """Run one query, on the staged tables or on the warehouse, and save its result."""
+    if args.warehouse and args.name not in WAREHOUSE_QUERIES:
+        print(f"refused: {args.name} needs --staging", file=sys.stderr)
+        return 1
+    return QUERIES[args.name](spark, args.warehouse or args.staging).write.parquet(args.output)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -177,9 +193,11 @@ def _parser() -> ArgumentParser:
             options.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         return options
 
-    add(_backfill, "warehouse", "staging")
+    for command in (_backfill, _catch_up):
+        add(command, "warehouse", "staging").add_argument(
+            "--last-year", type=int, help="the last complete year, if later rows are staged too"
+        )
     add(_run_year, "warehouse", "staging").add_argument("year", type=int)
-    add(_catch_up, "warehouse", "staging")
 
     load = add(_load, "warehouse", "staging")
     load.add_argument("source", choices=_SOURCES)
@@ -199,7 +217,7 @@ def _parser() -> ArgumentParser:
     redeliver.add_argument("load_date", type=date.fromisoformat, help="any day but 1 January")
 
     add(_erase, "warehouse").add_argument("users", help="Parquet table with a user_id column")
-    add(_compact, "warehouse").add_argument("satellite", choices=_HUB_SATELLITES)
+    add(_compact, "warehouse").add_argument("history", choices=[*_HUB_SATELLITES, *CHANGE_LOGS])
     add(_defragment, "warehouse").add_argument("table", choices=TABLES, metavar="TABLE")
 
     stream = add(_stream, "warehouse", "inbox")
@@ -209,7 +227,11 @@ def _parser() -> ArgumentParser:
 
     add(_status, "warehouse")
     add(_check, "warehouse")
-    add(_query, "staging", "output").add_argument("name", choices=sorted(QUERIES), metavar="NAME")
+    query = add(_query, "output")
+    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME")
+    origin = query.add_mutually_exclusive_group(required=True)
+    for folder in ("staging", "warehouse"):
+        origin.add_argument(f"--{folder}", help=_FOLDERS[folder])
     add(_sql, "warehouse", "output").add_argument("statement")
     return parser
 

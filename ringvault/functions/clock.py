@@ -5,7 +5,8 @@ session time zone, where daylight saving can move them. Nothing here does.
 """
 
 from collections.abc import Collection
-from datetime import MAXYEAR, UTC, date, datetime
+from datetime import MAXYEAR, date
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,9 +22,9 @@ def years_from(first: int) -> range:
 ALL_YEARS = years_from(0)
 
 
-def last_full_year() -> int:
-    """The latest year that is over."""
-    return datetime.now(UTC).year - 1
+def end_of_run(start: int, years: Collection[int]) -> int:
+    """The last of the ``years`` that follow ``start`` without a gap; ``start`` if none does."""
+    return next(year for year in count(start) if year + 1 not in years)
 
 
 def as_years(years: int | range) -> range:

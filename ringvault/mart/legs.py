@@ -19,7 +19,7 @@ from ringvault.vault.views import Vault
 def billing_leg(vault: Vault, years: Collection[int] = ALL_YEARS) -> DataFrame:
     """``billing_sum`` and ``bill_cnt``. A correction replaces the bill it corrects."""
     bills = (
-        vault.satellite(model.SAT_BILLING)
+        vault.for_periods(model.SAT_BILLING, years)
         .groupBy(*vault.identity(model.LINK_BILLING))
         .agg(newest_amount("effective_from", "billing_sum").alias("amount"))
     )
@@ -31,7 +31,7 @@ def billing_leg(vault: Vault, years: Collection[int] = ALL_YEARS) -> DataFrame:
 def payment_leg(vault: Vault, years: Collection[int] = ALL_YEARS) -> DataFrame:
     """``payment_sum`` and ``payment_cnt``, by the year paid for. Every stored payment counts."""
     payments = (
-        vault.satellite(model.SAT_PAYMENT)
+        vault.for_periods(model.SAT_PAYMENT, years)
         .groupBy(*vault.identity(model.LINK_PAYMENT))
         .agg(F.sum("payment_sum").alias("amount"), F.count("*").alias("postings"))
     )

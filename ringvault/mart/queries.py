@@ -1,4 +1,8 @@
-"""Reports run from a folder of staged tables."""
+"""Reports run from a folder of staged tables.
+
+All but ``report_mart_load`` also take the folder of a loaded warehouse. They then show what it
+stores, corrections and erasures included.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,52 +13,52 @@ from ringvault.sources.staging import Staging
 from ringvault.storage.scratch import ScratchTable
 from ringvault.storage.warehouse import Warehouse
 from ringvault.vault.load import load_vault
-from ringvault.vault.views import VirtualVault
+from ringvault.vault.views import open_vault
 
 
 def report_billing_leg(spark: SparkSession, folder: str) -> DataFrame:
     """What each user was billed per year, counting the newest stored version of each bill."""
-    return legs.billing_leg(_vault(spark, folder))
+    return legs.billing_leg(open_vault(spark, folder))
 
 
 def report_payment_leg(spark: SparkSession, folder: str) -> DataFrame:
     """What each user paid for each billing year, whenever the money came in."""
-    return legs.payment_leg(_vault(spark, folder))
+    return legs.payment_leg(open_vault(spark, folder))
 
 
 def report_traffic_leg(spark: SparkSession, folder: str) -> DataFrame:
     """The bytes that each user sent and received per year."""
-    return legs.traffic_leg(_vault(spark, folder))
+    return legs.traffic_leg(open_vault(spark, folder))
 
 
 def report_issue_leg(spark: SparkSession, folder: str) -> DataFrame:
     """The number of stored ticket rows of each user per year."""
-    return legs.issue_leg(_vault(spark, folder))
+    return legs.issue_leg(open_vault(spark, folder))
 
 
 def report_user_year(spark: SparkSession, folder: str) -> DataFrame:
     """The rows behind the report: each billed user and year, once per master record."""
-    return report.user_year_report(_vault(spark, folder))
+    return report.user_year_report(open_vault(spark, folder))
 
 
 def report_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly segment report straight from the staged tables, to preview it before a load."""
-    return report.segment_report(_vault(spark, folder))
+    return report.segment_report(open_vault(spark, folder))
 
 
 def report_current_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The segment report with each billed user counted once, under their current profile."""
-    return report.current_profile_report(_vault(spark, folder))
+    return report.current_profile_report(open_vault(spark, folder))
 
 
 def report_leakage(spark: SparkSession, folder: str) -> DataFrame:
     """Why report totals differ from the vault: unbilled, unregistered and double-counted users."""
-    return report.leakage(_vault(spark, folder))
+    return report.leakage(open_vault(spark, folder))
 
 
 def report_development(spark: SparkSession, folder: str) -> DataFrame:
     """Each billing year's bills and payments as known after each load year: when to restate."""
-    return development(_vault(spark, folder))
+    return development(open_vault(spark, folder))
 
 
 def report_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +74,7 @@ def report_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
 def report_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """The five dimension tables after all report years, with each member's id and first year."""
     warehouse = Warehouse.in_scratch(spark)
-    with ScratchTable(report.reported_segments(_vault(spark, folder)), "segments") as segments:
+    with ScratchTable(report.reported_segments(open_vault(spark, folder)), "segments") as segments:
         star.grow_dimensions(warehouse, segments)
     return star.read_dimensions(warehouse)
 
@@ -81,7 +85,3 @@ def report_mart_load(spark: SparkSession, folder: str) -> DataFrame:
     load_vault(warehouse, Staging(spark, folder).deliveries(*SOURCES))
     star.publish(warehouse)
     return star.read_fact(warehouse)
-
-
-def _vault(spark: SparkSession, folder: str) -> VirtualVault:
-    return VirtualVault(Staging(spark, folder))

@@ -25,7 +25,7 @@ BILLING = Source(
         PeriodKey("billing_period"),
         TextKey("service"),
         TextKey("tariff"),
-        AmountText("billing_sum"),
+        AmountText("billing_sum", alias="sum"),
         TimeText("created_at", first_year=FIRST_ACTIVITY_YEAR),
     ),
 )
@@ -67,7 +67,7 @@ PAYMENT = Source(
         Field("phone"),
         PeriodKey("billing_period"),
         DateText("pay_date", first_year=FIRST_ACTIVITY_YEAR),
-        Field("payment_sum", "decimal(10,2)"),
+        Field("payment_sum", "decimal(10,2)", alias="sum"),
     ),
 )
 
@@ -76,7 +76,7 @@ TRAFFIC = Source(
     "stg_traffic",
     (
         NumberKey("user_id", "bigint"),
-        EpochMillis("timestamp_ms", "bigint", first_year=FIRST_ACTIVITY_YEAR),
+        EpochMillis("timestamp_ms", "bigint", alias="timestamp", first_year=FIRST_ACTIVITY_YEAR),
         TextKey("device_id"),
         Field("device_ip_addr"),
         Field("bytes_sent", "bigint"),

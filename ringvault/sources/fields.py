@@ -23,10 +23,18 @@ OUT_OF_RANGE = "out_of_range"
 
 @dataclass(frozen=True)
 class Field:
-    """A column that passes through every layer unchanged, whatever it holds."""
+    """A column that passes through every layer unchanged, whatever it holds.
+
+    ``alias`` is the source system's own name for it, which files may use instead.
+    """
 
     name: str
     raw_type: str = "string"
+    alias: str | None = None
+
+    @property
+    def raw_names(self) -> tuple[str, ...]:
+        return (self.name, self.alias) if self.alias else (self.name,)
 
     @property
     def typed_name(self) -> str:

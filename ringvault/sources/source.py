@@ -9,6 +9,7 @@ from ringvault.functions.clock import ALL_YEARS, years_from
 from ringvault.sources.fields import Clock, Field
 
 UNDATED = 0
+FAULT_COLUMNS = {"column_name": "string", "defect": "string", "batch_year": "int"}
 
 
 @dataclass(frozen=True)
@@ -36,20 +37,21 @@ class Source:
     def typed_columns(self) -> dict[str, str]:
         return {field.typed_name: field.typed_type for field in self.fields}
 
-    @property
-    def raw_schema(self) -> str:
-        return ", ".join(f"{name} {data_type}" for name, data_type in self.raw_columns.items())
-
     def load_years(self, years: range = ALL_YEARS) -> range:
         """Those of ``years`` in which this source is loaded at all."""
         return range(max(years.start, self.clock.first_year), years.stop)
 
+    def castable(self, years: range = ALL_YEARS) -> str:
+        """SQL: whether a raw row is dated in ``years`` and can be cast."""
+        others = (field.castable() for field in self.fields if field != self.clock)
+        return " AND ".join([self._dated_in(years), *others])
+
+    def cast(self, castable: DataFrame) -> DataFrame:
+        return castable.selectExpr(*(f"{f.cast()} AS {f.typed_name}" for f in self.fields))
+
     def typed(self, raw: DataFrame, years: range = ALL_YEARS) -> DataFrame:
         """The castable raw rows dated in ``years``, cast. Keys stay as they came."""
-        others = (field.castable() for field in self.fields if field != self.clock)
-        castable = " AND ".join([self._dated_in(years), *others])
-        casts = (f"{field.cast()} AS {field.typed_name}" for field in self.fields)
-        return raw.where(castable).selectExpr(*casts)
+        return self.cast(raw.where(self.castable(years)))
 
     def keyed(self, typed: DataFrame) -> DataFrame:
         """The typed rows that have all their business keys, with the keys in normal form."""
@@ -66,33 +68,37 @@ class Source:
         """Whether the vault takes a raw row; never null."""
         return F.expr(f"({' AND '.join(field.sound() for field in self.fields)}) IS TRUE")
 
-    def rejects(
-        self, raw: DataFrame, years: range = ALL_YEARS, *, need_keys: bool = True
-    ) -> DataFrame:
-        """The raw rows that a load of ``years`` turns down, and those that fit no year at all.
+    def classified(self, raw: DataFrame, *, need_keys: bool = True) -> DataFrame:
+        """Every raw row with the ``FAULT_COLUMNS``.
 
-        ``column_name`` is the first column at fault and ``defect`` what is wrong with it.
-        ``batch_year`` is the row's year, or ``UNDATED``. Without ``need_keys`` only the
-        demands of the typed layer count.
+        ``column_name`` is the first column at fault and ``defect`` what is wrong with it; both
+        are null for a sound row. ``batch_year`` is the row's year, or ``UNDATED``. Without
+        ``need_keys`` only the demands of the typed layer count.
         """
-        checks = {field: field.sound() if need_keys else field.castable() for field in self.fields}
         faults = " ".join(
             f"WHEN {passes} IS NOT TRUE THEN array('{field.name}', {field.defect()})"
-            for field, passes in checks.items()
+            for field, passes in self._checks(need_keys).items()
         )
-        earlier, later = self._dated_in(range(years.start)), self._dated_in(years_from(years.stop))
         year = f"if({self.clock.castable()}, year({self.clock.cast()}), {UNDATED})"
-        return (
-            raw.where(f"({earlier} OR {later} OR {' AND '.join(checks.values())}) IS NOT TRUE")
-            .selectExpr("*", f"CASE {faults} END AS fault")
-            .selectExpr(
-                *self.raw_columns,
-                "fault[0] AS column_name",
-                "fault[1] AS defect",
-                f"{year} AS batch_year",
-            )
+        return raw.selectExpr(*self.raw_columns, f"CASE {faults} END AS fault").selectExpr(
+            *self.raw_columns,
+            "fault[0] AS column_name",
+            "fault[1] AS defect",
+            f"{year} AS batch_year",
         )
 
+    def rejects(
+        self, raw: DataFrame, years: range = ALL_YEARS, *, need_keys: bool = True
+    ) -> DataFrame:
+        """The ``classified`` rows that a load of ``years`` turns down, and those of no year."""
+        passes = " AND ".join(self._checks(need_keys).values())
+        earlier, later = self._dated_in(range(years.start)), self._dated_in(years_from(years.stop))
+        turned_down = raw.where(f"({earlier} OR {later} OR {passes}) IS NOT TRUE")
+        return self.classified(turned_down, need_keys=need_keys)
+
+    def _checks(self, need_keys: bool) -> dict[Field, str]:
+        return {field: field.sound() if need_keys else field.castable() for field in self.fields}
+
     def _dated_in(self, years: range) -> str:
         loaded = self.load_years(years)
         return self.clock.within(loaded) if loaded else "false"

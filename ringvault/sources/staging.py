@@ -6,27 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringvault.functions.clock import ALL_YEARS
 from ringvault.session import for_each
+from ringvault.sources.layout import check_every_file, read_raw
 from ringvault.sources.source import Source
 
-# Pairs of a delivered and a declared type between which Parquet reads without loss.
-LOSSLESS_READS = {("int", "bigint"), ("timestamp", "timestamp_ntz")}
-
-
-class SchemaMismatch(ValueError):
-    """A staged table lacks a declared column or holds it in another type."""
-
 
 @dataclass(frozen=True)
 class Delivery:
-    """Raw rows of one source, with the name of the staged table they came in."""
+    """Raw rows of one source, with the name of the staged table they came in.
+
+    If the rows are all that a Parquet file or folder holds, ``path`` names it. Loads then read
+    only the files that they have not seen.
+    """
 
     source: Source
     table: str
     rows: DataFrame
+    path: str | None = None
 
     def plus(self, other: "Delivery") -> "Delivery":
         """This delivery once the rows of ``other`` have been added to it."""
-        return replace(self, rows=self.rows.unionByName(other.rows))
+        return replace(self, rows=self.rows.unionByName(other.rows), path=None)
 
     def sound(self) -> DataFrame:
         return self.source.sound(self.rows)
@@ -41,28 +40,18 @@ class Staging:
 
     def raw(self, source: Source, table: str | None = None) -> DataFrame:
         """A staged table, by default the source's own, read with the declared schema."""
-        return self.spark.read.schema(source.raw_schema).parquet(self._path(source, table))
+        return read_raw(self.spark, source, [self._path(source, table)])
 
     def sound(self, source: Source, years: range = ALL_YEARS) -> DataFrame:
         """The sound rows of the source's staged table that are dated in ``years``."""
         return source.sound(self.raw(source), years)
 
     def delivery(self, source: Source, table: str | None = None) -> Delivery:
-        """A staged table that is fit to load.
-
-        The files are checked first: a missing column would otherwise read as all null, and
-        the load would replace good slices with nothing.
-        """
-        path = self._path(source, table)
-        found = dict(self.spark.read.parquet(path).dtypes)
-        faults = [
-            f"{name} is {found.get(name, 'absent')}, not {declared}"
-            for name, declared in source.raw_columns.items()
-            if found.get(name) != declared and (found.get(name), declared) not in LOSSLESS_READS
-        ]
-        if faults:
-            raise SchemaMismatch(f"{path}: {'; '.join(faults)}")
-        return Delivery(source, table or source.table, self.raw(source, table))
+        """A staged table of which every file is fit to load."""
+        path, rows = self._path(source, table), self.raw(source, table)
+        if len(rows.inputFiles()) > 1:
+            check_every_file(self.spark, source, path)
+        return Delivery(source, table or source.table, rows, path)
 
     def deliveries(self, *sources: Source) -> list[Delivery]:
         return for_each(self.spark, self.delivery, sources)

@@ -1,6 +1,6 @@
 """Tables kept current from arriving files, with Structured Streaming.
 
 Bills are corrected and records turn up years late, so no watermark could ever close a key.
-The jobs therefore keep their state in warehouse tables rather than in the state store, and each
-batch reads and writes only the slices that it touches.
+The jobs therefore keep their state in warehouse tables rather than in the state store. A batch
+reads only the months or days that it touches, and writes about as many rows as it brings.
 """

@@ -3,6 +3,7 @@
 Each is sliced by year, and a load replaces exactly the slices of its years, even with nothing.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,17 +12,17 @@ from pyspark.sql import functions as F
 from ringvault.functions.clock import ALL_YEARS, as_years, in_years, new_years_day, year_start
 from ringvault.functions.hashing import HASH_TYPE, hash_of
 from ringvault.session import together
-from ringvault.sources.source import UNDATED, Source
+from ringvault.sources.source import FAULT_COLUMNS, UNDATED, Source
 from ringvault.sources.staging import Delivery
 from ringvault.storage.warehouse import Table, Warehouse
+from ringvault.vault.erased import without_erased
 from ringvault.vault.model import STAMP, link_of, satellites_of
 
 
 def quarantine_table(source: Source, staged_table: str | None = None) -> Table:
     """Each staged table has its own, so a redelivery does not wipe the first one's rejects."""
-    fault = {"column_name": "string", "defect": "string", "batch_year": "int"}
     name = f"quarantine_{staged_table or source.table}"
-    return Table(name, source.raw_columns | fault, "batch_year")
+    return Table(name, source.raw_columns | FAULT_COLUMNS, "batch_year")
 
 
 def typed_table(source: Source) -> Table:
@@ -56,21 +57,40 @@ def hashed(source: Source, sound: DataFrame, load_date: date | None = None) -> D
     return stamped(source, sound, load_date).withColumns(link_of(source).hashes() | hashdiffs)
 
 
+def stored_years(warehouse: Warehouse, source: Source) -> set[int]:
+    """The years for which the source's layers were ever given a row."""
+    tables = (typed_table(source), quarantine_table(source))
+    return {int(year) for table in tables for year in warehouse.slices(table)} - {UNDATED}
+
+
+def write_landed(
+    warehouse: Warehouse, delivery: Delivery, landed: DataFrame, years: Collection[int]
+) -> None:
+    """Replace the slices of ``years`` in all three layers, side by side, from their landed rows."""
+    source = delivery.source
+    typed = source.cast(landed.where(f"defect IS NULL OR {source.castable()}"))
+    sound = source.keyed(source.cast(landed.where("defect IS NULL")))
+    load_dates = map(new_years_day, years)
+    together(
+        warehouse.spark,
+        lambda: warehouse.replace(hashed_table(source), hashed(source, sound), load_dates),
+        lambda: _replace_typed(warehouse, source, typed, years),
+        lambda: _set_aside(warehouse, delivery, landed.where("defect IS NOT NULL"), years),
+    )
+
+
 def write_quarantine(
     warehouse: Warehouse, delivery: Delivery, years: range = ALL_YEARS, *, need_keys: bool = True
 ) -> None:
     """Set aside the rejects of ``years``, and those without a usable date, as they came."""
     rejects = delivery.source.rejects(delivery.rows, years, need_keys=need_keys)
-    table = quarantine_table(delivery.source, delivery.table)
-    # Every input task holds a few rejects; without the rebalance each would write tiny files.
-    warehouse.replace(table, rejects.hint("rebalance", "batch_year"), [UNDATED, *years])
+    _set_aside(warehouse, delivery, without_erased(warehouse, rejects), years)
 
 
 def write_typed(warehouse: Warehouse, delivery: Delivery, years: range = ALL_YEARS) -> None:
     """Replace the typed slices of ``years`` with the delivery's castable rows of those years."""
-    source = delivery.source
-    rows = source.typed(delivery.rows, years).withColumn("batch_year", F.year(source.dated_by))
-    warehouse.replace(typed_table(source), rows, years)
+    typed = without_erased(warehouse, delivery.source.typed(delivery.rows, years))
+    _replace_typed(warehouse, delivery.source, typed, years)
 
 
 def write_hashed(warehouse: Warehouse, source: Source, years: range = ALL_YEARS) -> None:
@@ -88,3 +108,27 @@ def load_typed(warehouse: Warehouse, delivery: Delivery, years: int | range = AL
         lambda: write_typed(warehouse, delivery, years),
         lambda: write_quarantine(warehouse, delivery, years, need_keys=False),
     )
+
+
+def _replace_typed(
+    warehouse: Warehouse, source: Source, typed: DataFrame, years: Collection[int]
+) -> None:
+    dated = typed.withColumn("batch_year", F.year(source.dated_by))
+    warehouse.replace(typed_table(source), dated, years)
+
+
+def _set_aside(
+    warehouse: Warehouse, delivery: Delivery, rejects: DataFrame, years: Collection[int]
+) -> None:
+    """Dated rejects replace those of their years. Undated ones belong to no year and are kept.
+
+    Each is kept as often as any one delivery had it, so a rerun does not double them.
+    """
+    table, undated = quarantine_table(delivery.source, delivery.table), F.col("batch_year") == UNDATED
+    warehouse.recover(table)
+    if str(UNDATED) in warehouse.slices(table):
+        new = rejects.where(undated).exceptAll(warehouse.read(table, [UNDATED]))
+        warehouse.append(table, new)
+        rejects = rejects.where(~undated)
+    # Every input task holds a few rejects; without the rebalance each would write tiny files.
+    warehouse.replace(table, rejects.hint("rebalance", "batch_year"), years)

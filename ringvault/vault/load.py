@@ -1,24 +1,28 @@
-"""The vault load: from deliveries through the layers to hubs, links and satellites."""
+"""The vault load: from deliveries through the landing and layers to hubs, links and satellites."""
 
+import logging
 from collections.abc import Iterable
-from datetime import MAXYEAR
-from functools import partial
-from itertools import chain
+from dataclasses import dataclass
+from datetime import MAXYEAR, date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ringvault.functions.clock import ALL_YEARS, as_years, in_years, last_full_year, new_years_day
-from ringvault.session import for_each, together
-from ringvault.sources.catalog import SOURCES
-from ringvault.sources.source import Source
+from ringvault.functions.clock import ALL_YEARS, as_years, end_of_run, new_years_day
+from ringvault.session import for_each
+from ringvault.sources.catalog import FIRST_ACTIVITY_YEAR, SOURCES
+from ringvault.sources.source import UNDATED, Source
 from ringvault.sources.staging import Delivery
 from ringvault.storage.warehouse import Warehouse
 from ringvault.vault import layers
-from ringvault.vault.model import SATELLITES, Satellite, tables_fed_by
+from ringvault.vault.erased import without_erased
+from ringvault.vault.landing import Landing
+from ringvault.vault.model import SATELLITES, Satellite, satellites_of, tables_fed_by
 from ringvault.vault.progress import Progress, State
 from ringvault.vault.writers import VaultWriter
 
+_log = logging.getLogger(__name__)
+
 
 class UnfinishedLoad(RuntimeError):
     """A job was asked for that depends on a year which is not, or only partly, loaded."""
@@ -30,33 +34,47 @@ def load_vault(
     years: int | range = ALL_YEARS,
     *,
     rerun: bool = False,
+    last_year: int | None = None,
 ) -> None:
     """Load one year, consecutive years or all years of the delivered sources.
 
     Each source carries on from its first unfinished year, which is also how a stopped load is
     restarted. With ``rerun``, finished years are loaded again, from what the deliveries now hold
-    for them. Any number of years takes one write per table and leaves the same rows as loading
-    them one after another.
+    for them, and the later years that were compared with them fall due. Any number of years takes
+    one write per table and leaves the same rows as loading them one after another.
+
+    A load of all years stores every row, but finishes only the years up to ``last_year``. By
+    default these are each source's own unbroken run of years with rows, so that a row from a clock
+    that is far ahead does not close the years before it.
     """
     load = VaultLoad(warehouse, deliveries, years, rerun=rerun)
     load.begin()
     load.write_layers()
     load.write_keys()
     load.write_satellites()
-    load.finish()
+    load.finish(last_year)
 
 
 def next_year_due(warehouse: Warehouse, source: Source) -> int:
-    """The first year of the source that is not loaded."""
-    return Progress(warehouse, source.name).first_unfinished(source.clock.first_year)
+    """The year with which the source's next load carries on."""
+    return Progress(warehouse, source.name).first_to_load(source.load_years())
+
+
+def latest_loaded_year(warehouse: Warehouse) -> int:
+    """How far the warehouse's calendar has come: the last year that any source finished, or 0."""
+    finished = (Progress(warehouse, s.name).years(State.FINISHED, State.STALE) for s in SOURCES)
+    return max(set().union(*finished), default=0)
 
 
 def require_finished_loads(warehouse: Warehouse, up_to: int = MAXYEAR) -> None:
-    """Raise if the load of a year ``up_to`` the given one is running or has stopped midway."""
+    """Raise unless all five sources are loaded equally far, counting the years ``up_to`` one."""
+    latest = max(latest_loaded_year(warehouse), FIRST_ACTIVITY_YEAR)
     for source in SOURCES:
-        started = Progress(warehouse, source.name).years(State.STARTED)
-        if started and min(started) <= up_to:
-            raise UnfinishedLoad(f"{source.name}: finish the load of {min(started)} first")
+        progress = Progress(warehouse, source.name)
+        never = {y for y in source.load_years(range(latest + 1)) if progress.state(y) == State.DUE}
+        pending = never | progress.years(State.STARTED, State.STALE)
+        if pending and min(pending) <= up_to:
+            raise UnfinishedLoad(f"{source.name}: finish the load of {min(pending)} first")
 
 
 class VaultLoad:
@@ -71,35 +89,31 @@ class VaultLoad:
         rerun: bool = False,
     ) -> None:
         self._warehouse = warehouse
-        self._deliveries: dict[Source, Delivery] = {}
-        self._years: dict[Source, range] = {}
+        self._parts: list[_SourceLoad] = []
+        seen: set[Source] = set()
         for delivery in deliveries:
             source = delivery.source
-            if source in self._deliveries:
+            if source in seen:
                 raise ValueError(f"two deliveries of {source.name}: join them with Delivery.plus")
-            self._deliveries[source] = delivery
-            wanted = source.load_years(as_years(years))
-            first = wanted.start if rerun else max(wanted.start, next_year_due(warehouse, source))
+            seen.add(source)
+            progress, wanted = Progress(warehouse, source.name), source.load_years(as_years(years))
+            first = wanted.start if rerun else progress.first_to_load(wanted)
+            if first > wanted.start:
+                _log.info("%s: skipping the years before %d, which are finished", source.name, first)
             if first < wanted.stop:
-                self._years[source] = range(first, wanted.stop)
+                due = range(first, wanted.stop)
+                self._parts.append(_SourceLoad(warehouse, delivery, progress, due, rerun))
 
     def begin(self) -> None:
         """Refuse to skip a year, since a satellite is compared with the loads before it."""
-        for source, years in self._years.items():
-            if (due := next_year_due(self._warehouse, source)) < years.start:
-                raise UnfinishedLoad(f"{source.name}: load {due} before {years.start}")
-        for source, years in self._years.items():
-            self._warehouse.recover(*tables_fed_by(source))
-            self._progress(source).mark(years, State.STARTED)
+        latest = latest_loaded_year(self._warehouse)
+        for part in self._parts:
+            part.require_earlier_years(latest)
+        for_each(self._warehouse.spark, _SourceLoad.begin, self._parts)
 
     def write_layers(self) -> None:
         """Replace the years' slices of the quarantine, the typed table and the hashed table."""
-        quarantines = [
-            partial(layers.write_quarantine, self._warehouse, self._deliveries[source], years)
-            for source, years in self._years.items()
-        ]
-        refinements = [partial(self._type_and_hash, source) for source in self._years]
-        together(self._warehouse.spark, *refinements, *quarantines)
+        for_each(self._warehouse.spark, _SourceLoad.write_layers, self._parts)
 
     def write_keys(self) -> None:
         """Hubs before links, so that no stored row ever points at a key that is missing."""
@@ -109,41 +123,98 @@ class VaultLoad:
 
     def write_satellites(self, satellites: Iterable[Satellite] = SATELLITES) -> None:
         """Write those of ``satellites`` that this load feeds."""
-        writer = self._writer()
+        writer, load_dates = self._writer(), {part.source: part.load_dates for part in self._parts}
 
         def write(satellite: Satellite) -> None:
-            load_dates = [new_years_day(year) for year in self._years[satellite.source]]
-            writer.write_satellite(satellite, load_dates)
+            writer.write_satellite(satellite, load_dates[satellite.source])
 
-        fed = [satellite for satellite in satellites if satellite.source in self._years]
+        fed = [satellite for satellite in satellites if satellite.source in writer.feeds]
         for_each(self._warehouse.spark, write, fed)
 
-    def finish(self) -> None:
-        """Record the years as loaded.
-
-        A load without a last year ends with the last year that has rows and is over. Rows of the
-        current year, or from a clock that is far ahead, are stored but leave their year due.
-        """
-        slices = (self._warehouse.slices(layers.typed_table(source)) for source in self._deliveries)
-        with_rows = map(int, chain.from_iterable(slices))
-        last = max((year for year in with_rows if year <= last_full_year()), default=0)
-        for source, years in self._years.items():
-            due = max(years.start, last + 1) if MAXYEAR in years else years.stop
-            self._progress(source).mark(range(years.start, due), State.FINISHED)
-            self._progress(source).mark(range(due, years.stop), State.DUE)
-
-    def _type_and_hash(self, source: Source) -> None:
-        years = self._years[source]
-        layers.write_typed(self._warehouse, self._deliveries[source], years)
-        layers.write_hashed(self._warehouse, source, years)
+    def finish(self, last_year: int | None = None) -> None:
+        """Record the years as loaded. ``last_year`` is as for ``load_vault``."""
+        for part in self._parts:
+            part.finish(last_year)
 
     def _writer(self) -> VaultWriter:
-        feeds = {source: self._hashed_rows(source) for source in self._years}
+        feeds = {part.source: part.hashed_rows() for part in self._parts if part.load_dates}
         return VaultWriter(self._warehouse, feeds)
 
-    def _hashed_rows(self, source: Source) -> DataFrame:
-        rows = self._warehouse.read(layers.hashed_table(source))
-        return rows.where(in_years(F.year("load_date"), self._years[source]))
 
-    def _progress(self, source: Source) -> Progress:
-        return Progress(self._warehouse, source.name)
+@dataclass
+class _SourceLoad:
+    """One source's part of a load: which of ``years`` need work, and what becomes of their state."""
+
+    warehouse: Warehouse
+    delivery: Delivery
+    progress: Progress
+    years: range
+    rerun: bool
+
+    @property
+    def source(self) -> Source:
+        return self.delivery.source
+
+    @cached_property
+    def taken(self) -> list[int]:
+        """The years whose layers are written. Only a rerun or restart clears one without rows."""
+        delivered = self._landing.years()
+        if self.rerun:
+            delivered |= layers.stored_years(self.warehouse, self.source)
+        else:
+            delivered -= self.progress.years(State.FINISHED, State.STALE)
+        return sorted(y for y in delivered | self.progress.years(State.STARTED) if y in self.years)
+
+    @cached_property
+    def load_dates(self) -> list[date]:
+        """The loads offered to the vault: those taken, and stored ones to be compared anew."""
+        years = {*self.taken, *(y for y in self.progress.years(State.STALE) if y in self.years)}
+        still_open = self.progress.years(State.OPEN) & self._years_with_rows()
+        return [new_years_day(year) for year in sorted(years | self._depending(still_open, years))]
+
+    def require_earlier_years(self, latest: int) -> None:
+        for year in self.source.load_years(range(self.years.start)):
+            state = self.progress.state(year)
+            if state != State.FINISHED and not (state == State.OPEN and year <= latest):
+                raise UnfinishedLoad(f"{self.source.name}: load {year} before {self.years.start}")
+
+    def begin(self) -> None:
+        self.warehouse.recover(*tables_fed_by(self.source))
+        self._landing.receive(self.delivery)
+        outdated = self._depending(self.progress.years(State.FINISHED), set(self.taken))
+        self.progress.mark(outdated, State.STALE)
+        self.progress.mark(self.taken, State.STARTED)
+
+    def write_layers(self) -> None:
+        landed = self._landing.rows([UNDATED, *self.taken])
+        layers.write_landed(self.warehouse, self.delivery, landed, self.taken)
+
+    def hashed_rows(self) -> DataFrame:
+        rows = self.warehouse.read(layers.hashed_table(self.source), self.load_dates)
+        return without_erased(self.warehouse, rows)
+
+    def finish(self, last_year: int | None) -> None:
+        closed = self.progress.years(State.FINISHED, State.STALE)
+        if MAXYEAR not in self.years:
+            closed.update(self.years)
+        elif last_year is not None:
+            closed.update(range(last_year + 1))
+        elif with_rows := self._years_with_rows():
+            last = end_of_run(max(closed, default=min(with_rows)), with_rows)
+            closed.update(year for year in with_rows if year <= last)
+        self.progress.mark(closed.intersection(self.years), State.FINISHED)
+        self.progress.mark(set(self.years) - closed, State.OPEN)
+
+    @property
+    def _landing(self) -> Landing:
+        return Landing(self.warehouse, self.source)
+
+    def _years_with_rows(self) -> set[int]:
+        loads = self.warehouse.slices(layers.hashed_table(self.source))
+        return {date.fromisoformat(day).year for day in loads}
+
+    def _depending(self, years: set[int], changed: set[int]) -> set[int]:
+        """Those of ``years`` whose stored changes may depend on a ``changed`` year."""
+        if not changed or not any(each.payload_can_recur for each in satellites_of(self.source)):
+            return set()
+        return {year for year in years - changed if year > min(changed)}

@@ -7,7 +7,9 @@ keeps the history of what is known about either. Every table is sliced by ``load
 from dataclasses import dataclass
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from ringvault.functions.clock import period_year
 from ringvault.functions.hashing import HASH_TYPE, hash_of
 from ringvault.sources.catalog import BILLING, ISSUE, MDM, PAYMENT, TRAFFIC
 from ringvault.sources.source import Source
@@ -108,6 +110,15 @@ class Satellite:
         """False if the payload holds the row's own time: no other year can then offer it."""
         return self.source.dated_by not in self.payload
 
+    @property
+    def by_period(self) -> bool:
+        """If so, rows repeat their period's ``billing_year``, so that a year's report reads few."""
+        return HUB_BILLING_PERIOD in self.parent.parents
+
+    def derived(self) -> dict[str, Column]:
+        """The columns that a hashed row lacks."""
+        return {"billing_year": period_year(F.col("billing_period"))} if self.by_period else {}
+
     @property
     def table(self) -> Table:
         types = self.source.typed_columns
@@ -116,6 +127,7 @@ class Satellite:
             self.hashdiff: HASH_TYPE,
             **{name: types[name] for name in self.payload},
             "effective_from": types[self.source.dated_by],
+            **({"billing_year": "int"} if self.by_period else {}),
         }
         return Table(f"sat_{self.name}", columns | STAMP, "load_date")
 

@@ -1,46 +1,69 @@
 """Which years a job has finished, kept beside the tables where any process finds it."""
 
 import logging
+from collections.abc import Iterable
 from enum import StrEnum, auto
-from itertools import count
+from itertools import groupby
 
 from ringvault.storage.warehouse import Warehouse
 
+PROGRESS_FOLDER = "_progress"
+
 _log = logging.getLogger(__name__)
 
 
 class State(StrEnum):
+    """A year is ``DUE`` until a load has ``STARTED`` and then ``FINISHED`` it.
+
+    It is ``OPEN`` if its rows so far, perhaps none, are stored but more are expected. It is
+    ``STALE`` if it was finished, but an earlier year that it was compared with has changed since.
+    """
+
     DUE = auto()
     STARTED = auto()
     FINISHED = auto()
+    OPEN = auto()
+    STALE = auto()
 
 
 class Progress:
     """A numbered list of empty marker files, each naming some years and their new state.
 
     Markers are only ever added, so a stop cannot damage the list. A year is in the state of the
-    last marker that names it, and due if none does.
+    last marker that names it, and due if none does. The list is read once, on construction.
     """
 
     def __init__(self, warehouse: Warehouse, job: str) -> None:
         self._files = warehouse.files
         self._job = job
-        self._folder = f"{warehouse.root}/_progress/{job}"
+        self._folder = f"{warehouse.root}/{PROGRESS_FOLDER}/{job}"
+        self._markers = 0
+        self._states: dict[int, State] = {}
+        for marker in self._files.names(self._folder):
+            self._apply(marker)
 
-    def mark(self, years: range, state: State) -> None:
-        if years:
-            number = len(self._files.names(self._folder)) + 1
-            self._files.write_text(f"{self._folder}/{number:08}_{state}_{years[0]}_{years[-1]}")
-            _log.info("%s: years %d to %d %s", self._job, years[0], years[-1], state)
+    def mark(self, years: Iterable[int], state: State) -> None:
+        for _, run in groupby(enumerate(sorted(years)), lambda place: place[1] - place[0]):
+            run = [year for _, year in run]
+            marker = f"{self._markers + 1:08}_{state}_{run[0]}_{run[-1]}"
+            self._files.write_text(f"{self._folder}/{marker}")
+            self._apply(marker)
+            _log.info("%s: years %d to %d %s", self._job, run[0], run[-1], state)
 
-    def years(self, state: State) -> set[int]:
-        """The years that were last marked with ``state``."""
-        states: dict[int, str] = {}
-        for marker in self._files.names(self._folder):
-            _, marked, first, last = marker.split("_")
-            states |= dict.fromkeys(range(int(first), int(last) + 1), marked)
-        return {year for year, marked in states.items() if marked == state}
+    def state(self, year: int) -> State:
+        return self._states.get(year, State.DUE)
+
+    def years(self, *states: State) -> set[int]:
+        """The years that were last marked with one of ``states``."""
+        return {year for year, marked in self._states.items() if marked in states}
+
+    def first_to_load(self, years: range) -> int:
+        """Where a load of ``years`` carries on: at a gap, or after the last finished one."""
+        last = max(filter(years.__contains__, self.years(State.FINISHED)), default=years.start - 1)
+        stored = (State.FINISHED, State.OPEN)
+        return next((y for y in range(years.start, last) if self.state(y) not in stored), last + 1)
 
-    def first_unfinished(self, first_year: int) -> int:
-        finished = self.years(State.FINISHED)
-        return next(year for year in count(first_year) if year not in finished)
+    def _apply(self, marker: str) -> None:
+        _, state, first, last = marker.split("_")
+        self._states |= dict.fromkeys(range(int(first), int(last) + 1), State(state))
+        self._markers += 1

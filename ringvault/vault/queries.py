@@ -238,7 +238,8 @@ def _with_hub_satellite(staging: Staging, satellite: Satellite) -> Warehouse:
     warehouse, source = Warehouse.in_scratch(staging.spark), satellite.source
     writer = _writer(warehouse, staging, [source])
     writer.write_hubs([satellite.parent])
-    writer.write_satellite(satellite, [new_years_day(year) for year in source.load_years()])
+    years = sorted(layers.stored_years(warehouse, source))
+    writer.write_satellite(satellite, [new_years_day(year) for year in years])
     return warehouse
 
 

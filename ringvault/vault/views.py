@@ -8,16 +8,19 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringvault.functions.clock import ALL_YEARS, in_years
+from ringvault.functions.clock import ALL_YEARS, in_years, period_year
 from ringvault.operators.changes import changed_rows
 from ringvault.operators.skew import sampled
+from ringvault.sources.source import Source
 from ringvault.sources.staging import Staging
-from ringvault.storage.warehouse import Warehouse
-from ringvault.vault.layers import stamped
+from ringvault.storage.warehouse import Table, Warehouse
+from ringvault.vault.erased import without_erased
+from ringvault.vault.layers import hashed_table, quarantine_table, stamped
 from ringvault.vault.model import HUB_USER, STAMP, Hub, Link, Satellite
+from ringvault.vault.progress import PROGRESS_FOLDER
 
 
 class Vault(ABC):
@@ -27,6 +30,18 @@ class Vault(ABC):
     def satellite(self, satellite: Satellite, load_years: Collection[int] = ALL_YEARS) -> DataFrame:
         """The parent's ``identity``, the payload, ``effective_from`` and ``load_date``."""
 
+    @abstractmethod
+    def for_periods(self, satellite: Satellite, years: Collection[int]) -> DataFrame:
+        """The ``satellite`` rows, from any load, whose billing period lies in one of ``years``."""
+
+    @abstractmethod
+    def sound(self, source: Source) -> DataFrame:
+        """The source's rows behind the vault, typed and with normal keys. Repeats stay."""
+
+    @abstractmethod
+    def rejects(self, source: Source) -> DataFrame:
+        """The source's other rows, as they came."""
+
     @abstractmethod
     def identity(self, owner: Hub | Link) -> tuple[str, ...]:
         """The columns that tell the keys of a hub or link apart."""
@@ -67,9 +82,17 @@ class StoredVault(Vault):
     as_of: int | None = None
 
     def satellite(self, satellite: Satellite, load_years: Collection[int] = ALL_YEARS) -> DataFrame:
-        load_year = F.year("load_date")
-        rows = self.warehouse.read(satellite.table).where(in_years(load_year, load_years))
-        return rows if self.as_of is None else rows.where(load_year <= self.as_of)
+        return self._read(satellite.table).where(in_years(F.year("load_date"), load_years))
+
+    def for_periods(self, satellite: Satellite, years: Collection[int]) -> DataFrame:
+        return self._read(satellite.table).where(in_years(F.col("billing_year"), years))
+
+    def sound(self, source: Source) -> DataFrame:
+        rows = self._read(hashed_table(source)).select(*source.typed_columns)
+        return without_erased(self.warehouse, rows)
+
+    def rejects(self, source: Source) -> DataFrame:
+        return without_erased(self.warehouse, self.warehouse.read(quarantine_table(source)))
 
     def identity(self, owner: Hub | Link) -> tuple[str, ...]:
         return (owner.pk,)
@@ -84,6 +107,10 @@ class StoredVault(Vault):
         """All rows of a link with the business keys of its hubs."""
         return self._resolved(link, link.hubs)
 
+    def _read(self, table: Table) -> DataFrame:
+        rows = self.warehouse.read(table)
+        return rows if self.as_of is None else rows.where(F.year("load_date") <= self.as_of)
+
     def _resolved(self, link: Link, hubs: Iterable[Hub]) -> DataFrame:
         """Hubs join the link before it meets a satellite, which is thus shuffled only once."""
         rows = self.warehouse.read(link.table)
@@ -101,12 +128,22 @@ class VirtualVault(Vault):
     def satellite(self, satellite: Satellite, load_years: Collection[int] = ALL_YEARS) -> DataFrame:
         raw = self.staging.raw(satellite.source)
         if satellite.payload_can_recur:
-            offered, sample = _offered(satellite, raw), _offered(satellite, sampled(raw))
-            rows = changed_rows(offered, satellite.parent.keys, satellite.payload, sample=sample)
+            rows = _changes(satellite, raw)
         else:
             rows = _offered(satellite, raw, range(min(load_years), max(load_years) + 1)).distinct()
         return rows.where(in_years(F.year("load_date"), load_years))
 
+    def for_periods(self, satellite: Satellite, years: Collection[int]) -> DataFrame:
+        # The period is part of the key, so other periods have no say in what these store.
+        wanted = in_years(period_year(F.trim("billing_period")), years)
+        return _changes(satellite, self.staging.raw(satellite.source).where(wanted))
+
+    def sound(self, source: Source) -> DataFrame:
+        return self.staging.sound(source)
+
+    def rejects(self, source: Source) -> DataFrame:
+        return source.rejects(self.staging.raw(source))
+
     def identity(self, owner: Hub | Link) -> tuple[str, ...]:
         return owner.keys
 
@@ -117,6 +154,19 @@ class VirtualVault(Vault):
         return rows
 
 
+def open_vault(spark: SparkSession, folder: str) -> Vault:
+    """The stored vault if the folder is a loaded warehouse, else that of its staged tables."""
+    warehouse = Warehouse(spark, folder)
+    if warehouse.files.exists(f"{warehouse.root}/{PROGRESS_FOLDER}"):
+        return StoredVault(warehouse)
+    return VirtualVault(Staging(spark, folder))
+
+
+def _changes(satellite: Satellite, raw: DataFrame) -> DataFrame:
+    offered, sample = _offered(satellite, raw), _offered(satellite, sampled(raw))
+    return changed_rows(offered, satellite.parent.keys, satellite.payload, sample=sample)
+
+
 def _offered(satellite: Satellite, raw: DataFrame, years: range = ALL_YEARS) -> DataFrame:
     rows = stamped(satellite.source, satellite.source.sound(raw, years))
     return rows.select(*satellite.parent.keys, *satellite.payload, "effective_from", "load_date")

@@ -45,7 +45,8 @@ class VaultWriter:
 
     def write_satellite(self, satellite: Satellite, load_dates: Sequence[date]) -> None:
         """Store what the feed's loads, the ascending ``load_dates``, add to the satellite."""
-        offered = self.feeds[satellite.source].select(*satellite.table.columns)
+        feed = self.feeds[satellite.source].withColumns(satellite.derived())
+        offered = feed.select(*satellite.table.columns)
         if satellite.payload_can_recur:
             self._replace_loads(satellite, offered, load_dates)
         else:
@@ -94,7 +95,7 @@ class VaultWriter:
         """A payload that holds its own time is a fact of its own: add it once, never remove it."""
         identity, source = [satellite.pk, satellite.hashdiff], F.lit(satellite.source.name)
         events = offered.dropDuplicates(identity).withColumn("record_source", source)
-        stored = _of_loads(self.warehouse.read(satellite.table), load_dates)
+        stored = self.warehouse.read(satellite.table, load_dates)
         self.warehouse.append(satellite.table, self._absent(events, stored, identity))
 
     def _replace_loads(
@@ -111,7 +112,9 @@ class VaultWriter:
         for _, group in groupby(load_dates, key=lambda day: bisect(other_loads, day)):
             loads = list(group)
             history = self.warehouse.read(table).where(f"load_date < DATE '{loads[0]}'")
-            changed = _changes(satellite, _of_loads(offered, loads), history)
+            changed = _changes(satellite, offered.where(F.col("load_date").isin(loads)), history)
+            if satellite.by_period:
+                changed = changed.sortWithinPartitions("load_date", "billing_year")
             self.warehouse.replace(table, changed, loads)
 
     def _absent(self, offered: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
@@ -133,7 +136,3 @@ def _changes(satellite: Satellite, offered: DataFrame, history: DataFrame) -> Da
     else:
         history = splittable_join(history, offered.select(*key).distinct(), key, "left_semi")
     return changed_rows(offered, key, payload, history, sample)
-
-
-def _of_loads(rows: DataFrame, load_dates: Sequence[date]) -> DataFrame:
-    return rows.where(f"load_date BETWEEN DATE '{load_dates[0]}' AND DATE '{load_dates[-1]}'")

@@ -70,10 +70,15 @@ def moment(text):
     return text and datetime.fromisoformat(text)
 
 
-def write_rows(path: Path, source: Source, rows) -> None:
+def arrow_rows(source: Source, rows) -> pa.Table:
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in source.raw_columns.items()})
+    return pa.Table.from_pylist(list(rows), schema)
+
+
+def write_rows(path: Path, source: Source, rows) -> None:
+    """Write rows in the source's columns, or an Arrow table as it is."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_rows(source, rows), path)
 
 
 def write_staging(folder: Path, **tables) -> str:

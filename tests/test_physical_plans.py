@@ -10,11 +10,16 @@ from ringvault.mart import legs
 from ringvault.mart import queries as mart
 from ringvault.operators.joins import splittable_join
 from ringvault.operators.skew import hot_key_condition, sampled
-from ringvault.sources.catalog import TRAFFIC
+from ringvault.quality import queries as quality
+from ringvault.quality.profile import MERGE_GROUPS
+from ringvault.sources.catalog import BILLING, PAYMENT, TRAFFIC
 from ringvault.sources.staging import Staging
 from ringvault.vault.layers import hashed
+from ringvault.vault.load import load_vault
 from ringvault.vault.model import LINK_TRAFFIC, SAT_TRAFFIC
 from ringvault.vault.views import StoredVault
+from tests.compare import rows_of
+from tests.samples import bill, payment
 
 
 def plan_of(frame):
@@ -62,6 +67,21 @@ def test_the_report_of_a_year_reads_only_that_years_traffic(spark, sample, wareh
     assert re.search(r"sat_traffic\], PartitionFilters: \[.*year\(load_date#\d+\) = 2015", plan)
 
 
+@pytest.mark.usefixtures("settings")
+def test_the_report_year_reaches_the_scans_of_bills_and_payments(stage, warehouse):
+    payments = [payment(), payment("2018-03-01", "7", billing_period="2016-05")]
+    load_vault(warehouse, stage(stg_billing=[bill()], stg_payment=payments).deliveries(BILLING, PAYMENT))
+    vault = StoredVault(warehouse)
+    for leg in (legs.billing_leg, legs.payment_leg):
+        assert re.search(r"sat_\w+\], .*PushedFilters: .*\(billing_year,2016", plan_of(leg(vault, [2016])))
+    assert rows_of(legs.payment_leg(vault, [2016]), "billing_year", "payment_sum") == [(2016, 7)]
+
+
+def test_hot_keys_scan_each_source_once_and_merge_sketches_in_bounded_groups(spark, sample):
+    plan = plan_of(quality.approx_hot_keys(spark, sample))
+    assert plan.count("FileScan") == len(re.findall(rf"Project .* % {MERGE_GROUPS}\) AS", plan)) == 3
+
+
 @pytest.mark.parametrize(
     "query",
     [

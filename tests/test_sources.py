@@ -9,11 +9,12 @@ import pytest
 
 from ringvault.functions import text
 from ringvault.functions.hashing import hash_of
-from ringvault.sources.catalog import BILLING, SOURCES, TRAFFIC
+from ringvault.sources.catalog import BILLING, ISSUE, MDM, PAYMENT, SOURCES, TRAFFIC
+from ringvault.sources.layout import SchemaMismatch
 from ringvault.sources.source import UNDATED
-from ringvault.sources.staging import SchemaMismatch, Staging
+from ringvault.sources.staging import Staging
 from tests.compare import rows_of
-from tests.samples import bill, moment, record
+from tests.samples import arrow_rows, bill, moment, payment, profile, record, ticket, write_rows
 
 READINGS = {
     text.AMOUNT: {
@@ -100,7 +101,50 @@ def test_a_year_rejects_its_own_bad_rows_and_the_undated_ones(stage):
 
 
 def test_a_delivery_with_the_wrong_columns_is_refused(spark, tmp_path):
-    renamed = {"user_id": ["1"], "billing_period": ["2013-01"], "sum": ["10"]}
+    renamed = {"user_id": ["1"], "billing_period": ["2013-01"], "amount": ["10"]}
     pq.write_table(pa.table(renamed), tmp_path / "stg_billing.parquet")
     with pytest.raises(SchemaMismatch, match="user_id is string, not .*billing_sum is absent"):
         Staging(spark, str(tmp_path)).delivery(BILLING)
+
+
+@pytest.mark.parametrize(
+    ("source", "row", "column"),
+    [
+        (BILLING, bill(), "billing_sum"),
+        (BILLING, bill(), "user_id"),
+        (PAYMENT, payment(), "payment_sum"),
+        (ISSUE, ticket(), "end_time"),
+        (MDM, profile(is_vip=True), "is_vip"),
+    ],
+)
+def test_a_later_file_that_lacks_a_column_is_refused_by_name(spark, tmp_path, source, row, column):
+    folder, staging = tmp_path / f"{source.table}.parquet", Staging(spark, str(tmp_path))
+    write_rows(folder / "a.parquet", source, [row])
+    write_rows(folder / "b.parquet", source, [row | {column: None}])
+    assert staging.delivery(source).rows.count() == 2
+
+    write_rows(folder / "c +1.parquet", source, arrow_rows(source, [row]).drop_columns(column))
+    with pytest.raises(SchemaMismatch, match=rf"c \+1.parquet: {column} is absent"):
+        staging.delivery(source)
+
+
+def test_a_later_file_with_a_column_of_another_type_is_refused_by_name(spark, tmp_path):
+    folder, bills = tmp_path / "stg_billing.parquet", arrow_rows(BILLING, [bill()])
+    write_rows(folder / "a.parquet", BILLING, bills)
+    write_rows(folder / "b.parquet", BILLING, bills.set_column(0, "user_id", [["1"]]))
+    with pytest.raises(SchemaMismatch, match="b.parquet"):
+        Staging(spark, str(tmp_path)).delivery(BILLING)
+
+
+@pytest.mark.parametrize(
+    ("source", "row", "names"),
+    [
+        (BILLING, bill(), {"billing_sum": "sum"}),
+        (PAYMENT, payment(), {"payment_sum": "sum"}),
+        (TRAFFIC, record(), {"timestamp_ms": "timestamp"}),
+    ],
+)
+def test_files_may_use_the_sources_own_column_names(stage, source, row, names):
+    table = arrow_rows(source, [row])
+    usual, own = (stage(**{source.table: each}) for each in (table, table.rename_columns(names)))
+    assert rows_of(own.delivery(source).sound()) == rows_of(usual.sound(source)) != []

@@ -1,17 +1,23 @@
 """However a load is cut into years, stopped or repeated, it leaves the same vault."""
 
+import os
 from datetime import date
 
 import pytest
 
-from ringvault.sources.catalog import BILLING, ISSUE, MDM, PAYMENT, RESENT_BILLS
+from ringvault.mart.legs import billing_leg
+from ringvault.operators import changes, skew
+from ringvault.plans.corrections import load_late_rows
+from ringvault.sources.catalog import BILLING, ISSUE, MDM, PAYMENT, RESENT_BILLS, TRAFFIC
 from ringvault.sources.staging import Staging
 from ringvault.storage.warehouse import Warehouse
 from ringvault.vault import layers
 from ringvault.vault.load import UnfinishedLoad, load_vault, next_year_due
-from ringvault.vault.model import HUB_USER, SAT_ISSUE, SAT_MDM, tables_fed_by
+from ringvault.vault.model import HUB_USER, SAT_BILLING, SAT_ISSUE, SAT_MDM, tables_fed_by
+from ringvault.vault.views import StoredVault
+from tests.awkward import awkward_tables
 from tests.compare import contents, data_files, rows_of
-from tests.samples import bill, profile, ticket
+from tests.samples import bill, profile, record, ticket, write_rows
 from tests.stops import stop_at
 
 PAYMENT_TABLES = [
@@ -118,3 +124,118 @@ def test_an_empty_delivery_clears_its_year_and_no_other(warehouse, stage):
 def test_a_source_cannot_be_delivered_twice_in_one_load(warehouse, payments):
     with pytest.raises(ValueError, match="two deliveries of payment"):
         load_vault(warehouse, payments * 2)
+
+
+def stored_bills(warehouse):
+    rows = warehouse.read(SAT_BILLING.table).selectExpr("year(load_date)", "billing_sum")
+    return rows_of(rows)
+
+
+@pytest.mark.parametrize("regular", [[], [bill("2013-02-01")]], ids=["alone", "after a gap"])
+def test_a_stray_year_hides_no_earlier_one_and_is_compared_anew(warehouse, stage, regular):
+    load_vault(warehouse, stage(stg_billing=[*regular, bill("2016-01-01", "7")]).deliveries(BILLING))
+    only_2014 = stage(stg_billing=[bill("2014-01-01", "7")]).deliveries(BILLING)
+    load_vault(warehouse, only_2014, 2014)
+    load_vault(warehouse, only_2014)
+    assert stored_bills(warehouse) == [(2013, 10)] * len(regular) + [(2014, 7)]
+    assert warehouse.read(layers.typed_table(BILLING), [2016]).count() == 1
+
+
+def test_years_after_the_stated_last_one_are_stored_but_stay_due(warehouse, stage):
+    bills = [bill("2013-02-01"), bill("2014-02-01", "11"), bill("2014-12-01", "12")]
+    load_vault(warehouse, stage(stg_billing=bills[:2]).deliveries(BILLING), last_year=2013)
+    assert next_year_due(warehouse, BILLING) == 2014
+    load_vault(warehouse, stage(stg_billing=bills).deliveries(BILLING), 2014)
+    assert stored_bills(warehouse) == [(2013, 10), (2014, 11), (2014, 12)]
+
+
+def test_a_rerun_makes_later_years_due_and_they_need_not_be_staged_again(warehouse, stage):
+    load_vault(warehouse, stage(stg_billing=[bill(), bill("2014-02-01")]).deliveries(BILLING))
+    corrected = stage(stg_billing=[bill(billing_sum="99")]).deliveries(BILLING)
+    load_vault(warehouse, corrected, 2013, rerun=True)
+    assert next_year_due(warehouse, BILLING) == 2014
+    with pytest.raises(UnfinishedLoad, match="load 2014 before 2015"):
+        load_vault(warehouse, corrected, 2015)
+
+    load_vault(warehouse, corrected)
+    assert rows_of(billing_leg(StoredVault(warehouse)), "billing_sum") == [(10,)]
+    assert next_year_due(warehouse, BILLING) == 2015
+
+
+def test_a_year_reads_only_new_staged_files_and_its_own_landed_slice(spark, warehouse, tmp_path):
+    def spoil(file):
+        """Deliberately corrupts a file, keeping its size and time."""
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    folder, staging = tmp_path / "stg_billing.parquet", Staging(spark, str(tmp_path))
+    years = [bill(f"{year}-02-01", amount) for year in (2013, 2014, 2015) for amount in ("1", "n/a")]
+    write_rows(folder / "old.parquet", BILLING, years)
+    load_vault(warehouse, staging.deliveries(BILLING), 2013)
+    write_rows(folder / "new.parquet", BILLING, [bill("2014-03-01", "2")])
+    grown = staging.deliveries(BILLING)
+    for file in (folder / "old.parquet", *data_files(warehouse, "batch_year=201[35]")):
+        spoil(file)
+
+    load_vault(warehouse, grown, 2014)
+    assert stored_bills(warehouse) == [(2013, 1), (2014, 2)]
+    assert warehouse.read(layers.quarantine_table(BILLING), [2014]).count() == 1
+
+
+def test_late_tables_in_turn_equal_one_load_of_all(warehouse, stage, loaded_in_one_pass):
+    def comparable(tables):
+        """Hubs and links keep the date of the load that happened to store a key first."""
+        return {
+            name: [row[:-1] for row in rows] if name.startswith(("hub", "link")) else rows
+            for name, rows in tables.items()
+        }
+
+    rows = awkward_tables()["stg_payment"]
+    staged, *late = (stage(stg_payment=rows[part::3]).delivery(PAYMENT) for part in range(3))
+    load_vault(warehouse, [staged])
+    for delivery in (*late, late[0]):
+        load_late_rows(warehouse, staged, delivery)
+    assert comparable(contents(warehouse, PAYMENT_TABLES)) == comparable(loaded_in_one_pass)
+    load_vault(warehouse, [staged], rerun=True)
+    assert comparable(contents(warehouse, PAYMENT_TABLES)) == comparable(loaded_in_one_pass)
+
+
+def test_late_rows_are_refused_if_their_year_is_no_longer_staged(warehouse, stage):
+    load_vault(warehouse, stage(stg_billing=[bill()]).deliveries(BILLING))
+    late = stage(stg_billing=[bill("2013-05-01", "12")]).delivery(BILLING)
+    with pytest.raises(UnfinishedLoad, match=r"stage the rows of \[2013\] again"):
+        load_late_rows(warehouse, stage().delivery(BILLING), late)
+    assert stored_bills(warehouse) == [(2013, 10)]
+
+
+def test_undated_rejects_outlast_their_delivery_and_are_not_doubled(warehouse, stage):
+    load_vault(warehouse, stage(stg_billing=[bill(), *[bill("never")] * 2]).deliveries(BILLING), 2013)
+    next_year = stage(stg_billing=[bill("2014-01-01"), bill("soon")]).deliveries(BILLING)
+    for _ in range(2):
+        load_vault(warehouse, next_year, 2014, rerun=True)
+        quarantine = warehouse.read(layers.quarantine_table(BILLING))
+        assert rows_of(quarantine, "created_at") == [("never",), ("never",), ("soon",)]
+
+
+def test_a_hot_device_loaded_year_by_year_equals_the_ordinary_plan(
+    spark, warehouse, stage, monkeypatch
+):
+    addresses = {2013: "ab", 2014: "bc", 2015: "ac"}
+    gateway = [
+        record(f"{year}-03-{day:02}", device_ip_addr=choices[day % 2])
+        for year, choices in addresses.items()
+        for day in range(1, 29)
+    ]
+    traffic = stage(stg_traffic=[*gateway, record(device_id="d2")]).deliveries(TRAFFIC)
+    ordinary = Warehouse.in_scratch(spark)
+    load_vault(ordinary, traffic)
+
+    split, by_joins = [], changes._changed_by_joins
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
+    monkeypatch.setattr(changes, "_changed_by_joins", lambda *a: split.append(a) or by_joins(*a))
+    for year in addresses:
+        load_vault(warehouse, traffic, year)
+    assert len(split) == len(addresses)
+    assert contents(warehouse, tables_fed_by(TRAFFIC)) == contents(ordinary, tables_fed_by(TRAFFIC))

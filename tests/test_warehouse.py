@@ -11,13 +11,14 @@ from ringvault.mart import star
 from ringvault.mart.development import development
 from ringvault.mart.report import MEASURES, leakage, user_year_report
 from ringvault.plans import corrections, yearly
+from ringvault.plans.backfill import backfill
 from ringvault.quality.audit import audit
 from ringvault.sources.catalog import BILLING, LATE_PAYMENTS, MDM, RESENT_BILLS, SOURCES
 from ringvault.storage.warehouse import Warehouse
 from ringvault.tables import MART_TABLES
 from ringvault.vault import compaction, model
 from ringvault.vault.erasure import erase_users
-from ringvault.vault.load import UnfinishedLoad, load_vault
+from ringvault.vault.load import UnfinishedLoad, load_vault, next_year_due
 from ringvault.vault.profiles import fill_profiles
 from ringvault.vault.views import StoredVault, VirtualVault
 from tests.compare import contents, data_files, rows_of
@@ -113,6 +114,36 @@ def test_a_half_loaded_vault_is_not_published(built, staging, capsys):
     assert "refused: billing: finish the load of 2014" in capsys.readouterr().err
 
 
+def test_a_vault_with_a_source_that_was_never_loaded_is_not_published(warehouse, staging):
+    load_vault(warehouse, staging.deliveries(BILLING, MDM))
+    with pytest.raises(UnfinishedLoad, match="issue: finish the load of 2013"):
+        star.publish(warehouse)
+
+
+def test_after_a_rerun_nothing_is_published_until_later_years_are_compared_anew(built, staging):
+    load_vault(built, staging.deliveries(BILLING), 2013, rerun=True)
+    with pytest.raises(UnfinishedLoad, match="billing: finish the load of 2014"):
+        star.publish(built)
+    run(built, "load", "billing", staging=staging)
+    assert run(built, "publish") == 0
+
+
+def test_a_stray_row_far_ahead_leaves_the_next_year_to_be_run(warehouse, stage):
+    tables = {
+        "mdm_user": [profile()],
+        "stg_billing": [bill("2018-02-01", billing_period="2018-01")],
+        "stg_traffic": [record("2018-01-10"), record("2024-01-10")],
+    }
+    backfill(warehouse, stage(**tables).deliveries(*SOURCES))
+    yearly.catch_up(warehouse, stage(**tables).deliveries(*SOURCES))
+    assert max(next_year_due(warehouse, source) for source in SOURCES) == 2019
+
+    tables["stg_billing"].append(bill("2019-02-01", "55", billing_period="2019-01"))
+    tables["stg_payment"] = [payment("2019-02-05", billing_period="2019-01")]
+    yearly.run_year(warehouse, stage(**tables).deliveries(*SOURCES), 2019)
+    assert report(warehouse) == [(2018, "NORTH", 0, 10, 0, 3), (2019, "NORTH", 10, 55, 0, 0)]
+
+
 def test_a_year_can_be_published_as_it_was_known_at_its_end(built):
     run(built, "publish", "--years=2013", "--as-of=2013")
     assert report(built) == [(2013, "NORTH", 7, 10, 2, 6), *REPORT[1:]]
@@ -133,7 +164,8 @@ def test_a_yearly_run_carries_on_from_a_backfill(built, stage):
             bill("2015-02-01", "99"),
         ],
     ).deliveries(*SOURCES)
-    files, members = data_files(built), rows_of(star.read_dimensions(built))
+    files = {file for file in data_files(built) if not file.match("landed_*/*/*")}
+    members = rows_of(star.read_dimensions(built))
     with pytest.raises(UnfinishedLoad):
         yearly.run_year(built, deliveries, 2016)
     with pytest.raises(ValueError, match="missing: billing"):
@@ -218,12 +250,22 @@ def test_the_erase_command_also_clears_layers_and_keeps_compacted_counts(
     assert set(capsys.readouterr().out.splitlines()) >= {
         "typed_billing\t4\t2\t2",
         "hashed_issue\t2\t2\t0",
+        "landed_issue\t4\t3\t1",
         "quarantine_stg_issue\t2\t1\t1",
         "user_profile\t2\t1\t1",
     }
     assert rows_of(built.read(compaction.compact_table(model.SAT_USER)), "rows_merged") == [(1,)]
 
 
+def test_an_erased_user_stays_gone_after_late_rows_reloads_and_redeliveries(spark, built, staging):
+    erase_users(built, spark.range(1, 2).toDF("user_id"))
+    run(built, "restate", "payment", LATE_PAYMENTS, staging=staging)
+    run(built, "load", "issue", "--rerun", staging=staging)
+    run(built, "redeliver", "billing", RESENT_BILLS, "2014-07-01", staging=staging)
+    assert rows_of(built.read(model.HUB_USER.table), "user_id") == [(2,), (3,)]
+    assert rows_of(cli.QUERIES["user_overview"](spark, built.root), "user_id") == [(2,), (3,)]
+
+
 def test_compaction_survives_a_stop_and_later_loads_find_the_same_changes(built, stage):
     satellite = model.SAT_DEVICE
     with stop_at(built, "sat_device"):
@@ -265,6 +307,22 @@ def test_the_query_command_saves_a_result(spark, staging, tmp_path):
     assert rows_of(spark.read.parquet(str(output)), "user_id", "reason") == [(3, "absent")]
 
 
+def test_a_drill_down_on_the_warehouse_adds_up_to_the_restated_fact(spark, built, staging, tmp_path):
+    run(built, "restate", "payment", LATE_PAYMENTS, staging=staging)
+    assert run(built, "query", "report_user_year", f"--output={tmp_path / 'users'}") == 0
+    users = spark.read.parquet(str(tmp_path / "users"))
+    assert rows_of(users.groupBy("billing_year", "district").sum(*MEASURES)) == report(built) != REPORT
+    assert run(built, "query", "ods_billing", f"--output={tmp_path / 'refused'}") == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["user_overview", "users_without_master", "bill_reverts_missed", "user_monthly_balance"]
+)
+def test_analyses_of_the_warehouse_equal_those_of_its_staged_tables(spark, built, staging, name):
+    query = cli.QUERIES[name]
+    assert rows_of(query(spark, built.root)) == rows_of(query(spark, staging.folder))
+
+
 def test_the_sql_command_sees_the_stored_tables(spark, built, tmp_path):
     output = tmp_path / "result"
     statement = "SELECT district, billing_sum FROM fact JOIN dim_district USING (district_id)"
