@@ -124,7 +124,8 @@ def _set_aside(
 
     Each is kept as often as any one delivery had it, so a rerun does not double them.
     """
-    table, undated = quarantine_table(delivery.source, delivery.table), F.col("batch_year") == UNDATED
+    table = quarantine_table(delivery.source, delivery.table)
+    undated = F.col("batch_year") == UNDATED
     warehouse.recover(table)
     if str(UNDATED) in warehouse.slices(table):
         new = rejects.where(undated).exceptAll(warehouse.read(table, [UNDATED]))

@@ -99,7 +99,7 @@ class VaultLoad:
             progress, wanted = Progress(warehouse, source.name), source.load_years(as_years(years))
             first = wanted.start if rerun else progress.first_to_load(wanted)
             if first > wanted.start:
-                _log.info("%s: skipping the years before %d, which are finished", source.name, first)
+                _log.info("%s: skipping the finished years before %d", source.name, first)
             if first < wanted.stop:
                 due = range(first, wanted.stop)
                 self._parts.append(_SourceLoad(warehouse, delivery, progress, due, rerun))
@@ -143,7 +143,7 @@ class VaultLoad:
 
 @dataclass
 class _SourceLoad:
-    """One source's part of a load: which of ``years`` need work, and what becomes of their state."""
+    """One source's part of a load: which of ``years`` need work, and their new states."""
 
     warehouse: Warehouse
     delivery: Delivery

@@ -9,17 +9,15 @@ from pyspark.sql import DataFrame
 
 from ringvault.session import for_each
 from ringvault.storage.warehouse import Table, Warehouse
-from tests.samples import STAGED_TABLES
 
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
 def run_sql(sql: str, folder: str) -> duckdb.DuckDBPyConnection:
-    """Run SQL with each staged table of the folder as a view."""
+    """Run SQL with each table of the folder as a view."""
     connection = duckdb.connect()
-    for table in STAGED_TABLES:
-        if (path := Path(folder, f"{table}.parquet")).exists():
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path}'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection.execute(sql)
 
 

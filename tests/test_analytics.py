@@ -46,10 +46,8 @@ def test_a_refund_reopens_a_charge_until_it_is_paid_again(spark, stage):
     def refunded(**keys):
         return [payment("2013-02-05", **keys), payment("2013-02-10", "-10", **keys)]
 
-    again = payment("2013-02-20", user_id=2)
-    staging = stage(
-        stg_billing=[bill(), bill(user_id=2)], stg_payment=[*refunded(), *refunded(user_id=2), again]
-    )
+    payments = [*refunded(), *refunded(user_id=2), payment("2013-02-20", user_id=2)]
+    staging = stage(stg_billing=[bill(), bill(user_id=2)], stg_payment=payments)
     assert rows_of(queries.settlement_delays(spark, staging.folder)) == [("2013-01", 2, 1, 20, 20)]
 
 

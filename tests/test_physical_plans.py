@@ -70,16 +70,19 @@ def test_the_report_of_a_year_reads_only_that_years_traffic(spark, sample, wareh
 @pytest.mark.usefixtures("settings")
 def test_the_report_year_reaches_the_scans_of_bills_and_payments(stage, warehouse):
     payments = [payment(), payment("2018-03-01", "7", billing_period="2016-05")]
-    load_vault(warehouse, stage(stg_billing=[bill()], stg_payment=payments).deliveries(BILLING, PAYMENT))
+    staging = stage(stg_billing=[bill()], stg_payment=payments)
+    load_vault(warehouse, staging.deliveries(BILLING, PAYMENT))
     vault = StoredVault(warehouse)
     for leg in (legs.billing_leg, legs.payment_leg):
-        assert re.search(r"sat_\w+\], .*PushedFilters: .*\(billing_year,2016", plan_of(leg(vault, [2016])))
+        plan = plan_of(leg(vault, [2016]))
+        assert re.search(r"sat_\w+\], .*PushedFilters: .*\(billing_year,2016", plan)
     assert rows_of(legs.payment_leg(vault, [2016]), "billing_year", "payment_sum") == [(2016, 7)]
 
 
 def test_hot_keys_scan_each_source_once_and_merge_sketches_in_bounded_groups(spark, sample):
     plan = plan_of(quality.approx_hot_keys(spark, sample))
-    assert plan.count("FileScan") == len(re.findall(rf"Project .* % {MERGE_GROUPS}\) AS", plan)) == 3
+    assert plan.count("FileScan") == 3
+    assert len(re.findall(rf"Project .* % {MERGE_GROUPS}\) AS", plan)) == 3
 
 
 @pytest.mark.parametrize(

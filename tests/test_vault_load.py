@@ -133,7 +133,8 @@ def stored_bills(warehouse):
 
 @pytest.mark.parametrize("regular", [[], [bill("2013-02-01")]], ids=["alone", "after a gap"])
 def test_a_stray_year_hides_no_earlier_one_and_is_compared_anew(warehouse, stage, regular):
-    load_vault(warehouse, stage(stg_billing=[*regular, bill("2016-01-01", "7")]).deliveries(BILLING))
+    stray = bill("2016-01-01", "7")
+    load_vault(warehouse, stage(stg_billing=[*regular, stray]).deliveries(BILLING))
     only_2014 = stage(stg_billing=[bill("2014-01-01", "7")]).deliveries(BILLING)
     load_vault(warehouse, only_2014, 2014)
     load_vault(warehouse, only_2014)
@@ -170,8 +171,8 @@ def test_a_year_reads_only_new_staged_files_and_its_own_landed_slice(spark, ware
         os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
 
     folder, staging = tmp_path / "stg_billing.parquet", Staging(spark, str(tmp_path))
-    years = [bill(f"{year}-02-01", amount) for year in (2013, 2014, 2015) for amount in ("1", "n/a")]
-    write_rows(folder / "old.parquet", BILLING, years)
+    old = [bill(f"{year}-02-01", amount) for year in (2013, 2014, 2015) for amount in ("1", "n/a")]
+    write_rows(folder / "old.parquet", BILLING, old)
     load_vault(warehouse, staging.deliveries(BILLING), 2013)
     write_rows(folder / "new.parquet", BILLING, [bill("2014-03-01", "2")])
     grown = staging.deliveries(BILLING)
@@ -210,7 +211,8 @@ def test_late_rows_are_refused_if_their_year_is_no_longer_staged(warehouse, stag
 
 
 def test_undated_rejects_outlast_their_delivery_and_are_not_doubled(warehouse, stage):
-    load_vault(warehouse, stage(stg_billing=[bill(), *[bill("never")] * 2]).deliveries(BILLING), 2013)
+    first_year = stage(stg_billing=[bill(), bill("never"), bill("never")]).deliveries(BILLING)
+    load_vault(warehouse, first_year, 2013)
     next_year = stage(stg_billing=[bill("2014-01-01"), bill("soon")]).deliveries(BILLING)
     for _ in range(2):
         load_vault(warehouse, next_year, 2014, rerun=True)

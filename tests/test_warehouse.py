@@ -307,11 +307,11 @@ def test_the_query_command_saves_a_result(spark, staging, tmp_path):
     assert rows_of(spark.read.parquet(str(output)), "user_id", "reason") == [(3, "absent")]
 
 
-def test_a_drill_down_on_the_warehouse_adds_up_to_the_restated_fact(spark, built, staging, tmp_path):
+def test_a_stored_drill_down_adds_up_to_the_restated_fact(spark, built, staging, tmp_path):
     run(built, "restate", "payment", LATE_PAYMENTS, staging=staging)
     assert run(built, "query", "report_user_year", f"--output={tmp_path / 'users'}") == 0
-    users = spark.read.parquet(str(tmp_path / "users"))
-    assert rows_of(users.groupBy("billing_year", "district").sum(*MEASURES)) == report(built) != REPORT
+    users = spark.read.parquet(str(tmp_path / "users")).groupBy("billing_year", "district")
+    assert rows_of(users.sum(*MEASURES)) == report(built) != REPORT
     assert run(built, "query", "ods_billing", f"--output={tmp_path / 'refused'}") == 1
 
 
