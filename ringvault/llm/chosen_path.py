@@ -61,14 +61,24 @@ class Forest:
         return next(n for n in count(1) if odds @ (1 - together) ** n <= 1 - self.recall)
 
     def first_nodes(self, sets: DataFrame) -> DataFrame:
-        """The placements after one pass, with their node's ``size``, where that is above one."""
-        load = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_LOAD), F.lit(self.leaf_size))
+        """Each ``member`` that is not alone after one pass: its shared ``nodes`` and ``crowds``.
+
+        Crowds are those of the nodes that are too large for a leaf. The size of the forest bounds
+        both lists.
+        """
         roots = F.array(*(F.xxhash64(F.lit(self.seed), F.lit(tree)) for tree in range(self.trees)))
-        placed = self._branch(
-            sets.select("member", load.alias("load"), "signature", F.explode(roots).alias("node"))
-        )
+        placed = self._branch(sets.select("member", "signature", F.explode(roots).alias("node")))
         shared = placed.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-        return splittable_join(placed, shared, ["node"])
+        crowd = F.when(F.col("size") > self.leaf_size, F.col("node"))
+        return (
+            splittable_join(placed, shared, ["node"])
+            .groupBy("member")
+            .agg(F.collect_list("node").alias("nodes"), F.collect_list(crowd).alias("crowds"))
+        )
+
+    def load(self, n_shingles: Column) -> Column:
+        """A long text counts as several members, so that tiles are bounded in bytes as well."""
+        return F.least(F.ceil(n_shingles / _SHINGLES_PER_LOAD), F.lit(self.leaf_size))
 
     def leaves(self, placed: DataFrame, sets: DataFrame, scratch: ExitStack) -> DataFrame:
         """Follow placements down to their leaves, and add the columns that ``tiled`` needs.

@@ -95,37 +95,40 @@ def _links(docs: DataFrame, sets: DataFrame, shingle_words: int, forest: Forest)
             with_texts = splittable_join(tiles.select("tile", "rank", "member"), texts, ["member"])
             return exact_links(with_texts, shingle_words, forest.similarity)
 
-        placed = stored(forest.first_nodes(sets), "placements")
-        suspects = sets.join(placed.select("member").distinct(), "member", "left_semi")
-        suspects = stored(suspects.select("member", "first.text_key"), "suspects")
-        texts = lookup_join(docs, suspects, ["text_key"]).dropDuplicates(["member"])
-        texts = stored(texts.select("member", "text"), "texts")
-
-        stars = stored(_stars(placed, forest, confirmed), "stars")
-        labelled = placed.join(stars, "member", "left").select(
-            "node", "member", "load", F.coalesce("root", "member").alias("label")
+        described = sets.select(
+            "member", "signature", "first.text_key", forest.load(F.col("n_shingles")).alias("load")
         )
-        tiles = _signed_tiles(forest.leaves(labelled, sets, scratch), sets, forest)
+        suspects = stored(forest.first_nodes(sets).join(described, "member"), "suspects")
+        texts = lookup_join(docs, suspects.select("member", "text_key"), ["text_key"])
+        texts = stored(texts.select("member", "text").dropDuplicates(["member"]), "texts")
+
+        stars = stored(_stars(suspects, forest, confirmed), "stars")
+        placed = suspects.join(stars, "member", "left").select(
+            "member",
+            "load",
+            F.coalesce("root", "member").alias("label"),
+            F.explode("nodes").alias("node"),
+        )
+        leaves = forest.leaves(stored(placed, "placements"), suspects, scratch)
+        tiles = _signed_tiles(leaves, suspects, forest)
         needed = contenders(tiles, forest.least_agreement).withColumn("rank", F.lit(0))
         return ScratchTable(stars.unionByName(confirmed(needed)), "links")
 
 
 def _stars(
-    placed: DataFrame, forest: Forest, confirmed: Callable[[DataFrame], DataFrame]
+    suspects: DataFrame, forest: Forest, confirmed: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """At most one link for each member of a large node, found before any further branching.
+    """At most one link for each member of a crowd, found before any further branching.
 
     Near copies would stay together on every path, however many they are. So each is first
-    compared with a pivot, the member of its nodes that is in the most large nodes and thus the
-    most typical. All that are linked to it get one label and need no comparing with each other.
+    compared with a pivot, the member of its crowds that is in the most crowds and thus the most
+    typical. All that are linked to it get one label and need no comparing with each other.
     """
-    crowded = placed.where(F.col("size") > forest.leaf_size)
+    standing = F.struct(F.size("crowds"), "member").alias("standing")
+    crowded = suspects.select("member", "load", standing, F.explode("crowds").alias("node"))
     if crowded.isEmpty():
         return crowded.select("member", F.col("member").alias("root"))
-    members = crowded.groupBy("member", "load").agg(F.collect_list("node").alias("nodes"))
-    standing = F.struct(F.size("nodes"), "member").alias("standing")
-    ranked = members.select("member", "load", standing, F.explode("nodes").alias("node"))
-    best = ranked.groupBy("node").agg(F.max("standing").alias("best"))
+    best = crowded.groupBy("node").agg(F.max("standing").alias("best"))
     followers = (
         splittable_join(crowded, best, ["node"])
         .groupBy("member", "load")
