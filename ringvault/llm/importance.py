@@ -82,7 +82,7 @@ def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
 
 
 def _bucketed(texts: pa.Array, buckets: int) -> Iterator[np.ndarray]:
-    return ((grams % buckets).astype(np.intp) for grams in ngram_hashes(pc.utf8_lower(texts), 1, 2))
+    return ((grams % buckets).astype(np.intp) for grams in ngram_hashes(texts, pc.utf8_lower, 1, 2))
 
 
 def _weigh(text: Column, ratios: np.ndarray) -> Column:

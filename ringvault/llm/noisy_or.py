@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ringvault.llm.hashed_text import mixed, split_words, string_hashes
+from ringvault.llm.hashed_text import distinct, mixed, split_words, string_hashes
 
 FEATURES = 1 << 22
 GRAM_BYTES = (4, 5, 6)
@@ -30,7 +30,7 @@ class Bags:
     gram_feature: np.ndarray
 
     @classmethod
-    def of(cls, documents: pa.ListArray) -> Self:
+    def of(cls, documents: pa.LargeListArray) -> Self:
         sentence_counts = pc.list_value_length(documents).to_numpy()
         words, word_sentence = split_words(documents.flatten())
         bare = pc.replace_substring_regex(pc.utf8_lower(words.dictionary), r"[^\pL\pM\pN]+", " ")
@@ -134,7 +134,7 @@ def _sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 
 def _distinct_pairs(groups: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(np.unique(groups.astype(np.int64) << 32 | terms), 1 << 32)
+    return np.divmod(distinct(groups.astype(np.int64) << 32 | terms), 1 << 32)
 
 
 def _grams(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:

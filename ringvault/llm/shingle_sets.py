@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from ringvault.llm.hashed_text import ngram_hashes
+from ringvault.llm.hashed_text import distinct, ngram_hashes
 
 # A signature is this many minwise tokens of TOKEN_BYTES each.
 TOKENS = 128
@@ -114,9 +114,7 @@ def overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
-    for hashes in ngram_hashes(pc.ascii_lower(texts), shingle_words):
-        hashes.sort()
-        yield np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
+    return map(distinct, ngram_hashes(texts, pc.ascii_lower, shingle_words))
 
 
 def _first_reachable(linked: np.ndarray) -> np.ndarray:

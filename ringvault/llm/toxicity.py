@@ -6,7 +6,6 @@ Fitting that to document labels teaches the sentence model, which then points at
 sentences. Weights are never negative, so harmless padding cannot hide an insult.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,15 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringvault.llm.hashed_text import slices
+from ringvault.llm.hashed_text import slices, split_sentences
 from ringvault.llm.noisy_or import Bags, NoisyOr
 from ringvault.llm.rows import whole_text
 from ringvault.storage.scratch import ScratchTable
 
 THRESHOLD = 0.3
-# A sentence ends at a line break or at closing marks before white space, and takes that space
-# with it. Joined, the sentences are the text.
-_SENTENCE = r"(?:[^.!?\n。！？]++|[.!?]++(?=\S))*+[.!?。！？]*+\s*+"
 
 
 @dataclass(frozen=True)
@@ -53,7 +49,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, bounds: SampleBounds | None
     for label, size in population.items():
         share = size / sum(population.values())
         weights[toxic == label] = share * len(toxic) / max((toxic == label).sum(), 1)
-    return NoisyOr.fit(Bags.of(sample["sentences"].combine_chunks()), toxic, weights)
+    return NoisyOr.fit(Bags.of(split_sentences(sample["text"].combine_chunks())), toxic, weights)
 
 
 def score_toxicity(docs: DataFrame, model: NoisyOr, threshold: float = THRESHOLD) -> DataFrame:
@@ -79,12 +75,8 @@ def drop_toxic(docs: DataFrame, model: NoisyOr, threshold: float = THRESHOLD) ->
     return docs.where(_verdict(model, threshold)["score"] < threshold)
 
 
-def _sentences() -> Column:
-    return F.regexp_extract_all(whole_text(), F.lit(_SENTENCE), 0)
-
-
 def _sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) -> DataFrame:
-    """``order``, ``toxic`` and ``sentences``. Both broadcasts hold at most the bound's rows."""
+    """``order``, ``toxic`` and ``text``. Both broadcasts hold at most the bound's rows."""
 
     def first_of_each_label(rows: DataFrame, order: Column) -> DataFrame:
         toxic, clean = (rows.where(F.col("toxic") == label) for label in (True, False))
@@ -100,37 +92,45 @@ def _sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) -> DataFra
     fitting = first_of_each_label(lengths, F.col("order")).withColumn("so_far", so_far)
     fitting = fitting.where(F.col("so_far") <= bounds.characters // 2).select("order")
     sample = texts.join(F.broadcast(fitting), "order", "left_semi").dropDuplicates(["order"])
-    return sample.select("order", "toxic", _sentences().alias("sentences"))
+    return sample.select("order", "toxic", "text")
 
 
 def _verdict(model: NoisyOr, threshold: float) -> Column:
-    def judged(documents: pa.ListArray) -> pa.Array:
+    def judged(texts: pa.Array) -> pa.Array:
+        documents = split_sentences(texts)
         bags = Bags.of(documents)
         sentence_scores, scores = model.scores(bags)
         owners = bags.sentence_document
-        worst = np.zeros(len(documents))
+        worst = np.zeros(len(texts))
         np.maximum.at(worst, owners, sentence_scores)
         bar = np.where(scores >= threshold, np.minimum(worst, threshold), np.inf)
         offends = sentence_scores >= bar[owners]
 
-        sentences = documents.flatten()
-        starts = np.cumsum(np.r_[0, pc.utf8_length(sentences).to_numpy()])[:-1]
-        starts = (starts - starts[np.searchsorted(owners, owners)])[offends].astype(np.int32)
-        lengths = pc.utf8_length(pc.ascii_rtrim_whitespace(sentences.filter(offends)))
         located = pa.StructArray.from_arrays(
-            [starts, starts + lengths.to_numpy().astype(np.int32), sentence_scores[offends]],
+            [*_trimmed_spans(documents.flatten(), owners, offends), sentence_scores[offends]],
             ["start", "end", "score"],
         )
-        offsets = np.searchsorted(owners[offends], np.arange(len(documents) + 1))
+        offsets = np.searchsorted(owners[offends], np.arange(len(texts) + 1))
         offending = pa.ListArray.from_arrays(offsets.astype(np.int32), located)
         return pa.StructArray.from_arrays([scores, offending], ["score", "offending"])
 
     @F.arrow_udf("score double, offending array<struct<start:int,end:int,score:double>>")
-    def verdict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for documents in batches:
-            owners = pc.list_parent_indices(documents).to_numpy()
-            lengths = pc.binary_length(documents.flatten()).to_numpy()
-            sizes = np.bincount(owners, lengths, len(documents)).astype(np.int64)
-            yield pa.concat_arrays([judged(part) for part in slices(documents, sizes)])
-
-    return verdict(_sentences())
+    def verdict(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([judged(part) for part in slices(texts)])
+
+    return verdict(whole_text())
+
+
+def _trimmed_spans(
+    sentences: pa.Array, owners: np.ndarray, wanted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where the wanted sentences start and end in their texts, without outer white space."""
+
+    def lengths(strings: pa.Array) -> np.ndarray:
+        return pc.utf8_length(strings).to_numpy()
+
+    starts = np.cumsum(np.r_[0, lengths(sentences)])[:-1]
+    starts = (starts - starts[np.searchsorted(owners, owners)])[wanted]
+    heads = pc.ascii_rtrim_whitespace(sentences.filter(wanted))
+    ends = starts + lengths(heads)
+    return (ends - lengths(pc.ascii_ltrim_whitespace(heads))).astype(np.int32), ends.astype(np.int32)
