@@ -3,6 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
+from contextlib import ExitStack
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,8 @@ from ringvault.storage.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_intermediates: ContextVar[ExitStack | None] = ContextVar("intermediates", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path of its own for one run, which every executor can reach."""
@@ -28,6 +32,8 @@ class ScratchTable:
     def __init__(self, rows: DataFrame, purpose: str) -> None:
         self._spark = rows.sparkSession
         self._folder = scratch_folder(self._spark, purpose)
+        if cleanup := _intermediates.get():
+            cleanup.callback(self.discard)
         rows.write.parquet(self._folder)
         self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
 
@@ -41,6 +47,17 @@ class ScratchTable:
         self.discard()
 
 
+def stored_result(compute: Callable[[], DataFrame], purpose: str) -> ScratchTable:
+    """Store what ``compute`` returns, then remove the scratch tables it made on this thread."""
+    with ExitStack() as cleanup:
+        outer = _intermediates.set(cleanup)
+        try:
+            rows = compute()
+        finally:
+            _intermediates.reset(outer)
+        return ScratchTable(rows, purpose)
+
+
 def stacked_jobs(
     spark: SparkSession, summarise: Callable[[Item], DataFrame], items: Iterable[Item]
 ) -> DataFrame:
