@@ -6,6 +6,7 @@ Fitting that to document labels teaches the sentence model, which then points at
 sentences. Weights are never negative, so harmless padding cannot hide an insult.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,13 +44,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, bounds: SampleBounds | None
     labels = labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     with ScratchTable(labels, "labels") as labels:
         population = dict(labels.groupBy("toxic").count().collect())
-        sample = _sample(docs, labels, bounds).toArrow().sort_by("order")
-    toxic = sample["toxic"].to_numpy().astype(bool)
-    weights = np.zeros(len(toxic))
-    for label, size in population.items():
-        share = size / sum(population.values())
-        weights[toxic == label] = share * len(toxic) / max((toxic == label).sum(), 1)
-    return NoisyOr.fit(Bags.of(split_sentences(sample["text"].combine_chunks())), toxic, weights)
+        drawn = F.broadcast(_first_of_each_label(labels, F.xxhash64("doc_id"), bounds))
+        texts = docs.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id")
+        texts = texts.withColumns({"order": F.xxhash64("doc_id", "text"), "length": F.length("text")})
+        with ScratchTable(texts, "labelled-texts") as texts:
+            return _fit(_within(bounds, texts), population)
 
 
 def score_toxicity(docs: DataFrame, model: NoisyOr, threshold: float = THRESHOLD) -> DataFrame:
@@ -75,24 +74,41 @@ def drop_toxic(docs: DataFrame, model: NoisyOr, threshold: float = THRESHOLD) ->
     return docs.where(_verdict(model, threshold)["score"] < threshold)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) -> DataFrame:
-    """``order``, ``toxic`` and ``text``. Both broadcasts hold at most the bound's rows."""
+def _first_of_each_label(rows: DataFrame, order: Column, bounds: SampleBounds) -> DataFrame:
+    """At most the bound's number of rows, and so fit to broadcast."""
+    toxic, clean = (rows.where(F.col("toxic") == label) for label in (True, False))
+    half = bounds.documents // 2
+    return toxic.orderBy(order).limit(half).union(clean.orderBy(order).limit(half))
 
-    def first_of_each_label(rows: DataFrame, order: Column) -> DataFrame:
-        toxic, clean = (rows.where(F.col("toxic") == label) for label in (True, False))
-        half = bounds.documents // 2
-        return toxic.orderBy(order).limit(half).union(clean.orderBy(order).limit(half))
 
-    drawn = F.broadcast(first_of_each_label(labels, F.xxhash64("doc_id")))
-    texts = docs.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id")
-    texts = texts.withColumn("order", F.xxhash64("doc_id", "text"))
-    lengths = texts.select("order", "toxic", F.length("text").alias("length")).distinct()
-    lengths = lengths.where(F.col("length") <= bounds.characters // 2)
+def _within(bounds: SampleBounds, texts: DataFrame) -> DataFrame:
+    """The distinct texts that come first in ``order`` and together keep both bounds."""
+    half = bounds.characters // 2
+    lengths = texts.select("order", "toxic", "length").where(F.col("length") <= half).distinct()
     so_far = F.sum("length").over(Window.partitionBy("toxic").orderBy("order"))
-    fitting = first_of_each_label(lengths, F.col("order")).withColumn("so_far", so_far)
-    fitting = fitting.where(F.col("so_far") <= bounds.characters // 2).select("order")
-    sample = texts.join(F.broadcast(fitting), "order", "left_semi").dropDuplicates(["order"])
-    return sample.select("order", "toxic", "text")
+    fitting = _first_of_each_label(lengths, F.col("order"), bounds).withColumn("so_far", so_far)
+    fitting = F.broadcast(fitting.where(F.col("so_far") <= half).select("order"))
+    return texts.join(fitting, "order", "left_semi").select("order", "toxic", "text").distinct()
+
+
+def _fit(sample: DataFrame, population: Mapping[bool, int]) -> NoisyOr:
+    """The bounded sample goes to one task, and only the model comes back."""
+
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("order")
+        toxic, importance = rows["toxic"].to_numpy(), np.zeros(len(rows))
+        for label in set(toxic.tolist()):
+            share = population[label] / sum(population.values())
+            importance[toxic == label] = share / (toxic == label).mean()
+        bags = Bags.of(split_sentences(rows["text"].combine_chunks()))
+        # Python workers are reused, and Arrow would hold on to what splitting the texts took.
+        pa.default_memory_pool().release_unused()
+        return pa.Table.from_pylist([vars(NoisyOr.fit(bags, toxic, importance))])
+
+    schema = "features array<long>, weights array<double>, bias double"
+    fitted = sample.groupBy().applyInArrow(fit, schema).collect()
+    features, weights, bias = fitted[0] if fitted else ([], [], -np.inf)
+    return NoisyOr(np.array(features, np.int64), np.array(weights, float), bias)
 
 
 def _verdict(model: NoisyOr, threshold: float) -> Column:
