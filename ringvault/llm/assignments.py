@@ -104,7 +104,8 @@ def sensitivity(name: str) -> float:
         return 0.0
     if "key" in words and KEY_QUALIFIERS.intersection(words):
         return 1.0
-    return max(SENSITIVE_WORDS.get(w) or SENSITIVE_WORDS.get(w.removesuffix("s"), 0.0) for w in words)
+    singulars = [word.removesuffix("s") for word in words]
+    return max(SENSITIVE_WORDS.get(word, 0.0) for word in words + singulars)
 
 
 def _is_name(bare: str) -> bool:

@@ -76,7 +76,8 @@ class PartVisitor:
         return _piece(escape(text), tokens)
 
     def visit_image(self, part: Column) -> Column:
-        across, down = (_at_least_one(part[side] / self.patch_pixels) for side in ("width", "height"))
+        across = _at_least_one(part["width"] / self.patch_pixels)
+        down = _at_least_one(part["height"] / self.patch_pixels)
         return self.placeholder(part, across * down)
 
     def visit_audio(self, part: Column) -> Column:

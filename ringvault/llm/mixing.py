@@ -134,4 +134,5 @@ def _targets(sources: DataFrame, budgets: Sequence[float], max_epochs: float) ->
     )
     target = F.least(cap, weight * F.max("level").over(tier))
     epochs = F.coalesce(F.floor(F.try_divide("target", size)), F.lit(0)).cast("int")
-    return levels.select("source", "tier", size, target.alias("target")).withColumn("epochs", epochs)
+    targets = levels.select("source", "tier", size, target.alias("target"))
+    return targets.withColumn("epochs", epochs)

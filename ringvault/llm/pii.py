@@ -97,7 +97,8 @@ def fit_span_classifier(proposed: DataFrame) -> SpanClassifier:
 
     names = sorted({name for row in patterns for name in row.features})
     features = np.array([[name in row.features for name in names] for row in patterns], float)
-    weights = fit_logistic(features.reshape(len(votes), len(names)), beliefs(votes, accuracy), counts)
+    features = features.reshape(len(patterns), len(names))
+    weights = fit_logistic(features, beliefs(votes, accuracy), counts)
     return SpanClassifier(
         dict(zip(LABELLERS, accuracy.tolist(), strict=True)),
         dict(zip(names, weights.tolist(), strict=True)),

@@ -48,16 +48,20 @@ def _digits(value: Column) -> Column:
 
 
 def _valid_card(value: Column) -> Column:
-    from_right = F.split(F.reverse(_digits(value)), "").cast("array<int>")
-    luhn = F.transform(from_right, lambda d, at: F.when(at % 2 == 1, F.lit(_DOUBLED)[d]).otherwise(d))
+    def luhn_value(digit: Column, from_right: Column) -> Column:
+        return F.when(from_right % 2 == 1, F.lit(_DOUBLED)[digit]).otherwise(digit)
+
+    luhn = F.transform(F.split(F.reverse(_digits(value)), "").cast("array<int>"), luhn_value)
     return F.when(F.length(_digits(value)) <= 19, total(luhn) % 10 == 0).otherwise(False)
 
 
 def _valid_iban(value: Column) -> Column:
+    def appended(remainder: Column, symbol: Column) -> Column:
+        number = F.conv(symbol, 36, 10).cast("int")
+        return (remainder * F.when(number > 9, 100).otherwise(10) + number) % 97
+
     turned = F.regexp_replace(F.replace(value, F.lit(" ")), "^(....)(.*)", "$2$1")
-    numbers = F.transform(F.split(turned, ""), lambda symbol: F.conv(symbol, 36, 10).cast("int"))
-    rest = F.aggregate(numbers, F.lit(0), lambda r, n: (r * F.when(n > 9, 100).otherwise(10) + n) % 97)
-    return rest == 1
+    return F.aggregate(F.split(turned, ""), F.lit(0), appended) == 1
 
 
 @dataclass(frozen=True)

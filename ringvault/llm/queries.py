@@ -66,13 +66,18 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumnRenamed("digest", "text_sha256")
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversations as training text, with their loss masks."""
+    return _format_plain_turns(read_table(spark, folder, "conversations"))
+
+
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format turns of plain ``text`` and report what can be read back from each conversation.
 
     One digest cannot be computed in parts, so this report, unlike the formatting itself, brings
     all segments of a conversation together.
     """
-    segments = format_conversations(turns.withColumn("parts", text_parts(F.col("text"))))
+    segments = _format_plain_turns(turns)
     formatted = F.col("formatted")
     lines = F.transform(
         read_turns(formatted), lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"])
@@ -115,7 +120,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the benchmark items found in it."""
-    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    docs, benchmark = (read_table(spark, folder, table) for table in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark)
 
 
 def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,6 +154,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def _format_plain_turns(turns: DataFrame) -> DataFrame:
+    return format_conversations(turns.withColumn("parts", text_parts(F.col("text"))))
+
+
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     spans = F.col("spans")
     return found.select(

@@ -55,19 +55,19 @@ def redact_secrets(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 
 def _pattern_spans(text: Column, kind: str) -> Column:
+    def long_enough(match: Column) -> Column:
+        return F.length(F.regexp_extract(match["value"], PATTERNS[kind], 2)) >= SHORTEST_ASSIGNED
+
     found = matches(text, PATTERNS[kind])
     if kind == "assign":
-        found = F.filter(
-            found,
-            lambda m: F.length(F.regexp_extract(m["value"], PATTERNS[kind], 2)) >= SHORTEST_ASSIGNED,
-        )
+        found = F.filter(found, long_enough)
     return F.transform(found, lambda match: span(kind, match))
 
 
 def _literals(text: Column, threshold: float) -> Column:
     @F.arrow_udf("array<struct<start:int,end:int,target:string,score:double>>")
     def lexed(texts: pa.Array) -> pa.Array:
-        fields = {"start": pa.int32(), "end": pa.int32(), "target": pa.utf8(), "score": pa.float64()}
+        fields = {"start": "int32", "end": "int32", "target": "string", "score": "double"}
         found = [secret_literals(one.as_py(), threshold) for one in texts]
         return pa.array(found, pa.list_(pa.struct(fields)))
 

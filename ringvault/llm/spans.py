@@ -1,4 +1,4 @@
-"""Spans of a text as arrays of ``kind``, ``start`` and ``end``: code points from 0, end exclusive."""
+"""Arrays of spans: ``kind``, ``start`` and ``end``, in code points from 0, the end exclusive."""
 
 from collections.abc import Callable, Sequence
 
@@ -51,7 +51,7 @@ def ordered(spans: Column, key: Callable[[Column], Sequence[Column]]) -> Column:
 
 def listing(spans: Column) -> Column:
     """``kind:start:end`` for each span, joined by commas."""
-    entries = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+    entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
     return F.array_join(entries, ",")
 
 

@@ -41,7 +41,8 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
         {"type": "audio", "ref": "b.wav", "seconds": 2.5},
     ]
     answer = [said("Here:"), {"type": "document", "ref": "c.pdf", "pages": 3}, said("Done")]
-    messages = spark.createDataFrame([(1, 1, "assistant", answer), (1, 0, "user", question)], MESSAGES)
+    turns = [(1, 1, "assistant", answer), (1, 0, "user", question)]
+    messages = spark.createDataFrame(turns, MESSAGES)
     row = format_conversations(messages, PartVisitor(tokens_per_second=10)).first()
 
     assert row.formatted == (
@@ -64,7 +65,9 @@ def test_no_text_or_role_forges_a_marker_even_across_parts(spark):
     def noise():
         return "".join(draw.choices(FRAGMENTS, k=draw.randint(0, 5)))
 
-    talks = [[(noise(), [noise()]), ("assistant", [noise(), noise(), noise()])] for _ in range(1500)]
+    talks = [
+        [(noise(), [noise()]), ("assistant", [noise(), noise(), noise()])] for _ in range(1500)
+    ]
     rows = [
         (n, turn, role, [said(text) for text in texts])
         for n, talk in enumerate(talks)
@@ -77,7 +80,7 @@ def test_no_text_or_role_forges_a_marker_even_across_parts(spark):
     for n, text, turns, trained in found.collect():
         assert turns == [(role, "".join(texts)) for role, texts in talks[n]]
         assert trained == talks[n][1][1]
-        assert [text.count(mark) for mark in ("<|", "<s>", "</s>", "[INST]", "[/INST]")] == [6, 1, 1, 0, 0]
+        assert list(map(text.count, ("<|", "<s>", "</s>", "[INST]", "[/INST]"))) == [6, 1, 1, 0, 0]
 
 
 def test_an_endless_conversation_is_cut_into_segments_and_read_back_whole(spark):

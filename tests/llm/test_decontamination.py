@@ -28,8 +28,8 @@ def simhash(hashes):
 def brute_force(spark, rows, rule):
     """Every window of every text against every item."""
     vocabulary = sorted({word for _, text in [*rows, *ITEMS] for word in words_of(text)})
-    hashed = spark.createDataFrame(zip(vocabulary), "word string").select("word", F.xxhash64("word"))
-    hash_of = dict(hashed.collect())
+    hashed = spark.createDataFrame(zip(vocabulary), "word string")
+    hash_of = dict(hashed.select("word", F.xxhash64("word")).collect())
 
     def shingles(words):
         return Counter(zip(*(words[n:] for n in range(rule.shingle_words))))
@@ -66,8 +66,9 @@ def test_leaks_equal_brute_force(spark, monkeypatch, skip_hopeless, broadcast_ro
     rule = LeakRule(skip_hopeless=skip_hopeless)
     found = find_leaks(documents(spark, rows), table(spark, "benchmark", ITEMS), rule)
     leaks = found.select("doc_id", F.inline("leaks")).collect()
+    similarities = {(leak.doc_id, leak.item_id): leak.similarity for leak in leaks}
     expected = brute_force(spark, rows, rule)
-    assert {(leak.doc_id, leak.item_id): leak.similarity for leak in leaks} == pytest.approx(expected)
+    assert similarities == pytest.approx(expected)
     assert 30 < len(expected) < 64
 
 

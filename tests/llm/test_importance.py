@@ -18,7 +18,8 @@ def ngrams(text):
 
 def test_log_weights_are_the_ratio_of_the_two_models(spark):
     raw, target, buckets = ["a b a", "É b c", "c c c c", "é b"], ["A b é b"], 1 << 20
-    in_raw, in_target = (Counter(g for text in texts for g in ngrams(text)) for texts in (raw, target))
+    in_raw = Counter(gram for text in raw for gram in ngrams(text))
+    in_target = Counter(ngrams(*target))
 
     def log_ratio(gram):
         under_raw = (in_raw[gram] + 1) / (in_raw.total() + buckets)
@@ -59,7 +60,8 @@ def test_the_report_keeps_its_share_of_all_documents(spark, sample):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (3, " "), (None, "one"), (4, prose(4, 300_000)), *[(5, prose(5))] * 3]
+    rows = [(1, None), (2, ""), (3, " "), (None, "one"), (4, prose(4, 300_000))]
+    rows += [(5, prose(5))] * 3
     docs = with_clashing_columns(documents(spark, rows))
     found = importance_resample(docs, docs.where("doc_id = 5"), 5 / 8)
     assert rows_of(found, "doc_id", "n_grams", "selected") == [

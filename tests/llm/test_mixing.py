@@ -38,7 +38,8 @@ def test_the_report_meets_the_reshared_targets_within_half_a_document(spark, tmp
     report, taken = source_mix(spark, write_corpus(tmp_path, documents=ROWS)).collect(), Counter()
     assert sorted(row.doc_id for row in report) == list(range(1500))
     for row in report:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken in (0, row.size, 2 * row.size)
         taken[row.source] += row.taken
     assert dict(taken) == pytest.approx(targets, abs=20)
@@ -86,7 +87,8 @@ def test_no_rows(spark):
 
 def test_thresholds_take_the_amount_nearest_to_each_budget(spark):
     draw = random.Random(0)
-    keys = [draw.getrandbits(63) for _ in range(200)] + [0, 2**63 - 1, *range(10**9, 10**9 + 50)] * 2
+    keys = [draw.getrandbits(63) for _ in range(200)]
+    keys += [0, 2**63 - 1, *range(10**9, 10**9 + 50)] * 2
     rows = [("g", key, draw.randint(0, 20)) for key in keys]
     per_key = (sum(a for _, k, a in rows if k == key) for key in sorted(set(keys)))
     reachable = list(accumulate(per_key, initial=0))

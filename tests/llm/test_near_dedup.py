@@ -70,7 +70,8 @@ def test_crowds_chains_and_shared_passages_equal_brute_force(spark, forest):
 
 def test_a_large_crowd_of_close_copies_is_one_group_without_any_broadcast(spark, monkeypatch):
     monkeypatch.setattr(row_helpers, "BROADCAST_ROWS", 0)
-    found = near_duplicate_groups(documents(spark, enumerate(crowd(2000, 2))), 5, Forest(leaf_size=64))
+    docs = documents(spark, enumerate(crowd(2000, 2)))
+    found = near_duplicate_groups(docs, 5, Forest(leaf_size=64))
     assert rows_of(found.groupBy("component_id").count()) == [(0, 2000)]
 
 

@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -15,7 +16,7 @@ CLEAN = [(n, prose(n, 80), f"s{n % 3}") for n in range(150)]
 TOXIC = [(n, f"{prose(n, 40)} You {INSULTS[n % 3]}. {prose(-n, 8)}", "s0") for n in range(200, 260)]
 COPIES = [(300, CLEAN[0][1], "s1"), (301, edited(CLEAN[1][1], 40), "s2"), CLEAN[2]]
 LEAKS = [(400, f"{prose(400, 50)} {ITEM} {prose(401, 9)}", "s1")]
-ODD = [(500, None, None), (501, "", "s0"), (None, prose("no id"), None), (502, "la " * 99_999, "s0")]
+ODD = [(500, None, None), (501, "", "s0"), (None, prose(-1), None), (502, "la " * 99_999, "s0")]
 
 
 @pytest.fixture(scope="module")
@@ -57,8 +58,11 @@ def test_the_mix_repeats_rows_and_every_repeat_gets_a_slot(after):
     assert rows_of(after["sharding"], "shard", "slot") == places
 
 
-def test_a_run_applies_all_stages(spark, corpus, after):
+def test_a_run_applies_all_stages_and_leaves_only_its_result(spark, corpus, after):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
     sharded = corpus_pipeline.run(spark, corpus)
+    assert len(set(shared.iterdir()) - before) == 1
     assert sharded.columns == ["doc_id", "text", "source", "shard", "slot"]
     assert contents(sharded) == contents(after["sharding"])
 

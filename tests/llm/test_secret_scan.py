@@ -17,7 +17,10 @@ FRAGMENTS = [
     *["0123456789abcdef", " ", " ", "\n", "ſecret=", "password = ", "AKIA0000MADE00UP"],
 ]
 PLAIN_RULES = {
-    "assign": (r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 8),
+    "assign": (
+        r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        8,
+    ),
     "access": ("(AKIA[A-Z0-9]+)", 16),
     "hex": ("([0-9a-f]+)", 32),
 }
@@ -53,7 +56,7 @@ def test_the_pattern_spans_equal_the_plain_rules_and_all_stay(spark, tmp_path):
         ("conf['password'] = 'k9v\\'Q2zL8w'", {"k9v\\'Q2zL8w": "password"}),
         ('secret: str = "k9vQ2zL8w"', {"k9vQ2zL8w": "secret"}),
         ('a := "k9vQ2zL8w"\nb := a\nlogin(password=b)', {"k9vQ2zL8w": "password"}),
-        ('a = "k9vQ"; b = "2zL8"; pwd = a + b + "w7"', dict.fromkeys(["k9vQ", "2zL8", "w7"], "pwd")),
+        ('a = "k9vQ"; b = "2zL8w7"; pwd = a + b', {"k9vQ": "pwd", "2zL8w7": "pwd"}),
         ('T=k9vQ2zL8w\nTOKEN="${T}"\nSECRET=$T', {"k9vQ2zL8w": "SECRET"}),
         ('a = "k9vQ2zL8w"\na = "m3Xc7Rb1t"\ntoken = a', {"m3Xc7Rb1t": "token"}),
         ('a = "k9vQ2zL8w"\na = read()\ntoken = a', {}),

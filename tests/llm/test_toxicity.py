@@ -71,10 +71,11 @@ def test_a_bounded_sample_suffices_and_does_not_depend_on_partitions(spark):
 def test_held_out_labels_have_no_effect(spark, tmp_path_factory):
     held = {n for n in range(400) if zlib.crc32(str(n).encode()) % 4 == 2}
     flipped = [(n, quality, 1 - toxic if n in held else toxic) for n, quality, toxic in LABELS]
-    one, other = (
-        toxicity_scores(spark, write_corpus(tmp_path_factory.mktemp("c"), documents=ROWS, labels=rows))
-        for rows in (LABELS, flipped)
-    )
+    folders = [
+        write_corpus(tmp_path_factory.mktemp("corpus"), documents=ROWS, labels=labels)
+        for labels in (LABELS, flipped)
+    ]
+    one, other = (toxicity_scores(spark, folder) for folder in folders)
     assert rows_of(one, "doc_id", "score") == rows_of(other, "doc_id", "score")
     assert {n for (n,) in rows_of(one.where("held_out"), "doc_id")} == held
 
