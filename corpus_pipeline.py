@@ -9,6 +9,7 @@ documents give no documents.
 
 import argparse
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from ringvault.llm.queries import SHARDS, read_table, toxicity_model, training_m
 from ringvault.llm.sharding import shuffle_into_shards, write_shards
 from ringvault.llm.toxicity import drop_toxic
 from ringvault.session import build_session
-from ringvault.storage.scratch import ScratchTable
+from ringvault.storage.scratch import stored_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,12 +62,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, through Parquet tables in the shared folder.
 
-    Each table is removed once the next is written.
+    A stage's input and working tables are removed once its result is written.
     """
     docs = read_table(spark, sf_dir, "documents")
     with ExitStack() as previous:
         for name, stage in STAGES:
-            table = ScratchTable(stage(spark, docs, sf_dir), name)
+            table = stored_result(partial(stage, spark, docs, sf_dir), name)
             previous.close()
             docs = previous.enter_context(table)
         previous.pop_all()
