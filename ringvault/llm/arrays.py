@@ -38,3 +38,24 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = add) -
 def total(values: Column) -> Column:
     """The sum of an array of whole numbers, as a long."""
     return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
+
+
+def tally(values: Column) -> Column:
+    """Each distinct ``value`` of an array without nulls, with its ``count``."""
+
+    def runs(in_order: Column) -> Column:
+        def counted(ends: Column) -> Column:
+            return F.transform(
+                ends,
+                lambda end, at: F.struct(
+                    in_order[end].alias("value"),
+                    (end - F.coalesce(F.get(ends, at - 1), F.lit(-1))).alias("count"),
+                ),
+            )
+
+        def if_last(value: Column, at: Column) -> Column:
+            return F.when(~value.eqNullSafe(F.get(in_order, at + 1)), at)
+
+        return let(F.array_compact(F.transform(in_order, if_last)), counted)
+
+    return let(F.sort_array(values), runs)

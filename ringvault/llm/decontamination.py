@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringvault.llm.arrays import let
+from ringvault.llm.arrays import let, tally
 from ringvault.llm.rows import lookup_join, packed, text_key, unpacked, whole_text
 from ringvault.llm.simhash import HammingIndex, WindowHasher
 from ringvault.operators.joins import splittable_join
@@ -100,12 +100,20 @@ def _words() -> Column:
     return F.transform(words, lambda word: F.xxhash64(word)).alias("words")
 
 
-def _with_shingles(rows: DataFrame, start: Column, stop: Column, rule: LeakRule) -> DataFrame:
-    """A row with ``position`` and ``shingle`` for each shingle of ``words[start:stop]``."""
+def _positions(start: Column, stop: Column, rule: LeakRule) -> Column:
+    """Where the shingles of ``words[start:stop]`` begin; null if there are none."""
     last = F.least(stop, F.size("words")) - rule.shingle_words
-    rows = rows.withColumn("position", F.explode(F.when(start <= last, F.sequence(start, last))))
-    words = (F.col("words")[F.col("position") + n] for n in range(rule.shingle_words))
-    return rows.withColumn("shingle", F.xxhash64(*words)).drop("words")
+    return F.when(start <= last, F.sequence(start, last))
+
+
+def _shingle(position: Column, rule: LeakRule) -> Column:
+    return F.xxhash64(*(F.col("words")[position + n] for n in range(rule.shingle_words)))
+
+
+def _counted_shingles(start: Column, rule: LeakRule) -> Column:
+    """Generates each distinct shingle of the ``length`` words from ``start``, and its count."""
+    positions = _positions(start, start + F.col("length"), rule)
+    return F.inline(tally(F.transform(positions, lambda position: _shingle(position, rule))))
 
 
 def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
@@ -118,8 +126,8 @@ def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 def _weighted_shingles(items: DataFrame, rule: LeakRule) -> DataFrame:
     """Each item's shingles with their ``weight``: 1 if no other item has them, else less."""
-    shingles = _with_shingles(items, F.lit(0), F.col("length"), rule)
-    counted = shingles.groupBy("item", "length", "shingle").agg(F.count("*").alias("in_item"))
+    own = _counted_shingles(F.lit(0), rule).alias("shingle", "in_item")
+    counted = items.select("item", "length", own)
     n_items = F.lit(max(items.count(), 1))
     rarity = F.log1p(n_items / F.count("*")) / F.log1p(n_items)
     weights = counted.groupBy("shingle").agg(rarity.alias("weight"))
@@ -144,7 +152,11 @@ def _window_starts(
     docs: DataFrame, shingles: DataFrame, least_known: dict[int, int], rule: LeakRule
 ) -> DataFrame:
     """Per passage ``low`` to ``high`` of a text, the ``runs`` of starts of one window length."""
-    known = _with_shingles(docs.select("text_key", _words()), F.lit(0), F.size("words"), rule)
+    known = (
+        docs.select("text_key", _words())
+        .withColumn("position", F.explode(_positions(F.lit(0), F.size("words"), rule)))
+        .select("text_key", "position", _shingle(F.col("position"), rule).alias("shingle"))
+    )
     if rule.skip_hopeless:
         known = lookup_join(known, shingles.select("shingle").distinct(), ["shingle"], "left_semi")
     texts = known.groupBy("text_key").agg(F.sort_array(F.collect_set("position")).alias("known"))
@@ -209,10 +221,8 @@ def _verified(
 ) -> DataFrame:
     """The candidates whose weighted Jaccard ``similarity``, repeats counted, meets the rule."""
     candidate = ["text_key", "passage", "start", "length", "item"]
-    offset = F.col("start") - F.col("low")
-    windows = candidates.join(passages.drop("runs"), ["text_key", "passage"])
-    found = _with_shingles(windows, offset, offset + F.col("length"), rule)
-    found = found.groupBy(*candidate, "shingle").agg(F.count("*").alias("in_window"))
+    own = _counted_shingles(F.col("start") - F.col("low"), rule).alias("shingle", "in_window")
+    found = candidates.join(passages, ["text_key", "passage"]).select(*candidate, own)
     found = lookup_join(found, shingles.select("shingle", "weight").distinct(), ["shingle"])
     in_items = shingles.select("item", "shingle", "in_item", "item_weight")
     found = lookup_join(found, in_items, ["item", "shingle"], "left")
