@@ -10,7 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringvault.llm.chat import format_conversations, read_turns, text_parts, trained_texts
+from ringvault.llm.arrays import let
+from ringvault.llm.chat import (
+    SEGMENT_TURNS,
+    format_conversations,
+    read_turns,
+    text_parts,
+    trained_texts,
+)
 from ringvault.llm.decontamination import find_leaks
 from ringvault.llm.exact_dedup import exact_groups
 from ringvault.llm.importance import importance_resample
@@ -74,35 +81,27 @@ def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format turns of plain ``text`` and report what can be read back from each conversation.
 
-    One digest cannot be computed in parts, so this report, unlike the formatting itself, brings
-    all segments of a conversation together.
+    One digest cannot be computed in parts. So this report, unlike the formatting itself, brings
+    together the texts of the conversations that go beyond their first segment.
     """
-    segments = _format_plain_turns(turns)
-    formatted = F.col("formatted")
-    lines = F.transform(
-        read_turns(formatted), lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"])
-    )
+    beyond_first = ~F.col("turn").between(0, SEGMENT_TURNS - 1).eqNullSafe(True)
+    long_ones = turns.where(beyond_first).select("conv_id", F.lit(True).alias("long")).distinct()
+    segments = lookup_join(_format_plain_turns(turns), long_ones, ["conv_id"], "left")
+    formatted, whole = F.col("formatted"), F.isnull("long") & F.isnotnull("conv_id")
     read_back = F.struct(
         F.isnull("segment"),
         "segment",
-        lines.alias("turns"),
-        F.array_join(trained_texts(formatted, F.col("loss_spans")), "").alias("trained"),
+        read_turns(formatted).alias("turns"),
+        trained_texts(formatted, F.col("loss_spans")).alias("trained"),
     )
+    at_once = F.max(F.when(whole, let(F.array(read_back), _chat_digests)))
+    in_parts = F.sort_array(F.collect_list(F.when(~whole, read_back)))
     conversations = segments.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read_back)).alias("segments"),
+        F.coalesce(at_once, let(in_parts, _chat_digests)).alias("digests"),
         F.sum(F.length(formatted)).alias("formatted_chars"),
         F.sum("expanded_tokens").alias("expanded_tokens"),
     )
-    all_turns, trained = F.flatten("segments.turns"), F.array_join("segments.trained", "")
-    return conversations.select(
-        "conv_id",
-        F.size(all_turns).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(all_turns, ""), 256).alias("turns_sha256"),
-        F.length(trained).cast("long").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"),
-        "formatted_chars",
-        "expanded_tokens",
-    )
+    return conversations.select("conv_id", "digests.*", "formatted_chars", "expanded_tokens")
 
 
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,6 +157,17 @@ def _format_plain_turns(turns: DataFrame) -> DataFrame:
     return format_conversations(turns.withColumn("parts", text_parts(F.col("text"))))
 
 
+def _chat_digests(segments: Column) -> Column:
+    turns, trained = F.flatten(segments["turns"]), F.array_join(F.flatten(segments["trained"]), "")
+    lines = F.transform(turns, lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"]))
+    return F.struct(
+        F.size(turns).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"),
+        F.sha2(trained, 256).alias("loss_sha256"),
+    )
+
+
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     spans = F.col("spans")
     return found.select(
