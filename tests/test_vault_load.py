@@ -144,7 +144,9 @@ def test_a_stray_year_hides_no_earlier_one_and_is_compared_anew(warehouse, stage
 
 def test_years_after_the_stated_last_one_are_stored_but_stay_due(warehouse, stage):
     bills = [bill("2013-02-01"), bill("2014-02-01", "11"), bill("2014-12-01", "12")]
-    load_vault(warehouse, stage(stg_billing=bills[:2]).deliveries(BILLING), last_year=2013)
+    so_far = stage(stg_billing=bills[:2]).delivery(BILLING)
+    load_vault(warehouse, [so_far], last_year=2013)
+    load_late_rows(warehouse, so_far, stage(stg_billing=bills[:1]).delivery(BILLING))
     assert next_year_due(warehouse, BILLING) == 2014
     load_vault(warehouse, stage(stg_billing=bills).deliveries(BILLING), 2014)
     assert stored_bills(warehouse) == [(2013, 10), (2014, 11), (2014, 12)]
