@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ringvault.llm.hashed_text import ngram_hashes
 from ringvault.llm.rows import whole_text
+from ringvault.llm.tasks import Batches, map_batches, map_column
 from ringvault.llm.thresholds import KEY_BITS, budget_thresholds
 from ringvault.storage.scratch import ScratchTable
 
@@ -58,7 +59,7 @@ def importance_resample(
 def ngram_counts(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     """How often the n-grams of each bucket occur. A task sends at most one row per bucket."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         counts = np.zeros(buckets, np.int64)
         for batch in batches:
             for grams in _bucketed(batch["text"], buckets):
@@ -66,7 +67,7 @@ def ngram_counts(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": seen, "n": counts[seen]})
 
-    partial = docs.select(whole_text().alias("text")).mapInArrow(count, "bucket long, n long")
+    partial = map_batches(docs.select(whole_text().alias("text")), count, "bucket long, n long")
     totals = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), buckets)
 
@@ -86,17 +87,16 @@ def _bucketed(texts: pa.Array, buckets: int) -> Iterator[np.ndarray]:
 
 
 def _weigh(text: Column, ratios: np.ndarray) -> Column:
-    @F.arrow_udf("n_grams long, log_weight double")
     def weigh(texts: pa.Array) -> pa.Array:
         rows = [(len(grams), ratios[grams].sum()) for grams in _bucketed(texts, len(ratios))]
         return pa.array(rows, pa.struct({"n_grams": pa.int64(), "log_weight": pa.float64()}))
 
-    return weigh(text)
+    return map_column(text, weigh, "n_grams long, log_weight double")
 
 
 def _gumbel(seed: int) -> Column:
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("gumbel"), F.lit(seed), "doc_id", whole_text()), 12)
-    return -F.log(-F.log((draw + 0.5) / float(1 << 52)))
+    draw = F.xxhash64(F.lit("gumbel"), F.lit(seed), "doc_id", whole_text())
+    return -F.log(-F.log((F.shiftrightunsigned(draw, 12) + 0.5) / float(1 << 52)))
 
 
 def _descending_key(score: Column, last: Column) -> Column:

@@ -15,6 +15,7 @@ from ringvault.llm.arrays import let
 from ringvault.llm.assignments import SENSITIVE_WORDS, secret_literals
 from ringvault.llm.rows import packed, unpacked, whole_text
 from ringvault.llm.spans import matches, ordered, redact, span
+from ringvault.llm.tasks import map_column
 
 # A value assigned to a credential's name, a cloud access key id, and a long hexadecimal key.
 PATTERNS = {
@@ -65,11 +66,11 @@ def _pattern_spans(text: Column, kind: str) -> Column:
 
 
 def _literals(text: Column, threshold: float) -> Column:
-    @F.arrow_udf("array<struct<start:int,end:int,target:string,score:double>>")
     def lexed(texts: pa.Array) -> pa.Array:
         fields = {"start": "int32", "end": "int32", "target": "string", "score": "double"}
         found = [secret_literals(one.as_py(), threshold) for one in texts]
         return pa.array(found, pa.list_(pa.struct(fields)))
 
     has_sensitive_word = text.rlike(f"(?i){'|'.join(SENSITIVE_WORDS)}")
-    return lexed(F.when(has_sensitive_word, text).otherwise(""))
+    schema = "array<struct<start:int,end:int,target:string,score:double>>"
+    return map_column(F.when(has_sensitive_word, text).otherwise(""), lexed, schema)

@@ -1,6 +1,6 @@
 """Sketching documents' shingle sets, and comparing the sets that meet in one bounded *tile*."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from fractions import Fraction
 from itertools import groupby, islice
 from operator import itemgetter
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from ringvault.llm.hashed_text import distinct, ngram_hashes
+from ringvault.llm.tasks import Batches, map_batches, map_column
 
 # A signature is this many minwise tokens of TOKEN_BYTES each.
 TOKENS = 128
@@ -33,14 +34,13 @@ def sketch(text: Column, shingle_words: int, seed: int) -> Column:
             np.minimum(least, (multipliers * odd[start : start + _BLOCK]).min(axis=1), out=least)
         return (least >> 1).astype(np.uint16).tobytes()
 
-    @F.arrow_udf("n_shingles long, set_key binary, signature binary")
     def sketches(texts: pa.Array) -> pa.Array:
         fields = {"n_shingles": pa.int64(), "set_key": pa.binary(), "signature": pa.binary()}
         sets = _shingle_sets(texts, shingle_words)
-        rows = [(len(shingles), xxh3_128_digest(shingles), signature(shingles)) for shingles in sets]
+        rows = [(len(one), xxh3_128_digest(one), signature(one)) for one in sets]
         return pa.array(rows, pa.struct(fields))
 
-    return sketches(text)
+    return map_column(text, sketches, "n_shingles long, set_key binary, signature binary")
 
 
 def contenders(tiles: DataFrame, least_agreement: int) -> DataFrame:
@@ -50,7 +50,7 @@ def contenders(tiles: DataFrame, least_agreement: int) -> DataFrame:
     no common leaf before this ``node`` in ``leaves``. So a pair is checked in one leaf only.
     """
 
-    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
+    def needed(batches: Batches) -> Iterator[tuple[int, int]]:
         rows = (row for batch in batches for row in zip(*map(_values, batch.columns), strict=True))
         for tile, (nodes, members, labels, signatures, leaves) in _by_tile(rows):
             tokens = np.frombuffer(b"".join(signatures), np.uint16).reshape(-1, TOKENS)
@@ -62,9 +62,7 @@ def contenders(tiles: DataFrame, least_agreement: int) -> DataFrame:
 
     gathered = tiles.select("tile", "node", "member", "label", "signature", "leaves")
     gathered = gathered.repartition("tile").sortWithinPartitions("tile")
-    return gathered.mapInArrow(lambda rows: _batches(needed(rows)), "one long, other long").toDF(
-        "tile", "member"
-    )
+    return _pairs_from(gathered, needed).toDF("tile", "member")
 
 
 def exact_links(tiles: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
@@ -79,7 +77,7 @@ def exact_links(tiles: DataFrame, shingle_words: int, similarity: float) -> Data
         sets = _shingle_sets(batch["text"], shingle_words)
         return zip(_values(batch["tile"]), _values(batch["member"]), sets, strict=True)
 
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
+    def links(batches: Batches) -> Iterator[tuple[int, int]]:
         for _, (members, sets) in _by_tile(row for batch in batches for row in rows_of(batch)):
             sizes, common = [len(shingles) for shingles in sets], overlaps(sets)
             similar = denominator * common >= numerator * (np.add.outer(sizes, sizes) - common)
@@ -87,10 +85,7 @@ def exact_links(tiles: DataFrame, shingle_words: int, similarity: float) -> Data
             yield from ((members[at], members[root]) for at, root in roots if root != at)
 
     gathered = tiles.repartition("tile").sortWithinPartitions("tile", "rank", "member")
-    gathered = gathered.select("tile", "member", "text")
-    return gathered.mapInArrow(lambda rows: _batches(links(rows)), "one long, other long").toDF(
-        "member", "root"
-    )
+    return _pairs_from(gathered.select("tile", "member", "text"), links).toDF("member", "root")
 
 
 def overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
@@ -136,6 +131,10 @@ def _by_tile(rows: Iterable[tuple]) -> Iterator[tuple[int, list[tuple]]]:
         yield tile, list(zip(*run, strict=True))[1:]
 
 
-def _batches(pairs: Iterator[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(pairs, _BATCH_ROWS)):
-        yield pa.record_batch(list(np.array(some, np.int64).T), names=["one", "other"])
+def _pairs_from(rows: DataFrame, find: Callable[[Batches], Iterator[tuple[int, int]]]) -> DataFrame:
+    def batched(batches: Batches) -> Batches:
+        pairs = find(batches)
+        while some := list(islice(pairs, _BATCH_ROWS)):
+            yield pa.record_batch(list(np.array(some, np.int64).T), names=["one", "other"])
+
+    return map_batches(rows, batched, "one long, other long")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ringvault.llm.hashed_text import slices, split_sentences
 from ringvault.llm.noisy_or import Bags, NoisyOr
 from ringvault.llm.rows import whole_text
+from ringvault.llm.tasks import map_column, release_memory
 from ringvault.storage.scratch import ScratchTable
 
 THRESHOLD = 0.3
@@ -46,8 +47,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, bounds: SampleBounds | None
         population = dict(labels.groupBy("toxic").count().collect())
         drawn = F.broadcast(_first_of_each_label(labels, F.xxhash64("doc_id"), bounds))
         texts = docs.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id")
-        texts = texts.withColumns({"order": F.xxhash64("doc_id", "text"), "length": F.length("text")})
-        with ScratchTable(texts, "labelled-texts") as texts:
+        measures = {"order": F.xxhash64("doc_id", "text"), "length": F.length("text")}
+        with ScratchTable(texts.withColumns(measures), "labelled-texts") as texts:
             return _fit(_within(bounds, texts), population)
 
 
@@ -101,9 +102,10 @@ def _fit(sample: DataFrame, population: Mapping[bool, int]) -> NoisyOr:
             share = population[label] / sum(population.values())
             importance[toxic == label] = share / (toxic == label).mean()
         bags = Bags.of(split_sentences(rows["text"].combine_chunks()))
-        # Python workers are reused, and Arrow would hold on to what splitting the texts took.
-        pa.default_memory_pool().release_unused()
-        return pa.Table.from_pylist([vars(NoisyOr.fit(bags, toxic, importance))])
+        release_memory()
+        model = NoisyOr.fit(bags, toxic, importance)
+        release_memory()
+        return pa.Table.from_pylist([vars(model)])
 
     schema = "features array<long>, weights array<double>, bias double"
     fitted = sample.groupBy().applyInArrow(fit, schema).collect()
@@ -130,11 +132,11 @@ def _verdict(model: NoisyOr, threshold: float) -> Column:
         offending = pa.ListArray.from_arrays(offsets.astype(np.int32), located)
         return pa.StructArray.from_arrays([scores, offending], ["score", "offending"])
 
-    @F.arrow_udf("score double, offending array<struct<start:int,end:int,score:double>>")
     def verdict(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([judged(part) for part in slices(texts)])
 
-    return verdict(whole_text())
+    schema = "score double, offending array<struct<start:int,end:int,score:double>>"
+    return map_column(whole_text(), verdict, schema)
 
 
 def _trimmed_spans(
@@ -149,4 +151,5 @@ def _trimmed_spans(
     starts = (starts - starts[np.searchsorted(owners, owners)])[wanted]
     heads = pc.ascii_rtrim_whitespace(sentences.filter(wanted))
     ends = starts + lengths(heads)
-    return (ends - lengths(pc.ascii_ltrim_whitespace(heads))).astype(np.int32), ends.astype(np.int32)
+    starts = ends - lengths(pc.ascii_ltrim_whitespace(heads))
+    return starts.astype(np.int32), ends.astype(np.int32)
