@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringvault.analytics import billing, receivables, sketches, support, usage, users
+from ringvault.analytics import billing, receivables, sessions, sketches, support, usage, users
+from ringvault.functions.clock import years_from
 from ringvault.sources.catalog import BILLING, ISSUE, MDM, PAYMENT, TRAFFIC
 from ringvault.sources.source import Source
 from ringvault.storage.warehouse import Warehouse
@@ -76,6 +77,14 @@ def device_address_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return usage.address_intervals(*_sound(spark, folder, TRAFFIC))
 
 
+def traffic_sessions(spark: SparkSession, folder: str, year: int = 2018) -> DataFrame:
+    """Each device's usage sessions, stored for the years before ``year`` and then extended."""
+    vault, warehouse = open_vault(spark, folder), Warehouse.in_scratch(spark)
+    for years in (range(year), years_from(year)):
+        sessions.extend_sessions(warehouse, vault, years)
+    return warehouse.read(sessions.SESSIONS).select(*sessions.SESSION_COLUMNS)
+
+
 def traffic_by_district_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly traffic by the district in which its user was registered at the time."""
     return usage.by_district_as_of(*_sound(spark, folder, TRAFFIC, MDM))

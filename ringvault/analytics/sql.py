@@ -219,6 +219,21 @@ DAILY_TOTALS = f"""
     FROM ({TRAFFIC_RECORDS})
     GROUP BY ALL"""
 
+USAGE_SESSIONS = f"""
+    WITH marked AS (
+        SELECT *, time_stamp > lag(time_stamp) OVER (
+            PARTITION BY user_id, device_id ORDER BY time_stamp) + INTERVAL 30 MINUTE AS resumes
+        FROM ({TRAFFIC_RECORDS})
+    ), numbered AS (
+        SELECT *, count(*) FILTER (resumes) OVER (
+            PARTITION BY user_id, device_id ORDER BY time_stamp) AS session
+        FROM marked
+    )
+    SELECT user_id, device_id, min(time_stamp) AS session_start, max(time_stamp) AS session_end,
+        count(*) AS record_cnt, {_BYTES}
+    FROM numbered
+    GROUP BY user_id, device_id, session"""
+
 ADDRESS_INTERVALS = f"""
     WITH sightings AS (
         SELECT device_id, time_stamp, max(device_ip_addr) AS device_ip_addr

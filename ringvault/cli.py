@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ringvault.analytics import queries as analytics_queries
+from ringvault.analytics.sessions import extend_sessions
 from ringvault.functions.clock import ALL_YEARS
 from ringvault.mart import queries as mart_queries
 from ringvault.mart import star
@@ -28,8 +29,11 @@ from ringvault.storage.warehouse import Warehouse
 from ringvault.tables import CHANGE_LOGS, STREAMS, TABLES, register_views, user_tables_outside_vault
 from ringvault.vault import compaction, erasure
 from ringvault.vault import queries as vault_queries
+from ringvault.vault.intake import take_in
 from ringvault.vault.load import UnfinishedLoad, load_vault, next_year_due
 from ringvault.vault.model import HUB_SATELLITES
+from ringvault.vault.repair import repair
+from ringvault.vault.views import StoredVault
 
 _QUERY_MODULES = (
     vault_queries,
@@ -78,6 +82,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
 
 
+def _take_in(spark: SparkSession, args: Namespace) -> None:
+    """Check a named delivery of files and keep it for all later loads."""
+    delivery = Delivery.of_files(spark, _SOURCES[args.source], args.path)
+    take_in(Warehouse(spark, args.warehouse), delivery, args.name)
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load all years of all sources and publish every report year."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -111,6 +121,12 @@ def _restate(spark: SparkSession, args: Namespace) -> None:
     print("restated:", *corrections.restate(Warehouse(spark, args.warehouse), staged, late))
 
 
+def _replace_year(spark: SparkSession, args: Namespace) -> None:
+    """Reload one year from a corrected delivery and compare the later years anew."""
+    corrected = _delivery(spark, args, args.table)
+    corrections.replace_year(Warehouse(spark, args.warehouse), corrected, args.year)
+
+
 def _redeliver(spark: SparkSession, args: Namespace) -> None:
     """Apply resent bills or payments as one extra load, storing only what changed."""
     resent = _delivery(spark, args, args.table)
@@ -147,6 +163,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
+def _sessions(spark: SparkSession, args: Namespace) -> None:
+    """Extend the table of usage sessions by loaded years of traffic."""
+    warehouse = Warehouse(spark, args.warehouse)
+    extend_sessions(warehouse, StoredVault(warehouse), args.years)
+
+
 def _status(spark: SparkSession, args: Namespace) -> None:
     """Show the year that each source loads next, and the rows of each table per year."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -167,6 +189,11 @@ def _check(spark: SparkSession, args: Namespace) -> int:
     return 1 if findings else 0
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Mend lost and doubled rows of hubs and links, and count the mended keys."""
+    _show(repair(Warehouse(spark, args.warehouse)).groupBy("table_name").count())
+
+
 def _query(spark: SparkSession, args: Namespace) -> int | None:
     """Run one query, on the staged tables or on the warehouse, and save its result."""
     if args.warehouse and args.name not in WAREHOUSE_QUERIES:
@@ -193,13 +220,23 @@ def _parser() -> ArgumentParser:
             options.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         return options
 
+    def add_load(command: Command) -> ArgumentParser:
+        options = add(command, "warehouse")
+        options.add_argument("--staging", help=f"{_FOLDERS['staging']}, unless all was taken in")
+        return options
+
+    intake = add(_take_in, "warehouse")
+    intake.add_argument("source", choices=_SOURCES)
+    intake.add_argument("name", help="replaces any earlier delivery of this name")
+    intake.add_argument("path", help="Parquet file or folder")
+
     for command in (_backfill, _catch_up):
-        add(command, "warehouse", "staging").add_argument(
+        add_load(command).add_argument(
             "--last-year", type=int, help="the last complete year, if later rows are staged too"
         )
-    add(_run_year, "warehouse", "staging").add_argument("year", type=int)
+    add_load(_run_year).add_argument("year", type=int)
 
-    load = add(_load, "warehouse", "staging")
+    load = add_load(_load)
     load.add_argument("source", choices=_SOURCES)
     load.add_argument("--years", type=_years, default=ALL_YEARS, help="such as 2016 or 2013-2016")
     load.add_argument("--rerun", action="store_true", help="load finished years again")
@@ -211,10 +248,12 @@ def _parser() -> ArgumentParser:
 
     restate = add(_restate, "warehouse", "staging")
     redeliver = add(_redeliver, "warehouse", "staging")
-    for correction in (restate, redeliver):
+    replace_year = add(_replace_year, "warehouse", "staging")
+    for correction in (restate, redeliver, replace_year):
         correction.add_argument("source", choices=(BILLING.name, PAYMENT.name))
         correction.add_argument("table", help="staged table with the later delivery")
     redeliver.add_argument("load_date", type=date.fromisoformat, help="any day but 1 January")
+    replace_year.add_argument("year", type=int)
 
     add(_erase, "warehouse").add_argument("users", help="Parquet table with a user_id column")
     add(_compact, "warehouse").add_argument("history", choices=[*_HUB_SATELLITES, *CHANGE_LOGS])
@@ -225,8 +264,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", help='time between batches, such as "10 minutes"')
     stream.add_argument("--files-per-batch", type=int)
 
+    add(_sessions, "warehouse").add_argument("--years", type=_years, default=ALL_YEARS)
     add(_status, "warehouse")
     add(_check, "warehouse")
+    add(_repair, "warehouse")
     query = add(_query, "output")
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME")
     origin = query.add_mutually_exclusive_group(required=True)
@@ -242,10 +283,14 @@ def _years(text: str) -> range:
 
 
 def _delivery(spark: SparkSession, args: Namespace, table: str | None = None) -> Delivery:
+    if args.staging is None:
+        return Delivery.nothing(spark, _SOURCES[args.source])
     return Staging(spark, args.staging).delivery(_SOURCES[args.source], table)
 
 
 def _all_deliveries(spark: SparkSession, args: Namespace) -> list[Delivery]:
+    if args.staging is None:
+        return [Delivery.nothing(spark, source) for source in SOURCES]
     return Staging(spark, args.staging).deliveries(*SOURCES)
 
 

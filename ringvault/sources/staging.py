@@ -22,10 +22,25 @@ class Delivery:
     table: str
     rows: DataFrame
     path: str | None = None
+    is_new: bool = True
+
+    @classmethod
+    def of_files(cls, spark: SparkSession, source: Source, path: str) -> "Delivery":
+        """The rows of a Parquet file or folder, once every file is known to be fit to load."""
+        rows = read_raw(spark, source, [path])
+        if len(rows.inputFiles()) > 1:
+            check_every_file(spark, source, path)
+        return cls(source, source.table, rows, path)
+
+    @classmethod
+    def nothing(cls, spark: SparkSession, source: Source) -> "Delivery":
+        """No new rows: a load of this works on what the warehouse already holds."""
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in source.raw_columns.items())
+        return cls(source, source.table, spark.range(0).selectExpr(*nulls), is_new=False)
 
     def plus(self, other: "Delivery") -> "Delivery":
         """This delivery once the rows of ``other`` have been added to it."""
-        return replace(self, rows=self.rows.unionByName(other.rows), path=None)
+        return replace(self, rows=self.rows.unionByName(other.rows), path=None, is_new=True)
 
     def sound(self) -> DataFrame:
         return self.source.sound(self.rows)
@@ -48,10 +63,8 @@ class Staging:
 
     def delivery(self, source: Source, table: str | None = None) -> Delivery:
         """A staged table of which every file is fit to load."""
-        path, rows = self._path(source, table), self.raw(source, table)
-        if len(rows.inputFiles()) > 1:
-            check_every_file(self.spark, source, path)
-        return Delivery(source, table or source.table, rows, path)
+        delivery = Delivery.of_files(self.spark, source, self._path(source, table))
+        return replace(delivery, table=table or source.table)
 
     def deliveries(self, *sources: Source) -> list[Delivery]:
         return for_each(self.spark, self.delivery, sources)

@@ -5,6 +5,7 @@ at fault and its ``defect``.
 """
 
 import json
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringvault.functions.clock import ALL_YEARS, in_years
-from ringvault.operators.frames import calendar_values
 from ringvault.sources.layout import read_raw
 from ringvault.sources.source import FAULT_COLUMNS, UNDATED, Source
 from ringvault.sources.staging import Delivery
@@ -25,15 +25,19 @@ def landed_table(source: Source) -> Table:
     return Table(f"landed_{source.name}", source.raw_columns | FAULT_COLUMNS, "batch_year")
 
 
-def late_table(source: Source) -> Table:
-    """Every late delivery that was ever accepted, each in a slice named after its content."""
-    columns = source.raw_columns | FAULT_COLUMNS | {"delivery": "string"}
-    return Table(f"late_{source.name}", columns, "delivery")
+def kept_table(source: Source, name: str | None = None) -> Table:
+    """One of the deliveries that are kept for good. Without a name, all of them, for reading."""
+    columns = source.raw_columns | FAULT_COLUMNS
+    if name is None:
+        return Table(f"kept_{source.name}", columns | {"delivery": "string"}, "delivery")
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", name):
+        raise ValueError(f"a delivery's name takes letters, digits and _.- only: {name!r}")
+    return Table(f"kept_{source.name}/delivery={name}", columns, "batch_year")
 
 
 @dataclass(frozen=True)
 class Landing:
-    """What there is to load of one source: its current delivery and all its late rows."""
+    """What there is to load of one source: its current delivery and all the kept ones."""
 
     warehouse: Warehouse
     source: Source
@@ -44,6 +48,8 @@ class Landing:
         The list of landed files is blank while the table is written, so after a stop the whole
         delivery lands again.
         """
+        if not delivery.is_new:
+            return
         files, table = self.warehouse.files, landed_table(self.source)
         manifest = f"{self.warehouse.root}/_landed/{self.source.name}.json"
         text = files.read_text(manifest) if files.exists(manifest) else ""
@@ -59,25 +65,22 @@ class Landing:
             self.warehouse.replace(table, self._classified(delivery.rows))
         files.write_text(manifest, json.dumps(offered) + "\n")
 
-    def keep_late(self, late: Delivery) -> None:
-        """Add late rows to this and all later deliveries. The same rows again add nothing."""
-        row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
-        [(content,)] = late.rows.agg(F.sum(row_hash).cast("string")).collect()
-        if content is not None:
-            rows = self._classified(late.rows).withColumn("delivery", F.lit(content))
-            self.warehouse.replace(late_table(self.source), rows, [content])
+    def keep(self, delivery: Delivery, name: str) -> None:
+        """Add a delivery to the current and all later ones, in place of any of the same name."""
+        self.warehouse.replace(kept_table(self.source, name), self._classified(delivery.rows))
+
+    def tables(self) -> list[Table]:
+        names = self.warehouse.slices(kept_table(self.source))
+        return [landed_table(self.source), *(kept_table(self.source, name) for name in names)]
 
     def years(self) -> set[int]:
         """The years in which any row is dated."""
-        years = set(map(int, self.warehouse.slices(landed_table(self.source))))
-        if self.warehouse.holds(late := late_table(self.source)):
-            years.update(calendar_values(self.warehouse.read(late), "batch_year"))
-        return years - {UNDATED}
+        return {int(y) for table in self.tables() for y in self.warehouse.slices(table)} - {UNDATED}
 
     def rows(self, years: Collection[int] = ALL_YEARS) -> DataFrame:
         rows = self.warehouse.read(landed_table(self.source))
-        if self.warehouse.holds(late := late_table(self.source)):
-            rows = rows.unionByName(self.warehouse.read(late).drop("delivery"))
+        if self.warehouse.holds(kept := kept_table(self.source)):
+            rows = rows.unionByName(self.warehouse.read(kept).drop("delivery"))
         return without_erased(self.warehouse, rows.where(in_years(F.col("batch_year"), years)))
 
     def _classified(self, raw: DataFrame) -> DataFrame:

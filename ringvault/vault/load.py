@@ -77,6 +77,16 @@ def require_finished_loads(warehouse: Warehouse, up_to: int = MAXYEAR) -> None:
             raise UnfinishedLoad(f"{source.name}: finish the load of {min(pending)} first")
 
 
+def require_stored_rows_landed(warehouse: Warehouse, source: Source, years: Iterable[int]) -> None:
+    """Raise if loading these years again would leave them with fewer rows than they have."""
+    if years := layers.stored_years(warehouse, source).intersection(years):
+        stored = without_erased(warehouse, warehouse.read(layers.typed_table(source), years))
+        if Landing(warehouse, source).rows(years).where(source.castable()).count() < stored.count():
+            raise UnfinishedLoad(
+                f"{source.name}: stage the rows of {sorted(years)} again, or rerun to do without"
+            )
+
+
 class VaultLoad:
     """The steps of one load, for schedulers that run them singly. Each can be repeated."""
 
@@ -179,8 +189,10 @@ class _SourceLoad:
                 raise UnfinishedLoad(f"{self.source.name}: load {year} before {self.years.start}")
 
     def begin(self) -> None:
-        self.warehouse.recover(*tables_fed_by(self.source))
+        self.warehouse.recover(*tables_fed_by(self.source), *self._landing.tables())
         self._landing.receive(self.delivery)
+        if not self.rerun:
+            require_stored_rows_landed(self.warehouse, self.source, self.taken)
         outdated = self._depending(self.progress.years(State.FINISHED), set(self.taken))
         self.progress.mark(outdated, State.STALE)
         self.progress.mark(self.taken, State.STARTED)

@@ -35,8 +35,8 @@ class Vault(ABC):
         """The ``satellite`` rows, from any load, whose billing period lies in one of ``years``."""
 
     @abstractmethod
-    def sound(self, source: Source) -> DataFrame:
-        """The source's rows behind the vault, typed and with normal keys. Repeats stay."""
+    def sound(self, source: Source, years: range = ALL_YEARS) -> DataFrame:
+        """The source's rows loaded in ``years``, typed and with normal keys. Repeats stay."""
 
     @abstractmethod
     def rejects(self, source: Source) -> DataFrame:
@@ -87,9 +87,9 @@ class StoredVault(Vault):
     def for_periods(self, satellite: Satellite, years: Collection[int]) -> DataFrame:
         return self._read(satellite.table).where(in_years(F.col("billing_year"), years))
 
-    def sound(self, source: Source) -> DataFrame:
-        rows = self._read(hashed_table(source)).select(*source.typed_columns)
-        return without_erased(self.warehouse, rows)
+    def sound(self, source: Source, years: range = ALL_YEARS) -> DataFrame:
+        rows = self._read(hashed_table(source)).where(in_years(F.year("load_date"), years))
+        return without_erased(self.warehouse, rows.select(*source.typed_columns))
 
     def rejects(self, source: Source) -> DataFrame:
         return without_erased(self.warehouse, self.warehouse.read(quarantine_table(source)))
@@ -138,8 +138,8 @@ class VirtualVault(Vault):
         wanted = in_years(period_year(F.trim("billing_period")), years)
         return _changes(satellite, self.staging.raw(satellite.source).where(wanted))
 
-    def sound(self, source: Source) -> DataFrame:
-        return self.staging.sound(source)
+    def sound(self, source: Source, years: range = ALL_YEARS) -> DataFrame:
+        return self.staging.sound(source, years)
 
     def rejects(self, source: Source) -> DataFrame:
         return source.rejects(self.staging.raw(source))

@@ -82,6 +82,7 @@ QUERIES = {
     analytics.issue_bursts: analytics_sql.TICKET_BURSTS,
     analytics.traffic_around_issues: analytics_sql.TRAFFIC_AROUND_TICKETS,
     analytics.user_overview: analytics_sql.USER_OVERVIEW,
+    analytics.traffic_sessions: analytics_sql.USAGE_SESSIONS,
     analytics.users_without_master: analytics_sql.USERS_WITHOUT_MASTER,
     analytics.user_same_as_groups: analytics_sql.SAME_AS_GROUPS,
 }

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ringvault import cli
 from ringvault.mart import star
@@ -20,6 +21,7 @@ from ringvault.vault import compaction, model
 from ringvault.vault.erasure import erase_users
 from ringvault.vault.load import UnfinishedLoad, load_vault, next_year_due
 from ringvault.vault.profiles import fill_profiles
+from ringvault.vault.repair import repair
 from ringvault.vault.views import StoredVault, VirtualVault
 from tests.compare import contents, data_files, rows_of
 from tests.samples import bill, moment, payment, profile, record, ticket
@@ -296,6 +298,24 @@ def test_the_check_command_passes_a_healthy_vault_and_names_the_faults_of_anothe
     assert "'payment', 'load_year': 2013, 'sound_rows': 1" in findings
 
 
+def test_a_repair_restores_the_vault_even_after_a_stop_and_then_finds_nothing(built):
+    healthy, untouched = contents(built, model.VAULT_TABLES), data_files(built, "load_date=2010*")
+    for entity in (model.HUB_TARIFF, model.LINK_TRAFFIC):
+        built.replace(entity.table, built.read(entity.table).limit(0), ["2013-01-01"])
+    copy = built.read(model.HUB_USER.table).where("user_id = 3")
+    built.append(model.HUB_USER.table, copy.withColumn("load_date", F.lit("2014-01-01")))
+    with stop_at(built, "link_traffic"):
+        repair(built)
+
+    assert rows_of(repair(built), "table_name", "user_id", "rows_before", "load_date") == [
+        ("hub_user", 3, 2, date(2013, 1, 1)),
+        ("link_traffic", 1, 0, date(2013, 1, 1)),
+    ]
+    assert contents(built, model.VAULT_TABLES) == healthy
+    files = data_files(built)
+    assert repair(built).isEmpty() and untouched < files == data_files(built)
+
+
 def test_the_status_command_shows_what_is_due_and_stored(built, capsys):
     run(built, "status")
     assert {"billing: 2015 is due", "fact\t2014\t2"} <= set(capsys.readouterr().out.splitlines())
