@@ -9,7 +9,6 @@ Most windows hold too few shingles of the benchmark to be verified for any item
 ruled out before they are fingerprinted, which saves time and changes no result.
 """
 
-from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 
@@ -65,7 +64,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that ``find_leaks`` calls clean, unchanged."""
     leaks = _leaks(docs, benchmark, rule or LeakRule()).select("text_key")
-    return unpacked(lookup_join(packed(docs, text_key=text_key()), leaks, ["text_key"], "left_anti"))
+    rows = packed(docs, text_key=text_key())
+    return unpacked(lookup_join(rows, leaks, ["text_key"], "left_anti"))
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
@@ -163,7 +163,8 @@ def _window_starts(
     texts = texts.where(F.size("known") >= min(least_known.values(), default=1))
 
     # Each window is listed once, under the first known shingle in it.
-    lengths, needs = (F.lit(list(v)).cast("array<int>") for v in (least_known, least_known.values()))
+    lengths = F.lit(list(least_known)).cast("array<int>")
+    needs = F.lit(list(least_known.values())).cast("array<int>")
     tried = texts.select("*", F.posexplode("known").alias("at", "last")).select(
         "*", F.inline(F.arrays_zip(lengths, needs)).alias("length", "need")
     )
@@ -181,25 +182,22 @@ def _window_starts(
 def _passages(docs: DataFrame, starts: DataFrame) -> DataFrame:
     """Add the passage's ``words``, splitting each distinct text once."""
     wanted = lookup_join(docs, starts.select("text_key"), ["text_key"], "left_semi")
-    texts = wanted.select("text_key", _words()).dropDuplicates(["text_key"])
+    texts = wanted.dropDuplicates(["text_key"]).select("text_key", _words())
     words = F.slice("words", F.col("low") + 1, F.col("high") - F.col("low"))
     return texts.join(starts, "text_key").withColumn("words", words)
 
 
 def _windows(passages: DataFrame, hasher: WindowHasher) -> DataFrame:
-    def window_of(totals: Column, length: Column) -> Callable[[Column], Column]:
-        def window(start: Column) -> Column:
-            offset = start - F.col("low")
-            stop = F.least(offset + length, F.size("words"))
-            fingerprint = let(stop, lambda end: hasher.fingerprint(totals, offset, end))
-            return F.struct(start.alias("start"), length.alias("length"), fingerprint.alias("print"))
-
-        return window
+    def window(totals: Column, start: Column, length: Column) -> Column:
+        offset = start - F.col("low")
+        stop = F.least(offset + length, F.size("words"))
+        bits = let(stop, lambda end: hasher.fingerprint(totals, offset, end))
+        return F.struct(start.alias("start"), length.alias("length"), bits.alias("print"))
 
     def all_windows(totals: Column) -> Column:
         def of_run(run: Column) -> Column:
             starts = F.sequence(run["first"], run["last"])
-            return F.transform(starts, window_of(totals, run["length"]))
+            return F.transform(starts, lambda start: window(totals, start, run["length"]))
 
         return F.flatten(F.transform("runs", of_run))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringvault.llm.hashed_text import ngram_hashes
-from ringvault.llm.rows import whole_text
+from ringvault.llm.rows import valid_text
 from ringvault.llm.tasks import Batches, map_batches, map_column
 from ringvault.llm.thresholds import KEY_BITS, budget_thresholds
 from ringvault.storage.scratch import ScratchTable
@@ -42,7 +42,7 @@ def importance_resample(
     """
     ratios = log_ratios(ngram_counts(target, buckets), ngram_counts(docs, buckets))
     weighed = docs.select(
-        "doc_id", _weigh(whole_text(), ratios).alias("weighed"), _gumbel(seed).alias("noise")
+        "doc_id", _weigh(valid_text(), ratios).alias("weighed"), _gumbel(seed).alias("noise")
     ).select("doc_id", "weighed.*", "noise")
     key = _descending_key(F.col("log_weight") / temperature + F.col("noise"), F.col("n_grams") == 0)
     ranked = ScratchTable(weighed.withColumn("key", key).drop("noise"), "importance").rows
@@ -67,7 +67,7 @@ def ngram_counts(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": seen, "n": counts[seen]})
 
-    partial = map_batches(docs.select(whole_text().alias("text")), count, "bucket long, n long")
+    partial = map_batches(docs.select(valid_text().alias("text")), count, "bucket long, n long")
     totals = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), buckets)
 
@@ -95,7 +95,7 @@ def _weigh(text: Column, ratios: np.ndarray) -> Column:
 
 
 def _gumbel(seed: int) -> Column:
-    draw = F.xxhash64(F.lit("gumbel"), F.lit(seed), "doc_id", whole_text())
+    draw = F.xxhash64(F.lit("gumbel"), F.lit(seed), "doc_id", valid_text())
     return -F.log(-F.log((F.shiftrightunsigned(draw, 12) + 0.5) / float(1 << 52)))
 
 

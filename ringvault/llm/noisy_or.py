@@ -138,7 +138,7 @@ def _distinct_pairs(groups: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray,
 
 
 def _grams(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The term and feature of each whole term and of its byte n-grams, spaces around it included."""
+    """The term and feature of each whole term and of its byte n-grams, with its outer spaces."""
     encoded = terms.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     text = b" " + b"  ".join(encoded) + b" " * 8
     owner = np.repeat(np.arange(len(terms), dtype=np.int32), pc.binary_length(terms).to_numpy() + 2)
@@ -154,7 +154,7 @@ def _grams(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _telling_features(bags: Bags, positive: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features most over-represented in positive documents, and each one's log likelihood ratio.
+    """The features most over-represented in positive documents, with their log likelihood ratios.
 
     A term counts once per document.
     """

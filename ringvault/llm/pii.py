@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ringvault.llm.arrays import let
 from ringvault.llm.pii_kinds import COUNTER_CUES, KINDS, Kind, any_of
-from ringvault.llm.rows import whole_text
+from ringvault.llm.rows import valid_text
 from ringvault.llm.spans import matches, ordered, redact, span, with_coverage
 from ringvault.llm.weak_labels import beliefs, fit_logistic, reliabilities
 from ringvault.storage.scratch import ScratchTable
@@ -55,7 +55,7 @@ def find_personal_data(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFr
     texts have no spans, repeated rows have the same, other columns are ignored, and no rows give
     no rows. Spans of different kinds may overlap.
     """
-    proposed = docs.select("doc_id", candidate_spans(whole_text(), kinds).alias("candidates"))
+    proposed = docs.select("doc_id", candidate_spans(valid_text(), kinds).alias("candidates"))
     proposed = ScratchTable(proposed, "candidates").rows
     spans = fit_span_classifier(proposed).spans(F.col("candidates"))
     names = F.lit([f"{kind.name}{mark}" for mark in ("", "_like") for kind in kinds])
@@ -65,7 +65,7 @@ def find_personal_data(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFr
 
 def redact_personal_data(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
     """Every row, with ``[KIND]`` in ``text`` for what ``find_personal_data`` finds. Null stays."""
-    candidates = candidate_spans(whole_text(), kinds)
+    candidates = candidate_spans(valid_text(), kinds)
     spans = fit_span_classifier(docs.select(candidates.alias("candidates"))).spans(candidates)
     return docs.withColumn("text", let(spans, lambda found: redact(F.col("text"), found)))
 

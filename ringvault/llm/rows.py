@@ -15,6 +15,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """``whole_text`` with replacement characters for bytes that are not UTF-8."""
+    return F.make_valid_utf8(whole_text())
+
+
 def text_key() -> Column:
     """Sixteen bytes that stand for the text in joins."""
     return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32))

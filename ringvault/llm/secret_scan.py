@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ringvault.llm.arrays import let
 from ringvault.llm.assignments import SENSITIVE_WORDS, secret_literals
-from ringvault.llm.rows import packed, unpacked, whole_text
+from ringvault.llm.rows import packed, unpacked, valid_text
 from ringvault.llm.spans import matches, ordered, redact, span
 from ringvault.llm.tasks import map_column
 
@@ -38,7 +38,7 @@ def scan_secrets(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     makes it sensitive and a ``score`` of at least ``threshold``, which must be above 0. Null and
     empty texts have neither, repeated rows have the same, and no rows give no rows.
     """
-    rows = packed(docs, text=whole_text(), literals=_literals(whole_text(), threshold))
+    rows = packed(docs, text=valid_text(), literals=_literals(valid_text(), threshold))
     found = F.concat(
         *(_pattern_spans(F.col("text"), kind) for kind in PATTERNS),
         F.transform("literals", lambda literal: span("literal", literal)),

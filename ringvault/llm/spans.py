@@ -83,4 +83,5 @@ def redact(text: Column, spans: Column) -> Column:
         return F.concat(head, between(F.array_max(spans["end"]), F.size(characters)))
 
     # A substring is sought from the text's beginning; a slice of its characters is not.
-    return F.when(F.size(spans) > 0, let(F.split(text, ""), rebuilt)).otherwise(text)
+    characters = F.split(F.make_valid_utf8(text), "")
+    return F.when(F.size(spans) > 0, let(characters, rebuilt)).otherwise(text)

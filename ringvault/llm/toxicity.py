@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ringvault.llm.hashed_text import slices, split_sentences
 from ringvault.llm.noisy_or import Bags, NoisyOr
-from ringvault.llm.rows import whole_text
+from ringvault.llm.rows import valid_text
 from ringvault.llm.tasks import map_column, release_memory
 from ringvault.storage.scratch import ScratchTable
 
@@ -46,7 +46,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, bounds: SampleBounds | None
     with ScratchTable(labels, "labels") as labels:
         population = dict(labels.groupBy("toxic").count().collect())
         drawn = F.broadcast(_first_of_each_label(labels, F.xxhash64("doc_id"), bounds))
-        texts = docs.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id")
+        texts = docs.select("doc_id", valid_text().alias("text")).join(drawn, "doc_id")
         measures = {"order": F.xxhash64("doc_id", "text"), "length": F.length("text")}
         with ScratchTable(texts.withColumns(measures), "labelled-texts") as texts:
             return _fit(_within(bounds, texts), population)
@@ -136,7 +136,7 @@ def _verdict(model: NoisyOr, threshold: float) -> Column:
         return pa.concat_arrays([judged(part) for part in slices(texts)])
 
     schema = "score double, offending array<struct<start:int,end:int,score:double>>"
-    return map_column(whole_text(), verdict, schema)
+    return map_column(valid_text(), verdict, schema)
 
 
 def _trimmed_spans(

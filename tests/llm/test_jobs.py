@@ -1,10 +1,12 @@
 """Every job as a user starts it, and what holds for all of them."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.udf import UserDefinedFunction
 
 from ringvault.llm.__main__ import JOBS, main
-from tests.llm.corpus import write_corpus
+from tests.llm.corpus import arrow_table, prose, write_corpus
 
 BUILT_IN_FUNCTIONS_ONLY = {
     "personal_data",
@@ -28,3 +30,14 @@ def test_a_job_saves_its_result(spark, sample, tmp_path, monkeypatch, job):
 @pytest.mark.parametrize("job", JOBS)
 def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
     assert JOBS[job](spark, write_corpus(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_broken_bytes_in_a_text_stop_no_job(spark, tmp_path, job):
+    texts = ["token = k9vQ2zL8w ~~ jo@example.org", prose(1)]
+    folder = write_corpus(tmp_path, labels=[(0, 1, 1), (1, 0, 0)], benchmark=enumerate(texts))
+    # Deliberately corrupted: these bytes are not UTF-8.
+    broken = pa.array([text.encode().replace(b"~~", b"\xff\xc3") for text in texts]).view("string")
+    documents = arrow_table("documents", enumerate(texts)).set_column(1, "text", broken)
+    pq.write_table(documents, tmp_path / "documents.parquet")
+    JOBS[job](spark, folder).write.parquet(str(tmp_path / "result"))
