@@ -104,7 +104,8 @@ class Forest:
             children = self._branch(moving.join(sets.select("member", "signature"), "member"))
             placed = scratch.enter_context(ScratchTable(children, "placements"))
         outsider = F.col("label") != F.col("main_label")
-        return union_all(found).withColumn("outsider", outsider).drop("main_label")
+        leaves = ScratchTable(union_all(found).withColumn("outsider", outsider), "leaves")
+        return self._merged(scratch.enter_context(leaves)).drop("main_label")
 
     def tiled(self, placed: DataFrame) -> DataFrame:
         """Add ``tile``, cutting nodes into a grid in which each outsider meets every member.
@@ -123,12 +124,24 @@ class Forest:
         tiles = F.when(F.col("outsider"), F.array_union(down, across)).otherwise(down)
         return placed.withColumn("tile", F.explode(tiles))
 
+    def _merged(self, leaves: DataFrame) -> DataFrame:
+        """Make one leaf of all that a large label fills, so that its members are sent only once."""
+        filled = F.col("node_load") - F.col("outsider_load") > self.leaf_size
+        members = leaves.where(filled).withColumn("node", F.xxhash64("main_label"))
+        members = members.drop("node_load", "outsider_load").distinct()
+        loads = members.groupBy("node").agg(
+            F.sum("load").alias("node_load"),
+            F.sum(F.when(F.col("outsider"), F.col("load"))).alias("outsider_load"),
+        )
+        return leaves.where(~filled).unionByName(splittable_join(members, loads, ["node"]))
+
     def _branch(self, placed: DataFrame) -> DataFrame:
         """Take every placement down by one pass. A node's choices follow from its name alone."""
 
         def child(choice: int) -> Column:
             position = F.pmod(F.hash("node", F.lit(choice)), TOKENS) * TOKEN_BYTES + 1
-            return F.xxhash64("node", F.lit(choice), F.substring("signature", position, TOKEN_BYTES))
+            token = F.substring("signature", position, TOKEN_BYTES)
+            return F.xxhash64("node", F.lit(choice), token)
 
         has_second = F.pmod(F.hash("node"), 1 << 20) < (1 / self.similarity - 1) * (1 << 20)
         children = F.when(has_second, F.array(child(0), child(1))).otherwise(F.array(child(0)))
@@ -139,9 +152,8 @@ class Forest:
     def _agreement_odds(self) -> np.ndarray:
         """How likely a pair at the threshold is to agree in 0, 1, 2, ... tokens."""
         p = self.similarity
-        return np.array(
-            [math.comb(TOKENS, n) * p**n * (1 - p) ** (TOKENS - n) for n in range(TOKENS + 1)], float
-        )
+        odds = [math.comb(TOKENS, n) * p**n * (1 - p) ** (TOKENS - n) for n in range(TOKENS + 1)]
+        return np.array(odds, float)
 
 
 def _undecided_nodes(placed: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def _verdicts(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
         ScratchTable(_distinct_sets(sketches, document), "sets") as sets,
         _links(docs, sets, shingle_words, forest) as links,
     ):
-        led = splittable_join(sketches.drop("signature"), _leaders(sets, links), ["set_key"], "left")
+        led = splittable_join(sketches, _leaders(sets, links), ["set_key"], "left")
         leader = F.coalesce("leader", document)
         verdicts = led.select(
             "doc_id",
