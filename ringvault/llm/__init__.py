@@ -3,6 +3,9 @@
 A table of *documents* has ``doc_id`` (long) and ``text`` (string) and any other columns. Ids need
 be neither present nor unique, and a null text counts as empty. An operator that adds columns to
 its input replaces those of the same name and leaves all others as they are.
+
+Several operators read their input more than once, so give them a stored table or a cheap and
+deterministic view of one. What they need to keep goes to the folder in ``spark.checkpoint.dir``.
 """
 
 import sys

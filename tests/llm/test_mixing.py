@@ -3,7 +3,6 @@ from collections import Counter
 from itertools import accumulate, cycle
 
 import pytest
-from pyspark.sql import functions as F
 
 from ringvault.llm.mixing import mix_sources, named_weights, repeating_weights
 from ringvault.llm.queries import source_mix
