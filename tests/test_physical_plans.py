@@ -67,6 +67,21 @@ def test_the_report_of_a_year_reads_only_that_years_traffic(spark, sample, wareh
     assert re.search(r"sat_traffic\], PartitionFilters: \[.*year\(load_date#\d+\) = 2015", plan)
 
 
+@pytest.mark.usefixtures("settings")
+def test_all_layers_of_a_year_read_only_its_landed_slice(stage, warehouse, monkeypatch):
+    plans, replace = {}, warehouse.replace
+
+    def recording(table, rows, *slices):
+        plans[table.name] = plan_of(rows)
+        replace(table, rows, *slices)
+
+    monkeypatch.setattr(warehouse, "replace", recording)
+    load_vault(warehouse, stage(stg_billing=[bill(), bill("2014-01-01")]).deliveries(BILLING), 2013)
+    for layer in ("typed_billing", "hashed_billing", "quarantine_stg_billing"):
+        [_, scan] = plans[layer].split("FileScan")
+        assert re.search(r"landed_billing\], PartitionFilters: \[batch_year#\d+ IN \(0,2013", scan)
+
+
 @pytest.mark.usefixtures("settings")
 def test_the_report_year_reaches_the_scans_of_bills_and_payments(stage, warehouse):
     payments = [payment(), payment("2018-03-01", "7", billing_period="2016-05")]

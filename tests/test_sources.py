@@ -73,7 +73,7 @@ def test_the_last_millisecond_of_a_year_stays_in_that_year(stage):
 @pytest.mark.parametrize("source", SOURCES, ids=lambda source: source.name)
 def test_every_row_is_either_sound_or_rejected(spark, awkward, source):
     raw = Staging(spark, awkward).raw(source)
-    accepted = rows_of(raw.where(source.is_sound()))
+    accepted = rows_of(source.classified(raw).where("defect IS NULL"), *raw.columns)
     rejected = rows_of(source.rejects(raw), *raw.columns)
     assert Counter(accepted + rejected) == Counter(rows_of(raw))
     assert source.sound(raw).count() == len(accepted)
