@@ -24,12 +24,14 @@ from ringvault.quality.reconciliation import reconcile
 from ringvault.session import build_session
 from ringvault.sources.catalog import BILLING, PAYMENT, SOURCES
 from ringvault.sources.layout import SchemaMismatch
+from ringvault.sources.source import Source
 from ringvault.sources.staging import Delivery, Staging
 from ringvault.storage.warehouse import Warehouse
 from ringvault.tables import CHANGE_LOGS, STREAMS, TABLES, register_views, user_tables_outside_vault
 from ringvault.vault import compaction, erasure
 from ringvault.vault import queries as vault_queries
 from ringvault.vault.intake import take_in
+from ringvault.vault.landing import kept_table, landed_table
 from ringvault.vault.load import UnfinishedLoad, load_vault, next_year_due
 from ringvault.vault.model import HUB_SATELLITES
 from ringvault.vault.repair import repair
@@ -284,16 +286,23 @@ def _years(text: str) -> range:
 
 def _delivery(spark: SparkSession, args: Namespace, table: str | None = None) -> Delivery:
     if args.staging is None:
-        return Delivery.nothing(spark, _SOURCES[args.source])
+        return _taken_in(Warehouse(spark, args.warehouse), _SOURCES[args.source])
     return Staging(spark, args.staging).delivery(_SOURCES[args.source], table)
 
 
 def _all_deliveries(spark: SparkSession, args: Namespace) -> list[Delivery]:
     if args.staging is None:
-        return [Delivery.nothing(spark, source) for source in SOURCES]
+        return [_taken_in(Warehouse(spark, args.warehouse), source) for source in SOURCES]
     return Staging(spark, args.staging).deliveries(*SOURCES)
 
 
+def _taken_in(warehouse: Warehouse, source: Source) -> Delivery:
+    """A forgotten ``--staging`` must not finish a year without its rows."""
+    if warehouse.holds(landed_table(source)) or not warehouse.holds(kept_table(source)):
+        raise UnfinishedLoad(f"{source.name}: pass --staging, as not all of it comes by take-in")
+    return Delivery.nothing(warehouse.spark, source)
+
+
 def _show(summary: DataFrame) -> None:
     """Print a summary that has a row per table, or per table and year."""
     print(*summary.columns, sep="\t")

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -14,3 +14,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def calendar_values(rows: DataFrame, unit: Column | str) -> list:
     """The sorted years, months or days that occur. The calendar bounds what is collected."""
     return sorted(value for (value,) in rows.select(unit).distinct().collect())
+
+
+def checksum(rows: DataFrame) -> Row:
+    """The number of ``rows`` and a number for their ``content``, whatever their order."""
+    row_hash = "CAST(xxhash64(to_json(struct(*))) AS decimal(38,0))"
+    return rows.selectExpr("count(*) AS rows", f"coalesce(sum({row_hash}), 0) AS content").first()

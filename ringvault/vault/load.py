@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from ringvault.functions.clock import ALL_YEARS, as_years, end_of_run, new_years_day
+from ringvault.operators.frames import checksum
 from ringvault.session import for_each
 from ringvault.sources.catalog import FIRST_ACTIVITY_YEAR, SOURCES
 from ringvault.sources.source import UNDATED, Source
@@ -77,14 +78,19 @@ def require_finished_loads(warehouse: Warehouse, up_to: int = MAXYEAR) -> None:
             raise UnfinishedLoad(f"{source.name}: finish the load of {min(pending)} first")
 
 
-def require_stored_rows_landed(warehouse: Warehouse, source: Source, years: Iterable[int]) -> None:
-    """Raise if loading these years again would leave them with fewer rows than they have."""
-    if years := layers.stored_years(warehouse, source).intersection(years):
-        stored = without_erased(warehouse, warehouse.read(layers.typed_table(source), years))
-        if Landing(warehouse, source).rows(years).where(source.castable()).count() < stored.count():
-            raise UnfinishedLoad(
-                f"{source.name}: stage the rows of {sorted(years)} again, or rerun to do without"
-            )
+def require_stored_rows_landed(
+    warehouse: Warehouse, source: Source, years: Iterable[int], *, exactly: bool = False
+) -> None:
+    """Raise if loading these years again would leave fewer rows, or not ``exactly`` the same."""
+    if not (years := layers.stored_years(warehouse, source).intersection(years)):
+        return
+    stored = without_erased(warehouse, warehouse.read(layers.typed_table(source), years))
+    before = checksum(stored.drop("batch_year"))
+    after = checksum(source.typed(Landing(warehouse, source).rows(years)))
+    if after.rows < before.rows or (exactly and after != before):
+        raise UnfinishedLoad(
+            f"{source.name}: stage the rows of {sorted(years)} again as loaded, or rerun them"
+        )
 
 
 class VaultLoad:

@@ -48,6 +48,7 @@ def test_a_delivery_for_a_finished_year_makes_it_due_again(warehouse, offer):
         cli.main(["load", "billing", f"--warehouse={warehouse.root}"])
         return rows_of(warehouse.read(SAT_BILLING.table), "billing_sum")
 
+    assert cli.main(["run-year", "2013", f"--warehouse={warehouse.root}"]) == 1
     offer("01", [bill(), bill("2014-01-01", "12")])
     assert load() == [(10,), (12,)]
     offer("02", [bill("2013-06-01", "11")])

@@ -7,7 +7,7 @@ import pytest
 
 from ringvault.mart.legs import billing_leg
 from ringvault.operators import changes, skew
-from ringvault.plans.corrections import load_late_rows
+from ringvault.plans.corrections import load_late_rows, replace_year
 from ringvault.sources.catalog import BILLING, ISSUE, MDM, PAYMENT, RESENT_BILLS, TRAFFIC
 from ringvault.sources.staging import Staging
 from ringvault.storage.warehouse import Warehouse
@@ -212,6 +212,18 @@ def test_late_rows_are_refused_if_their_year_is_no_longer_staged(warehouse, stag
     assert stored_bills(warehouse) == [(2013, 10)]
 
 
+def test_late_rows_do_not_undo_the_replacement_of_their_year(warehouse, stage):
+    first, corrected, late = (
+        stage(stg_billing=rows).delivery(BILLING)
+        for rows in ([bill()], [bill(billing_sum="99"), bill("2014-01-01")], [bill("2013-05-01")])
+    )
+    load_vault(warehouse, [first])
+    replace_year(warehouse, corrected, 2013)
+    with pytest.raises(UnfinishedLoad, match="as loaded"):
+        load_late_rows(warehouse, first, late)
+    assert stored_bills(warehouse) == [(2013, 99)]
+
+
 def test_undated_rejects_outlast_their_delivery_and_are_not_doubled(warehouse, stage):
     first_year = stage(stg_billing=[bill(), bill("never"), bill("never")]).deliveries(BILLING)
     load_vault(warehouse, first_year, 2013)
