@@ -36,7 +36,7 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
 def test_broken_bytes_in_a_text_stop_no_job(spark, tmp_path, job):
     texts = ["token = k9vQ2zL8w ~~ jo@example.org", prose(1)]
     folder = write_corpus(tmp_path, labels=[(0, 1, 1), (1, 0, 0)], benchmark=enumerate(texts))
-    # Deliberately corrupted: these bytes are not UTF-8.
+    # The token is made up, and the text deliberately corrupted: these bytes are not UTF-8.
     broken = pa.array([text.encode().replace(b"~~", b"\xff\xc3") for text in texts]).view("string")
     documents = arrow_table("documents", enumerate(texts)).set_column(1, "text", broken)
     pq.write_table(documents, tmp_path / "documents.parquet")
