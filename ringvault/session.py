@@ -21,7 +21,7 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A yearly run uses some 400 generated classes, and every further year the same again.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # The library ships no code to executors, so sessions need no class loaders of their own,
+    # The library ships no JVM code to executors, so sessions need no class loaders of their own,
     # each of which would compile all generated code anew.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column doubles the time to plan a report.
