@@ -80,14 +80,14 @@ class VaultWriter:
 
     def _write_link(self, link: Link) -> None:
         # Business keys are far narrower to read and shuffle than their hashes, so hash them last.
-        relations = (
-            self.feeds[link.source]
-            .groupBy(*link.keys)
-            .agg(F.expr("min(load_date) AS load_date"))
-            .withColumns(link.hashes() | {"record_source": F.lit(link.name)})
-        )
-        new = self._absent(relations, self.warehouse.read(link.table), [link.pk])
-        self.warehouse.append(link.table, new)
+        first_load = F.expr("min(load_date) AS load_date")
+        new = self.feeds[link.source].groupBy(*link.keys).agg(first_load)
+        hashes = link.hashes()
+        if self.warehouse.holds(link.table):
+            keyed = new.withColumn(link.pk, hashes.pop(link.pk))
+            new = self._absent(keyed, self.warehouse.read(link.table), [link.pk])
+        rows = new.sortWithinPartitions("load_date", "user_id").withColumns(hashes)
+        self.warehouse.append(link.table, rows.withColumn("record_source", F.lit(link.name)))
 
     def _append_events(
         self, satellite: Satellite, offered: DataFrame, load_dates: Sequence[date]
