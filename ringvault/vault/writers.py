@@ -9,6 +9,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringvault.functions.hashing import hash_of
 from ringvault.operators.changes import changed_rows
 from ringvault.operators.frames import union_all
 from ringvault.operators.joins import splittable_join
@@ -113,9 +114,9 @@ class VaultWriter:
             loads = list(group)
             history = self.warehouse.read(table).where(f"load_date < DATE '{loads[0]}'")
             changed = _changes(satellite, offered.where(F.col("load_date").isin(loads)), history)
-            if satellite.by_period:
-                changed = changed.sortWithinPartitions("load_date", "billing_year")
-            self.warehouse.replace(table, changed, loads)
+            order = "billing_year" if satellite.by_period else satellite.pk
+            ordered = changed.sortWithinPartitions("load_date", order, *satellite.payload)
+            self.warehouse.replace(table, _completed(satellite, ordered), loads)
 
     def _absent(self, offered: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
         return offered.join(self._narrowed(stored, offered, keys), keys, "left_anti")
@@ -126,8 +127,15 @@ class VaultWriter:
         return stored.join(offered.select(*keys).distinct(), keys, "left_semi")
 
 
+def _completed(satellite: Satellite, rows: DataFrame) -> DataFrame:
+    """Add the columns that are cheaper to work out again than to shuffle and sort."""
+    source = F.lit(satellite.source.name)
+    hashdiff = hash_of(*satellite.payload)
+    return rows.withColumns({satellite.hashdiff: hashdiff, "record_source": source})
+
+
 def _changes(satellite: Satellite, offered: DataFrame, history: DataFrame) -> DataFrame:
-    key, payload = [satellite.pk], [satellite.hashdiff]
+    key, payload = [satellite.pk], satellite.payload
     sample = sampled(offered.unionByName(history))
     # Most of a history is of no account: that of a hub repeats each payload for every sighting,
     # and that of a link is about periods which no later load mentions again.
@@ -135,4 +143,5 @@ def _changes(satellite: Satellite, offered: DataFrame, history: DataFrame) -> Da
         history = history.select(*key, *payload, "load_date").distinct()
     else:
         history = splittable_join(history, offered.select(*key).distinct(), key, "left_semi")
-    return changed_rows(offered, key, payload, history, sample)
+    narrow = offered.drop(satellite.hashdiff, "record_source")
+    return changed_rows(narrow, key, payload, history, sample)
