@@ -1,13 +1,15 @@
 """Finding the doubled rows and broken references that failed or repeated loads could leave."""
 
 from collections.abc import Iterable
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringvault.operators.frames import union_all
-from ringvault.storage.scratch import stacked_jobs
+from ringvault.functions.measures import total
+from ringvault.operators.joins import splittable_join
+from ringvault.storage.scratch import ScratchTable, stacked_jobs
 from ringvault.storage.warehouse import Warehouse
 from ringvault.vault.model import ENTITIES, Entity
 
@@ -22,14 +24,39 @@ def audit(warehouse: Warehouse, entities: Iterable[Entity] = ENTITIES) -> DataFr
 
 
 def _audit_table(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    rows = attached = warehouse.read(entity.table)
-    for parent in entity.parents:
-        attached = attached.join(warehouse.read(parent.table), parent.pk, "left_semi")
-    counted = {"stored": rows, "different": rows.distinct(), "attached": attached}
-    counts = union_all(part.agg(F.count("*").alias(name)) for name, part in counted.items())
-    return counts.selectExpr(
+    rows = warehouse.read(entity.table)
+    return rows.selectExpr(
         f"'{entity.table.name}' AS table_name",
-        "sum(stored) AS row_count",
-        "sum(stored) - sum(different) AS duplicate_rows",
-        "sum(stored) - sum(attached) AS orphan_rows",
+        "count(*) AS row_count",
+        f"{_copies(rows)}L AS duplicate_rows",
+        f"{_orphans(warehouse, entity)}L AS orphan_rows",
     )
+
+
+def _copies(rows: DataFrame) -> int:
+    """Copies share a fingerprint, so only rows that do are shuffled and compared in full."""
+    printed = rows.withColumn("fingerprint", F.xxhash64(*rows.columns))
+    counts = printed.groupBy("fingerprint").count()
+    with ScratchTable(counts.where(F.col("count") > 1).drop("count"), "audit") as shared:
+        if shared.isEmpty():
+            return 0
+        alike = printed.join(shared, "fingerprint", "left_semi").groupBy(*rows.columns).count()
+        return alike.agg(F.sum(F.col("count") - 1)).first()[0]
+
+
+def _orphans(warehouse: Warehouse, entity: Entity) -> int:
+    """Each parent is asked for the distinct keys alone; rows meet only those that it lacks."""
+    rows = attached = warehouse.read(entity.table)
+
+    def lacked_by(parent: Entity) -> DataFrame:
+        uses = rows.groupBy(parent.pk).count()
+        return uses.join(warehouse.read(parent.table), parent.pk, "left_anti")
+
+    if len(entity.parents) == 1:
+        return lacked_by(*entity.parents).agg(total("count")).first()[0]
+    with ExitStack() as saved:
+        for parent in entity.parents:
+            missing = saved.enter_context(ScratchTable(lacked_by(parent).drop("count"), "audit"))
+            if not missing.isEmpty():
+                attached = splittable_join(attached, missing, [parent.pk], "left_anti")
+        return 0 if attached is rows else rows.count() - attached.count()
