@@ -30,17 +30,20 @@ def repair(warehouse: Warehouse) -> DataFrame:
     feeds = {s: without_erased(warehouse, warehouse.read(hashed_table(s))) for s in SOURCES}
     faults = dict(zip(entities, for_each(spark, partial(_faults, warehouse, feeds), entities)))
     damaged = [entity for entity in entities if not faults[entity].isEmpty()]
+    lacking = [each for each in damaged if not faults[each].where("rows_before = 0").isEmpty()]
 
-    VaultWriter(warehouse, feeds).write_hubs(hub for hub in HUBS if hub in damaged)
-    links = {link.source: feeds[link.source] for link in LINKS if link in damaged}
+    VaultWriter(warehouse, feeds).write_hubs(hub for hub in HUBS if hub in lacking)
+    links = {link.source: feeds[link.source] for link in LINKS if link in lacking}
     VaultWriter(warehouse, links).write_links()
     for_each(spark, lambda entity: _undouble(warehouse, entity, faults[entity]), damaged)
 
     def mended(entity: Hub | Link) -> DataFrame:
-        vault = StoredVault(warehouse)
-        stored = warehouse.read(entity.table) if entity in HUBS else vault.relations(entity)
         named = faults[entity].withColumn("table_name", F.lit(entity.table.name))
-        return stored.join(named, entity.pk).where(F.lit(entity in damaged))
+        rows = warehouse.read(entity.table).join(named, entity.pk)
+        # Only the mended rows of a link meet its hubs.
+        for hub in entity.parents:
+            rows = StoredVault(warehouse).with_hub(rows, hub)
+        return rows.where(F.lit(entity in damaged))
 
     keys = (hub.key for hub in HUBS)
     return union_all(map(mended, entities)).select("table_name", *keys, "rows_before", "load_date")
