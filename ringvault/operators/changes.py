@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ringvault.operators.frames import union_all
 from ringvault.operators.joins import splittable_join
-from ringvault.operators.skew import hot_key_condition, sampled
+from ringvault.operators.skew import per_key
 
 _REPLAY_STATE = (
     "struct<held array<array<date>>, skips array<struct<loads array<date>, load_date date>>>"
@@ -38,11 +38,13 @@ def changed_rows(
     """
     stored = offered.limit(0) if history is None else history
     sightings = union_all([offered, stored.selectExpr(*keys, *payload, "load_date AS stored_on")])
-    hot = hot_key_condition(sampled(sightings) if sample is None else sample, keys)
-    if hot is None:
-        return _changed_by_windows(sightings, keys, payload)
-    ordinary = _changed_by_windows(sightings.where(~hot), keys, payload)
-    return ordinary.unionByName(_changed_by_joins(sightings.where(hot), keys, payload))
+    return per_key(
+        sightings,
+        keys,
+        lambda ordinary: _changed_by_windows(ordinary, keys, payload),
+        lambda hot: _changed_by_joins(hot, keys, payload),
+        sample,
+    )
 
 
 def _changed_by_windows(
@@ -59,8 +61,7 @@ def _changed_by_windows(
     outcome = F.when(F.exists("patterns", _recurs), _replay(F.col("patterns")))
     skips = F.first(outcome, ignorenulls=True).over(same_key)
     return (
-        sightings.repartition(*keys)
-        .distinct()
+        sightings.distinct()
         .withColumn("loads", loads)
         .withColumn("patterns", patterns)
         .withColumn("skipped", F.array_contains(skips, F.struct("loads", "load_date")))
