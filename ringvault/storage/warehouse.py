@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ringvault.storage.files import Files
 from ringvault.storage.scratch import scratch_folder
 
+COMPRESSION = "zstd"
+
 _log = logging.getLogger(__name__)
 
 
@@ -169,5 +171,5 @@ class Warehouse:
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
-    writer = rows.selectExpr(*casts).write
+    writer = rows.selectExpr(*casts).write.option("compression", COMPRESSION)
     return writer.partitionBy(table.sliced_by) if table.sliced_by else writer
