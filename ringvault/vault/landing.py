@@ -84,7 +84,9 @@ class Landing:
         return without_erased(self.warehouse, rows.where(in_years(F.col("batch_year"), years)))
 
     def _classified(self, raw: DataFrame) -> DataFrame:
-        return self.source.classified(without_erased(self.warehouse, raw))
+        rows = self.source.classified(without_erased(self.warehouse, raw))
+        # Side by side, a user's rows compress well here and in every layer and shuffle after it.
+        return rows.sortWithinPartitions("batch_year", "user_id")
 
     def _versions(self, path: str) -> dict[str, str]:
         """Size and time of each file under the path: no more than a scan of it has to list."""
