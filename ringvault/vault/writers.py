@@ -13,7 +13,7 @@ from ringvault.functions.hashing import hash_of
 from ringvault.operators.changes import changed_rows
 from ringvault.operators.frames import union_all
 from ringvault.operators.joins import splittable_join
-from ringvault.operators.skew import sampled
+from ringvault.operators.skew import per_key, sampled
 from ringvault.session import for_each
 from ringvault.sources.source import Source
 from ringvault.storage.warehouse import Warehouse
@@ -94,10 +94,20 @@ class VaultWriter:
         self, satellite: Satellite, offered: DataFrame, load_dates: Sequence[date]
     ) -> None:
         """A payload that holds its own time is a fact of its own: add it once, never remove it."""
-        identity, source = [satellite.pk, satellite.hashdiff], F.lit(satellite.source.name)
-        events = offered.dropDuplicates(identity).withColumn("record_source", source)
+        event = [satellite.pk, *satellite.payload, "load_date"]
         stored = self.warehouse.read(satellite.table, load_dates)
-        self.warehouse.append(satellite.table, self._absent(events, stored, identity))
+        stored = self._narrowed(stored, offered, [satellite.pk, satellite.hashdiff])
+        seen = union_all([offered.select(*event), stored.selectExpr(*event, "true AS is_stored")])
+
+        def unstored(rows: DataFrame) -> DataFrame:
+            events = rows.groupBy(*event).agg(F.expr("count(is_stored) = 0 AS is_new"))
+            return events.where("is_new").drop("is_new")
+
+        time = satellite.source.dated_by
+        new = per_key(seen, [satellite.pk], unstored)
+        ordered = new.sortWithinPartitions("load_date", satellite.pk, time)
+        rows = ordered.withColumn("effective_from", F.col(time))
+        self.warehouse.append(satellite.table, _completed(satellite, rows))
 
     def _replace_loads(
         self, satellite: Satellite, offered: DataFrame, load_dates: Sequence[date]
