@@ -84,7 +84,9 @@ def payment_late_rerun(spark: SparkSession, folder: str) -> DataFrame:
     before = _snapshot(warehouse, SAT_PAYMENT)
     corrections.load_late_rows(warehouse, staged, staging.delivery(PAYMENT, catalog.LATE_PAYMENTS))
 
-    rows = marked(StoredVault(warehouse).history(SAT_PAYMENT), before, "was_stored")
+    vault = StoredVault(warehouse)
+    compared = marked(vault.satellite(SAT_PAYMENT), before, "was_stored")
+    rows = vault.with_link(compared, LINK_PAYMENT, *LINK_PAYMENT.hubs)
     columns = (*_content(SAT_PAYMENT), "effective_from", "load_date", "is_new")
     return result(rows.withColumn("is_new", ~F.col("was_stored")), *columns)
 
@@ -143,7 +145,7 @@ def _content(satellite: Satellite) -> tuple[str, ...]:
 
 def _snapshot(warehouse: Warehouse, satellite: Satellite) -> DataFrame:
     """What identifies each row that the satellite holds now, kept safe from later loads."""
-    identity = (satellite.pk, satellite.hashdiff, "effective_from")
+    identity = (satellite.pk, *satellite.payload, "effective_from")
     return ScratchTable(warehouse.read(satellite.table).select(*identity), "snapshot").rows
 
 
