@@ -6,7 +6,7 @@ Each is sliced by year, and a load replaces exactly the slices of its years, eve
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringvault.functions.clock import ALL_YEARS, as_years, in_years, new_years_day, year_start
@@ -53,8 +53,7 @@ def stamped(source: Source, sound: DataFrame, load_date: date | None = None) ->
 
 def hashed(source: Source, sound: DataFrame, load_date: date | None = None) -> DataFrame:
     """Sound rows with their stamps, their hash keys and a change hash for each satellite."""
-    hashdiffs = {sat.hashdiff: hash_of(*sat.payload) for sat in satellites_of(source)}
-    return stamped(source, sound, load_date).withColumns(link_of(source).hashes() | hashdiffs)
+    return stamped(source, sound, load_date).withColumns(_hashes(source))
 
 
 def stored_years(warehouse: Warehouse, source: Source) -> set[int]:
@@ -70,10 +69,9 @@ def write_landed(
     source = delivery.source
     typed = source.cast(landed.where(f"defect IS NULL OR {source.castable()}"))
     sound = source.keyed(source.cast(landed.where("defect IS NULL")))
-    load_dates = map(new_years_day, years)
     together(
         warehouse.spark,
-        lambda: warehouse.replace(hashed_table(source), hashed(source, sound), load_dates),
+        lambda: _replace_hashed(warehouse, source, sound, years),
         lambda: _replace_typed(warehouse, source, typed, years),
         lambda: _set_aside(warehouse, delivery, landed.where("defect IS NOT NULL"), years),
     )
@@ -96,8 +94,7 @@ def write_typed(warehouse: Warehouse, delivery: Delivery, years: range = ALL_YEA
 def write_hashed(warehouse: Warehouse, source: Source, years: range = ALL_YEARS) -> None:
     """Replace the hashed slices of ``years`` with the sound rows of their typed slices."""
     typed = warehouse.read(typed_table(source)).where(in_years(F.col("batch_year"), years))
-    load_dates = map(new_years_day, source.load_years(years))
-    warehouse.replace(hashed_table(source), hashed(source, source.keyed(typed)), load_dates)
+    _replace_hashed(warehouse, source, source.keyed(typed), source.load_years(years))
 
 
 def load_typed(warehouse: Warehouse, delivery: Delivery, years: int | range = ALL_YEARS) -> None:
@@ -110,6 +107,20 @@ def load_typed(warehouse: Warehouse, delivery: Delivery, years: int | range = AL
     )
 
 
+def _hashes(source: Source) -> dict[str, Column]:
+    hashdiffs = {sat.hashdiff: hash_of(*sat.payload) for sat in satellites_of(source)}
+    return link_of(source).hashes() | hashdiffs
+
+
+def _replace_hashed(
+    warehouse: Warehouse, source: Source, sound: DataFrame, years: Collection[int]
+) -> None:
+    # The write needs its rows in order of slices. Before hashing they are half as wide to sort.
+    ordered = stamped(source, sound).sortWithinPartitions("load_date", "user_id")
+    rows = ordered.withColumns(_hashes(source))
+    warehouse.replace(hashed_table(source), rows, map(new_years_day, years))
+
+
 def _replace_typed(
     warehouse: Warehouse, source: Source, typed: DataFrame, years: Collection[int]
 ) -> None:
