@@ -39,13 +39,17 @@ def _bill_changes(vault: Vault) -> DataFrame:
     """Per bill and load, by how much the load moved the bill's newest amount."""
     bill = vault.identity(model.LINK_BILLING)
     by_load = Window.partitionBy(*bill).orderBy("load_date")
-    return (
-        vault.satellite(model.SAT_BILLING)
-        .groupBy(*bill, "load_date")
-        .agg(
-            newest_amount("effective_from", "billing_sum").alias("amount"),
-            F.max("effective_from").alias("issued_at"),
+    change = F.col("in_force") - or_zero(F.lag("in_force").over(by_load))
+
+    def per_load(versions: DataFrame) -> DataFrame:
+        return (
+            versions.groupBy(*bill, "load_date")
+            .agg(
+                newest_amount("effective_from", "billing_sum").alias("amount"),
+                F.max("effective_from").alias("issued_at"),
+            )
+            .withColumn("in_force", or_zero(newest_amount("issued_at", "amount", by_load)))
+            .withColumn("billing_change", change)
         )
-        .withColumn("in_force", or_zero(newest_amount("issued_at", "amount", by_load)))
-        .withColumn("billing_change", F.col("in_force") - or_zero(F.lag("in_force").over(by_load)))
-    )
+
+    return vault.per_identity(model.SAT_BILLING, per_load)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ringvault.operators.frames import union_all
 from ringvault.operators.joins import splittable_join
-from ringvault.operators.skew import per_key
+from ringvault.operators.skew import Step, per_key
 
 _REPLAY_STATE = (
     "struct<held array<array<date>>, skips array<struct<loads array<date>, load_date date>>>"
@@ -30,19 +30,22 @@ def changed_rows(
     payload: Sequence[str],
     history: DataFrame | None = None,
     sample: DataFrame | None = None,
+    then: Step | None = None,
 ) -> DataFrame:
     """The distinct ``offered`` rows that their loads store, taken in order of ``load_date``.
 
     ``history`` holds the rows stored by loads earlier than all offered ones. Null equals null.
     Callers that can draw ``sampled`` rows more cheaply than from ``offered`` may pass them.
+    A step that treats each key's changes apart can follow as ``then``, in the same bounded tasks.
     """
+    finish = then or (lambda changes: changes)
     stored = offered.limit(0) if history is None else history
     sightings = union_all([offered, stored.selectExpr(*keys, *payload, "load_date AS stored_on")])
     return per_key(
         sightings,
         keys,
-        lambda ordinary: _changed_by_windows(ordinary, keys, payload),
-        lambda hot: _changed_by_joins(hot, keys, payload),
+        lambda ordinary: finish(_changed_by_windows(ordinary, keys, payload)),
+        lambda hot: finish(_changed_by_joins(hot, keys, payload)),
         sample,
     )
 

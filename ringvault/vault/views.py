@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ringvault.functions.clock import ALL_YEARS, in_years, period_year
 from ringvault.operators.changes import changed_rows
-from ringvault.operators.skew import sampled
+from ringvault.operators.skew import Step, per_key, sampled
 from ringvault.sources.source import Source
 from ringvault.sources.staging import Staging
 from ringvault.storage.warehouse import Table, Warehouse
@@ -69,6 +69,10 @@ class Vault(ABC):
             return self.with_hub(rows, parent)
         return self.with_link(rows, parent, *parent.hubs)
 
+    def per_identity(self, satellite: Satellite, step: Step) -> DataFrame:
+        """Apply a ``step`` that treats each key's ``satellite`` rows apart, in bounded tasks."""
+        return per_key(self.satellite(satellite), self.identity(satellite.parent), step)
+
 
 @dataclass(frozen=True)
 class StoredVault(Vault):
@@ -138,6 +142,11 @@ class VirtualVault(Vault):
         wanted = in_years(period_year(F.trim("billing_period")), years)
         return _changes(satellite, self.staging.raw(satellite.source).where(wanted))
 
+    def per_identity(self, satellite: Satellite, step: Step) -> DataFrame:
+        if satellite.payload_can_recur:
+            return _changes(satellite, self.staging.raw(satellite.source), step)
+        return super().per_identity(satellite, step)
+
     def sound(self, source: Source, years: range = ALL_YEARS) -> DataFrame:
         return self.staging.sound(source, years)
 
@@ -162,9 +171,9 @@ def open_vault(spark: SparkSession, folder: str) -> Vault:
     return VirtualVault(Staging(spark, folder))
 
 
-def _changes(satellite: Satellite, raw: DataFrame) -> DataFrame:
+def _changes(satellite: Satellite, raw: DataFrame, then: Step | None = None) -> DataFrame:
     offered, sample = _offered(satellite, raw), _offered(satellite, sampled(raw))
-    return changed_rows(offered, satellite.parent.keys, satellite.payload, sample=sample)
+    return changed_rows(offered, satellite.parent.keys, satellite.payload, sample=sample, then=then)
 
 
 def _offered(satellite: Satellite, raw: DataFrame, years: range = ALL_YEARS) -> DataFrame:
